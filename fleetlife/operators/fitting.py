@@ -320,7 +320,7 @@ def _too_few(k: int, st: _Stats) -> WeibullFit:
 
 
 def fit_weibull_models(
-    life: DataFrame,
+    life: DataFrame | None,
     column: str = "lifetime",
     *,
     gamma_points: int = 65,
@@ -335,6 +335,8 @@ def fit_weibull_models(
     first passes (location 0 is the 2P problem).  Returns ``(fit2, fit3)``.
     """
     if counts is None:
+        if life is None:
+            raise ValueError("give lifetimes or their counts")
         counts = lifetime_counts(life, column)
     counts = counts.persist()
     try:

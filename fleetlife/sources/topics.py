@@ -8,6 +8,8 @@ Spark Kafka connector on the classpath.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,20 @@ def read_message_stream(spark: SparkSession, source: str, max_files_per_trigger:
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source)
+    folder, name = split_file_source(source)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(folder)
+
+
+def split_file_source(source: str) -> tuple[str, str | None]:
+    """A stream source must be a folder: a single local file becomes its
+    folder plus a file-name filter."""
+    local = source[len("file:") :] if source.startswith("file:") else source
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local.rstrip("/"))
+        return folder, name
+    return source, None
 
 
 def telemetry_records(history: DataFrame) -> DataFrame:
