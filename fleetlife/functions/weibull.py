@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.special import gamma_fn, normal_hazard
 
-NULL_DOUBLE = F.lit(None).cast("double")
+
+def null_double() -> Column:
+    """A NULL of type double."""
+    return F.lit(None).cast("double")
+
 
 WEIBULL = "weibull"
 SHIFTED_EXPONENTIAL = "shifted_exponential"
@@ -26,7 +30,7 @@ def as_col(value) -> Column:
     if isinstance(value, Column):
         return value.cast("double")
     if value is None:
-        return NULL_DOUBLE
+        return null_double()
     return F.lit(float(value))
 
 
@@ -41,7 +45,7 @@ def cdf_2p(t, alpha, beta) -> Column:
     """Failure probability 1 - exp(-(t/alpha)^beta); 0 for t <= 0."""
     t, alpha, beta = as_col(t), as_col(alpha), as_col(beta)
     return (
-        F.when(_invalid(t, alpha, beta), NULL_DOUBLE)
+        F.when(_invalid(t, alpha, beta), null_double())
         .when(t <= 0, F.lit(0.0))
         .otherwise(-F.expm1(-F.pow(t / alpha, beta)))
     )
@@ -60,9 +64,9 @@ def cdf_3p(t, alpha, beta, gamma, formula: str = WEIBULL) -> Column:
     t, alpha, beta, gamma = as_col(t), as_col(alpha), as_col(beta), as_col(gamma)
     bad = _invalid(t, alpha, beta, gamma)
     if formula == SHIFTED_EXPONENTIAL:
-        return F.when(bad, NULL_DOUBLE).otherwise(-F.expm1(-beta * (t - gamma) / alpha))
+        return F.when(bad, null_double()).otherwise(-F.expm1(-beta * (t - gamma) / alpha))
     return (
-        F.when(bad, NULL_DOUBLE)
+        F.when(bad, null_double())
         .when(t <= gamma, F.lit(0.0))
         .otherwise(-F.expm1(-F.pow((t - gamma) / alpha, beta)))
     )
@@ -72,7 +76,7 @@ def survival_3p(t, alpha, beta, gamma=0.0) -> Column:
     """exp(-((t - gamma)/alpha)^beta); 1 up to the location."""
     t, alpha, beta, gamma = as_col(t), as_col(alpha), as_col(beta), as_col(gamma)
     return (
-        F.when(_invalid(t, alpha, beta, gamma), NULL_DOUBLE)
+        F.when(_invalid(t, alpha, beta, gamma), null_double())
         .when(t <= gamma, F.lit(1.0))
         .otherwise(F.exp(-F.pow((t - gamma) / alpha, beta)))
     )
@@ -82,7 +86,7 @@ def hazard_3p(t, alpha, beta, gamma=0.0) -> Column:
     """(beta/alpha) ((t - gamma)/alpha)^(beta-1); 0 up to the location."""
     t, alpha, beta, gamma = as_col(t), as_col(alpha), as_col(beta), as_col(gamma)
     return (
-        F.when(_invalid(t, alpha, beta, gamma), NULL_DOUBLE)
+        F.when(_invalid(t, alpha, beta, gamma), null_double())
         .when(t <= gamma, F.lit(0.0))
         .otherwise((beta / alpha) * F.pow((t - gamma) / alpha, beta - 1))
     )
@@ -93,7 +97,7 @@ def pdf_3p(t, alpha, beta, gamma=0.0) -> Column:
     t, alpha, beta, gamma = as_col(t), as_col(alpha), as_col(beta), as_col(gamma)
     z = (t - gamma) / alpha
     return (
-        F.when(_invalid(t, alpha, beta, gamma), NULL_DOUBLE)
+        F.when(_invalid(t, alpha, beta, gamma), null_double())
         .when(t <= gamma, F.lit(0.0))
         .otherwise((beta / alpha) * F.pow(z, beta - 1) * F.exp(-F.pow(z, beta)))
     )
@@ -103,7 +107,7 @@ def mttf_exact(alpha, beta, gamma=0.0) -> Column:
     """Mean time to failure gamma + alpha * Gamma(1 + 1/beta)."""
     alpha, beta, gamma = as_col(alpha), as_col(beta), as_col(gamma)
     bad = alpha.isNull() | beta.isNull() | gamma.isNull() | (alpha <= 0) | (beta <= 0)
-    return F.when(bad, NULL_DOUBLE).otherwise(
+    return F.when(bad, null_double()).otherwise(
         gamma + alpha * gamma_fn(F.lit(1.0) + F.lit(1.0) / beta)
     )
 
@@ -124,7 +128,7 @@ def trunc_int(x: Column) -> Column:
 def hazard_exponential(t, rate) -> Column:
     """Constant hazard of an exponential law; NULL for NULL t or rate."""
     t, rate = as_col(t), as_col(rate)
-    return F.when(t.isNull() | rate.isNull(), NULL_DOUBLE).otherwise(rate)
+    return F.when(t.isNull() | rate.isNull(), null_double()).otherwise(rate)
 
 
 def hazard_lognormal(t, mu, sigma) -> Column:
@@ -137,7 +141,7 @@ def hazard_lognormal(t, mu, sigma) -> Column:
     u = (F.log(t) - mu) / sigma
     bad = t.isNull() | mu.isNull() | sigma.isNull() | (t <= 0) | (sigma <= 0)
     value = normal_hazard(u) / (t * sigma)
-    return F.when(bad, NULL_DOUBLE).otherwise(
+    return F.when(bad, null_double()).otherwise(
         F.when(F.isnan(value), F.lit(0.0)).otherwise(value)
     )
 
