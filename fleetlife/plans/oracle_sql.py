@@ -119,14 +119,14 @@ WITH r AS (
          count(*) FILTER (WHERE max_cycle = 0) AS zero_max_cycle,
          count(*) FILTER (WHERE max_cycle > 0 AND cycle > max_cycle) AS past_failure,
          count(*) FILTER (WHERE cycle = max_cycle) AS failure_rows,
-         sum(CAST(isnan(setting1) AS INT) + CAST(isnan(setting2) AS INT) + CAST(isnan(setting3) AS INT)
-             + CAST(isnan(s1) AS INT) + CAST(isnan(s2) AS INT) + CAST(isnan(s3) AS INT)
-             + CAST(isnan(s4) AS INT) + CAST(isnan(s5) AS INT) + CAST(isnan(s6) AS INT)
-             + CAST(isnan(s7) AS INT) + CAST(isnan(s8) AS INT) + CAST(isnan(s9) AS INT)
-             + CAST(isnan(s10) AS INT) + CAST(isnan(s11) AS INT) + CAST(isnan(s12) AS INT)
-             + CAST(isnan(s13) AS INT) + CAST(isnan(s14) AS INT) + CAST(isnan(s15) AS INT)
-             + CAST(isnan(s16) AS INT) + CAST(isnan(s17) AS INT) + CAST(isnan(s18) AS INT)
-             + CAST(isnan(s19) AS INT) + CAST(isnan(s20) AS INT) + CAST(isnan(s21) AS INT)) AS nan_values
+         sum(coalesce(CAST(isnan(setting1) AS INT), 0) + coalesce(CAST(isnan(setting2) AS INT), 0) + coalesce(CAST(isnan(setting3) AS INT), 0)
+             + coalesce(CAST(isnan(s1) AS INT), 0) + coalesce(CAST(isnan(s2) AS INT), 0) + coalesce(CAST(isnan(s3) AS INT), 0)
+             + coalesce(CAST(isnan(s4) AS INT), 0) + coalesce(CAST(isnan(s5) AS INT), 0) + coalesce(CAST(isnan(s6) AS INT), 0)
+             + coalesce(CAST(isnan(s7) AS INT), 0) + coalesce(CAST(isnan(s8) AS INT), 0) + coalesce(CAST(isnan(s9) AS INT), 0)
+             + coalesce(CAST(isnan(s10) AS INT), 0) + coalesce(CAST(isnan(s11) AS INT), 0) + coalesce(CAST(isnan(s12) AS INT), 0)
+             + coalesce(CAST(isnan(s13) AS INT), 0) + coalesce(CAST(isnan(s14) AS INT), 0) + coalesce(CAST(isnan(s15) AS INT), 0)
+             + coalesce(CAST(isnan(s16) AS INT), 0) + coalesce(CAST(isnan(s17) AS INT), 0) + coalesce(CAST(isnan(s18) AS INT), 0)
+             + coalesce(CAST(isnan(s19) AS INT), 0) + coalesce(CAST(isnan(s20) AS INT), 0) + coalesce(CAST(isnan(s21) AS INT), 0)) AS nan_values
   FROM engine_cycles
 ), d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM engine_cycles)),
 e AS (
