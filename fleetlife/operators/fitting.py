@@ -323,8 +323,8 @@ def fit_weibull_models(
     life: DataFrame | None,
     column: str = "lifetime",
     *,
-    gamma_points: int = 65,
-    gamma_rounds: int = 3,
+    gamma_points: int = 129,
+    gamma_rounds: int = 2,
     shape_points: int = 64,
     counts: DataFrame | None = None,
 ) -> tuple[WeibullFit, WeibullFit]:

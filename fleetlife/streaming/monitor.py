@@ -102,7 +102,10 @@ class TelemetryMonitor:
         return _model_row(fit2, fit3, previous)
 
     def seed(self) -> None:
-        """Fit the history alone before the first batch, if no model exists."""
+        """Fit the history alone and store it as the model before any batch.
+
+        Not needed to run: the first micro-batch fits when no model exists.
+        """
         if self.models() is not None:
             return
         row = self._refit(SEED_BATCH, None)
@@ -196,7 +199,6 @@ class TelemetryMonitor:
     # -- running -------------------------------------------------------------
     def start(self, messages: DataFrame, available_now: bool = True, processing_time: str | None = None):
         """Start the checkpointed query over a stream with the topic's columns."""
-        self.seed()
         writer = messages.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self.path("checkpoint")
         )
