@@ -56,8 +56,9 @@ def cdf_3p(t, alpha, beta, gamma, formula: str = WEIBULL) -> Column:
 
     ``weibull``: 0 up to the location, then 1 - exp(-((t - gamma)/alpha)^beta).
     ``shifted_exponential``: 1 - exp(-beta (t - gamma)/alpha) for every t,
-    unclamped, so negative below the location.  This second form is the
-    one the original monitor used to drive status and alerts.
+    unclamped, so negative below the location.  This second form is kept
+    for compatibility: statuses and alerts computed with it can be
+    reproduced.
     """
     if formula not in FORMULAS:
         raise ValueError(f"formula must be one of {FORMULAS}, got {formula!r}")

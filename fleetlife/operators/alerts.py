@@ -7,8 +7,8 @@ Two policies decide which readings raise an alert:
 * ``high_water``: readings are walked in arrival order with ``last = 0``; a
   reading alerts when its probability exceeds the threshold and its id is
   greater than ``last``, which then becomes that id.  Once an engine
-  alerts, no engine with a smaller or equal id can.  This is how the
-  original monitor behaved.
+  alerts, no engine with a smaller or equal id can.  Kept for
+  compatibility with alert logs produced that way.
 
 Every high-water alert is its engine's first crossing, and a first
 crossing alerts exactly when its id exceeds every earlier first crossing's

@@ -210,7 +210,7 @@ def _evaluate(
         )
         .collect()
     )
-    out: dict[int, list[_Point]] = {i: [None] * size for i in range(n_g)}  # type: ignore[list-item]
+    out: dict[int, list] = {i: [None] * size for i in range(n_g)}
     for r in rows:
         jj, kk = int(r["j"]), int(r["k"])
         lo, hi = math.log(lows[jj]), math.log(highs[jj])

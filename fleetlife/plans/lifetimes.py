@@ -115,10 +115,10 @@ def hazard_bathtub_components(spark: SparkSession, data_dir: str, params: dict |
 
 
 def hazard_analysis(life: DataFrame) -> DataFrame:
-    """Fit 3P, then tabulate the bathtub hazards with the parameter mapping
-    the original analysis used: the exponential rate and the lognormal mean
-    are the 3P scale, the lognormal sigma is the 3P shape, and the location
-    is not used.  One row per distinct lifetime with its multiplicity.
+    """Fit 3P, then tabulate the bathtub hazards with the compatibility
+    parameter mapping: the exponential rate and the lognormal mean are the
+    3P scale, the lognormal sigma is the 3P shape, and the location is not
+    used.  One row per distinct lifetime with its multiplicity.
     """
     counts = lifetime_counts(life).persist()
     try:

@@ -107,7 +107,7 @@ def select_alerts_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original alert decisions: shifted-exponential 3P form, last-alerted-id rule."""
+    """Alerts in compatibility mode: shifted-exponential 3P form, last-alerted-id rule."""
     a = _alerts(spark, data_dir, alert_ops.HIGH_WATER, SHIFTED_EXPONENTIAL)
     return a.withColumn("message", alert_ops.alert_message())
 
