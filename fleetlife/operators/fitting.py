@@ -121,22 +121,50 @@ def lifetime_counts(life: DataFrame, column: str = "lifetime") -> DataFrame:
     )
 
 
+# Upper bound on the partitions a fitting pass uses: each pass fans every
+# distinct lifetime out into a few thousand candidates, so the work is
+# spread over the cluster, but not into more tasks than this.
+MAX_FIT_PARTITIONS = 256
+
+
+def spread(counts: DataFrame) -> DataFrame:
+    """Spread the (usually small) count table over the available cores.
+
+    Adaptive execution coalesces a small aggregate into one partition,
+    which would run every candidate pass in a single task.  An explicit
+    round-robin repartition keeps the passes parallel.
+    """
+    n = counts.sparkSession.sparkContext.defaultParallelism
+    return counts.repartition(max(1, min(int(n), MAX_FIT_PARTITIONS)))
+
+
 @dataclass(frozen=True)
 class _Stats:
     n: int
     n_distinct: int
     tmin: float | None
     tmax: float | None
+    beta0: float | None  # log-moment estimate of the shape, to seed brackets
 
 
 def _stats(counts: DataFrame) -> _Stats:
+    lt = F.log("t")
     row = counts.agg(
         F.sum("w").alias("n"),
         F.count(F.lit(1)).alias("nd"),
         F.min("t").alias("tmin"),
         F.max("t").alias("tmax"),
+        F.sum(F.col("w") * lt).alias("s1"),
+        F.sum(F.col("w") * lt * lt).alias("s2"),
     ).first()
-    return _Stats(int(row["n"] or 0), int(row["nd"] or 0), row["tmin"], row["tmax"])
+    n = int(row["n"] or 0)
+    beta0 = None
+    if n >= 2:
+        mean = row["s1"] / n
+        var = max(row["s2"] - n * mean * mean, 0.0) / (n - 1)
+        if var > 0:
+            beta0 = math.pi / math.sqrt(6.0 * var)
+    return _Stats(n, int(row["nd"] or 0), row["tmin"], row["tmax"], beta0)
 
 
 # ---------------------------------------------------------------------------
@@ -163,14 +191,14 @@ class _Point:
         return self.s2 / self.s0 - m * m + 1.0 / (self.beta * self.beta)
 
 
-def _evaluate(
+def _grid_sums(
     counts: DataFrame,
     tmax: float,
     gammas: list[float],
     lows: list[float],
     highs: list[float],
     size: int,
-) -> dict[int, list[_Point]]:
+) -> DataFrame:
     """Sums for ``size`` geometric shapes in [low_j, high_j] at each gamma_j.
 
     One grouped aggregation over the lifetime counts; the candidates are
@@ -198,7 +226,7 @@ def _evaluate(
     k = F.col("k")
     beta = F.exp(F.col("lnlo") + k.cast("double") * F.col("step"))
     e = F.col("w") * F.exp(beta * F.col("lu"))
-    rows = (
+    return (
         per_location.select("w", "j", "lu", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("k"), "lnlo", "step")
         .select("j", "k", "w", "lu", e.alias("e"))
         .groupBy("j", "k")
@@ -208,8 +236,20 @@ def _evaluate(
             F.sum(F.col("e") * F.col("lu") * F.col("lu")).alias("s2"),
             F.sum(F.col("w") * F.col("lu")).alias("l1"),
         )
-        .collect()
     )
+
+
+def _evaluate(
+    counts: DataFrame,
+    tmax: float,
+    gammas: list[float],
+    lows: list[float],
+    highs: list[float],
+    size: int,
+) -> dict[int, list[_Point]]:
+    """Collect the candidate sums of one pass, indexed by location."""
+    n_g = len(gammas)
+    rows = _grid_sums(counts, tmax, gammas, lows, highs, size).collect()
     out: dict[int, list] = {i: [None] * size for i in range(n_g)}
     for r in rows:
         jj, kk = int(r["j"]), int(r["k"])
@@ -226,6 +266,7 @@ class _Solved:
     lo: float | None
     hi: float | None
     point: _Point | None  # grid point nearest the root, for sums
+    side: str | None = None  # 'low' or 'high' when the root lies outside the grid
 
     def loglik_estimate(self, n: int, tmax: float) -> float | None:
         if self.beta is None or self.point is None:
@@ -255,8 +296,10 @@ def _solve(points: list[_Point], n: int) -> _Solved:
     if any(not math.isfinite(v) for v in gs):
         return _Solved(gam, None, None, None, None)
     k = next((i for i, v in enumerate(gs) if v >= 0.0), None)
-    if k is None or k == 0:
-        return _Solved(gam, None, None, None, None)
+    if k is None:
+        return _Solved(gam, None, points[-1].beta, None, None, "high")
+    if k == 0:
+        return _Solved(gam, None, None, points[0].beta, None, "low")
     a, b = points[k - 1], points[k]
     near = a if abs(gs[k - 1]) <= abs(gs[k]) else b
     beta = near.beta - near.g(n) / near.dg()
@@ -324,40 +367,38 @@ def fit_weibull_models(
     column: str = "lifetime",
     *,
     gamma_points: int = 129,
-    gamma_rounds: int = 2,
     shape_points: int = 64,
     counts: DataFrame | None = None,
 ) -> tuple[WeibullFit, WeibullFit]:
     """Fit the 2P and the 3P model of one bag of lifetimes together.
 
     ``life`` holds one row per lifetime in ``column``; NULL, NaN,
-    non-positive and infinite values are left out.  Both fits share the
-    first passes (location 0 is the 2P problem).  Returns ``(fit2, fit3)``.
+    non-positive and infinite values are left out.  Both fits share their
+    passes (location 0 is the 2P problem).  Returns ``(fit2, fit3)``.
     """
     if counts is None:
         if life is None:
             raise ValueError("give lifetimes or their counts")
         counts = lifetime_counts(life, column)
-    counts = counts.persist()
+    counts = spread(counts).persist()
     try:
-        return _fit_both(counts, gamma_points, gamma_rounds, shape_points)
+        return _fit_both(counts, gamma_points, shape_points)
     finally:
         counts.unpersist()
 
 
 def fit_weibull_2p(life: DataFrame, column: str = "lifetime") -> WeibullFit:
     """Maximum-likelihood 2P fit (complete data)."""
-    counts = lifetime_counts(life, column).persist()
+    counts = spread(lifetime_counts(life, column)).persist()
     try:
         st = _stats(counts)
         if st.n_distinct < 2:
             return _too_few(2, st)
-        grid = _evaluate(counts, st.tmax, [0.0], [SHAPE_LOW], [SHAPE_HIGH], 64)
-        s = _solve_all(grid, st.n)[0]
+        lo, hi = _seed_bracket(st, 4.0, 4.0)
+        s = _solve_all(_evaluate(counts, st.tmax, [0.0], [lo], [hi], 256), st.n)
+        s = _refine(counts, st, s, [0])[0]
         if s.beta is None:
             return WeibullFit(2, st.n, st.n_distinct, None, None, None, None, NO_ROOT)
-        grid = _evaluate(counts, st.tmax, [0.0], [s.lo], [s.hi], 64)
-        s = _solve_all(grid, st.n)[0]
         return _finish(counts, st, 0.0, s.beta, 2, OK)
     finally:
         counts.unpersist()
@@ -374,7 +415,51 @@ def _gamma_grid(lo: float, hi: float, points: int) -> list[float]:
     return [lo + (hi - lo) * i / (points - 1) for i in range(points)]
 
 
-def _fit_both(counts: DataFrame, gamma_points: int, gamma_rounds: int, shape_points: int):
+def _seed_bracket(st: _Stats, below: float, above: float) -> tuple[float, float]:
+    """A shape bracket around the log-moment estimate."""
+    b0 = st.beta0 if st.beta0 and math.isfinite(st.beta0) else 1.0
+    lo = min(max(b0 / below, SHAPE_LOW), 0.5)
+    hi = min(max(b0 * above, 2.0), SHAPE_HIGH)
+    return lo, hi
+
+
+# A root is considered located once its bracket is this narrow (ratio).
+_LOCATED = 1.01
+
+
+def _refine(counts, st, solved: list[_Solved], which: list[int], rounds: int = 4) -> list[_Solved]:
+    """Narrow the brackets of the entries ``which`` until their roots are located.
+
+    Roots found outside their grid are searched in the remaining range.
+    Entries already located are left alone, so usually no pass runs.
+    """
+    solved = list(solved)
+    for _ in range(rounds):
+        todo, lows, highs = [], [], []
+        for i in which:
+            s = solved[i]
+            if s.beta is not None and s.hi / s.lo <= _LOCATED:
+                continue
+            if s.beta is not None:
+                lo, hi = s.lo, s.hi
+            elif s.side == "low" and s.hi is not None and s.hi > SHAPE_LOW * 1.0001:
+                lo, hi = SHAPE_LOW, s.hi
+            elif s.side == "high" and s.lo is not None and s.lo < SHAPE_HIGH / 1.0001:
+                lo, hi = s.lo, SHAPE_HIGH
+            else:
+                continue
+            todo.append(i)
+            lows.append(lo)
+            highs.append(hi)
+        if not todo:
+            break
+        grid = _evaluate(counts, st.tmax, [solved[i].gamma for i in todo], lows, highs, 64)
+        for pos, i in enumerate(todo):
+            solved[i] = _solve(grid[pos], st.n)
+    return solved
+
+
+def _fit_both(counts: DataFrame, gamma_points: int, shape_points: int):
     st = _stats(counts)
     if st.n_distinct < 2:
         return _too_few(2, st), _too_few(3, st)
@@ -384,53 +469,52 @@ def _fit_both(counts: DataFrame, gamma_points: int, gamma_rounds: int, shape_poi
     gammas = _gamma_grid(0.0, upper, gamma_points) if three else [0.0]
     size = len(gammas)
 
-    # Pass 1: wide shape grid at every location; pass 2: inside brackets.
-    solved = _solve_all(
-        _evaluate(counts, st.tmax, gammas, [SHAPE_LOW] * size, [SHAPE_HIGH] * size, shape_points),
-        st.n,
-    )
-    live = [s for s in solved if s.beta is not None]
-    if live:
-        fine = _solve_all(
-            _evaluate(
-                counts,
-                st.tmax,
-                [s.gamma for s in live],
-                [s.lo for s in live],
-                [s.hi for s in live],
-                64,
-            ),
-            st.n,
-        )
-        by_gamma = {s.gamma: s for s in fine if s.beta is not None}
-        solved = [by_gamma.get(s.gamma, _Solved(s.gamma, None, None, None, None)) for s in solved]
+    # Pass 1: a shape grid around the log-moment estimate at every location.
+    lo1, hi1 = _seed_bracket(st, 20.0, 5.0)
+    solved = _solve_all(_evaluate(counts, st.tmax, gammas, [lo1] * size, [hi1] * size, shape_points), st.n)
+    # Pass 2 refines only what the result depends on: location 0 (the 2P
+    # fit) and the neighbourhood of the best location, inside their
+    # brackets or beyond the grid where a root lies outside it.  A location
+    # whose shape is below the seed's lower end (at most 0.5) cannot be a
+    # 3P candidate, so only location 0 is followed there.
+    first = _best(solved, st) if three else None
+    focus = {0}
+    if first is not None:
+        j = solved.index(first)
+        focus.update(range(max(j - 2, 0), min(j + 3, size)))
+    lows, highs, idx = [], [], []
+    for i in sorted(focus):
+        s = solved[i]
+        if s.beta is not None:
+            lo, hi = s.lo, s.hi
+        elif s.side == "high":
+            lo, hi = hi1, SHAPE_HIGH
+        elif s.side == "low" and i == 0:
+            lo, hi = SHAPE_LOW, lo1
+        else:
+            continue
+        idx.append(i)
+        lows.append(lo)
+        highs.append(hi)
+    if idx:
+        grid = _evaluate(counts, st.tmax, [gammas[i] for i in idx], lows, highs, 64)
+        for pos, i in enumerate(idx):
+            solved[i] = _solve(grid[pos], st.n)
+    solved = _refine(counts, st, solved, [0])
 
     two = solved[0]
+    best = _best(solved, st) if three else None
+    p2 = None
+    if best is not None:
+        best = _refine(counts, st, solved, [solved.index(best)])[solved.index(best)]
+        best, p2 = _narrow(counts, st, solved, best, gamma_points, shape_points, two.beta)
     if two.beta is None:
         fit2 = WeibullFit(2, st.n, st.n_distinct, None, None, None, None, NO_ROOT)
+    elif p2 is None:
+        fit2 = _finish(counts, st, 0.0, two.beta, 2, OK)
     else:
-        fit2 = None  # finished below, together with the 3P point
-
-    best = None
-    if three:
-        best = _best(solved, st)
-        for _ in range(gamma_rounds if best is not None else 0):
-            best, solved = _narrow(counts, st, solved, best, gamma_points, shape_points)
-
-    # Final exact evaluation of both solutions in a single pass.
-    finals_g, finals_b = [], []
-    if fit2 is None:
-        finals_g.append(0.0)
-        finals_b.append(two.beta)
-    if best is not None:
-        finals_g.append(best.gamma)
-        finals_b.append(best.beta)
-    pts = _evaluate(counts, st.tmax, finals_g, finals_b, finals_b, 1) if finals_g else {}
-    pos = 0
-    if fit2 is None:
-        p = pts[pos][0]
-        pos += 1
-        fit2 = _fit_from_point(p, two.beta - p.g(st.n) / p.dg(), st, 0.0, 2, OK)
+        fit2 = _fit_from_point(p2, two.beta - p2.g(st.n) / p2.dg(), st, 0.0, 2, OK)
+
     if not three:
         fit3 = _too_few(3, st)
     elif best is None:
@@ -441,9 +525,7 @@ def _fit_both(counts: DataFrame, gamma_points: int, gamma_rounds: int, shape_poi
             else WeibullFit(3, st.n, st.n_distinct, None, None, None, None, NO_ROOT)
         )
     else:
-        p = pts[pos][0]
-        beta = best.beta - p.g(st.n) / p.dg()
-        fit3 = _fit_from_point(p, beta, st, best.gamma, 3, OK)
+        fit3 = _fit_from_point(best.point, best.beta, st, best.gamma, 3, OK)
         if fit2.ok and fit3.loglik < fit2.loglik and fit2.beta >= 1.0:
             # Location 0 is itself a candidate; keep the better of the two.
             fit3 = WeibullFit(3, st.n, st.n_distinct, fit2.alpha, fit2.beta, 0.0, fit2.loglik, OK,
@@ -464,8 +546,12 @@ def _best(solved: list[_Solved], st: _Stats) -> _Solved | None:
     return max(scored, key=lambda x: (x[0], x[1]))[2]
 
 
-def _narrow(counts, st, solved, best, gamma_points, shape_points):
-    """Refine the location grid between the neighbours of the best one."""
+def _narrow(counts, st, solved, best, gamma_points, shape_points, beta_2p):
+    """One refinement of the location grid between the neighbours of the best.
+
+    The same pass evaluates location 0 exactly at the 2P shape, which
+    finishes the 2P fit.  Returns the best location and that 2P point.
+    """
     gs = [s.gamma for s in solved]
     i = gs.index(best.gamma)
     lo_g = gs[max(i - 1, 0)]
@@ -475,23 +561,20 @@ def _narrow(counts, st, solved, best, gamma_points, shape_points):
     b_hi = min(max(near) * 1.25, SHAPE_HIGH)
     gammas = _gamma_grid(lo_g, hi_g, gamma_points)
     size = len(gammas)
-    grid = _evaluate(counts, st.tmax, gammas, [b_lo] * size, [b_hi] * size, max(shape_points // 2, 16))
-    new = _solve_all(grid, st.n)
-    missing = [s.gamma for s in new if s.beta is None]
-    if missing:
-        # Some root left the warm bracket: solve those locations from scratch.
-        wide = _solve_all(
-            _evaluate(
-                counts, st.tmax, missing, [SHAPE_LOW] * len(missing), [SHAPE_HIGH] * len(missing), shape_points
-            ),
-            st.n,
-        )
-        fixed = {s.gamma: s for s in wide}
-        new = [fixed.get(s.gamma, s) if s.beta is None else s for s in new]
+    lows, highs, locs = [b_lo] * size, [b_hi] * size, list(gammas)
+    if beta_2p is not None:
+        locs.append(0.0)
+        lows.append(beta_2p)
+        highs.append(beta_2p)
+    grid = _evaluate(counts, st.tmax, locs, lows, highs, max(shape_points // 2, 16))
+    p2 = grid[size][0] if beta_2p is not None else None
+    new = [_solve(grid[j], st.n) for j in range(size)]
+    # Roots that left the warm bracket are searched beyond it.
+    new = _refine(counts, st, new, [j for j, s in enumerate(new) if s.beta is None])
     nb = _best(new, st)
     if nb is None:
-        return best, solved
-    return nb, new
+        return best, p2
+    return nb, p2
 
 
 # ---------------------------------------------------------------------------

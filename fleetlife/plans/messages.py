@@ -88,10 +88,19 @@ def final_models(spark: SparkSession, data_dir: str):
 
 
 def _alerts(spark: SparkSession, data_dir: str, policy: str, formula: str) -> DataFrame:
-    _, fit3 = final_models(spark, data_dir)
-    model = FleetModel(None, None, fit3.alpha, fit3.beta, fit3.gamma)
-    readings = decoded_messages(spark, data_dir).select("seq", "id", "cycle")
-    return alert_ops.select_alerts(readings, model, policy=policy, formula=formula)
+    """Alerts of the final 3P model; the topic is decoded once for both the
+    lifetimes and the readings, and the result (one row per alerting
+    engine at most) is materialised before that cache is released."""
+    readings = decoded_messages(spark, data_dir).select("seq", "id", "cycle", "max_cycle").persist()
+    try:
+        bag = failures.merge_lifetimes(read_history(spark, data_dir), readings)
+        _, fit3 = fit_weibull_models(bag.select("lifetime"))
+        model = FleetModel(None, None, fit3.alpha, fit3.beta, fit3.gamma)
+        alerts = alert_ops.select_alerts(readings, model, policy=policy, formula=formula).persist()
+        alerts.count()
+    finally:
+        readings.unpersist()
+    return alerts
 
 
 def select_alerts_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,11 +144,12 @@ def publish_alerts(spark: SparkSession, data_dir: str, sink: str | None = None)
 
 def alert_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warning rows and alerts under both 3P forms and both alert policies."""
-    _, fit3 = final_models(spark, data_dir)
-    model = FleetModel(None, None, fit3.alpha, fit3.beta, fit3.gamma)
-    readings = decoded_messages(spark, data_dir).select("seq", "id", "cycle").persist()
+    readings = decoded_messages(spark, data_dir).select("seq", "id", "cycle", "max_cycle").persist()
     rows = []
     try:
+        bag = failures.merge_lifetimes(read_history(spark, data_dir), readings)
+        _, fit3 = fit_weibull_models(bag.select("lifetime"))
+        model = FleetModel(None, None, fit3.alpha, fit3.beta, fit3.gamma)
         for formula in (WEIBULL, SHIFTED_EXPONENTIAL):
             c = alert_ops.alert_counts(readings, model, formula=formula)
             rows.append(

@@ -63,8 +63,28 @@ class TelemetryMonitor:
         self.spark = spark
         self.store = store.rstrip("/")
         self.config = config or MonitorConfig()
-        self.history_lifetimes = failure_lifetimes(history)
-        self.history_counts = lifetime_counts(self.history_lifetimes)
+        self.history = history
+
+    # -- history -------------------------------------------------------------
+    def prepare_history(self) -> None:
+        """Store the history's failure lifetimes once per store.
+
+        Refits then read this small table instead of scanning the whole
+        history at every micro-batch; it also cuts the lineage.
+        """
+        if read_table(self.spark, self.path("history_lifetimes")) is None:
+            failure_lifetimes(self.history).write.mode("errorifexists").parquet(self.path("history_lifetimes"))
+
+    @property
+    def history_lifetimes(self) -> DataFrame:
+        t = read_table(self.spark, self.path("history_lifetimes"))
+        if t is None:
+            return failure_lifetimes(self.history)
+        return t
+
+    @property
+    def history_counts(self) -> DataFrame:
+        return lifetime_counts(self.history_lifetimes)
 
     # -- paths -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -199,6 +219,7 @@ class TelemetryMonitor:
     # -- running -------------------------------------------------------------
     def start(self, messages: DataFrame, available_now: bool = True, processing_time: str | None = None):
         """Start the checkpointed query over a stream with the topic's columns."""
+        self.prepare_history()
         writer = messages.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self.path("checkpoint")
         )
