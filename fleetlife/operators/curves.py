@@ -112,6 +112,11 @@ def lifetime_ranks(life: DataFrame, column: str = "lifetime") -> tuple[DataFrame
     return exclusive_scan(counts, "t", "w", how="sum", out="below", initial=0), int(n)
 
 
+# Ranks of one lifetime value are generated in chunks of at most this many,
+# so a value repeated millions of times is spread over many tasks.
+RANK_CHUNK = 100_000
+
+
 def empirical_survival(life: DataFrame, column: str = "lifetime") -> DataFrame:
     """Median-rank plotting positions: one row per ranked lifetime.
 
@@ -119,12 +124,23 @@ def empirical_survival(life: DataFrame, column: str = "lifetime") -> DataFrame:
     f = (rank - 0.3)/(n + 0.4) and s = 1 - f.
     """
     ranked, n = lifetime_ranks(life, column)
+    chunk = F.lit(RANK_CHUNK).cast("bigint")
+    chunks = ranked.select(
+        "t",
+        "below",
+        "w",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("w") - 1) / chunk).cast("bigint"))).alias("c"),
+    )
+    first = F.col("below") + 1 + F.col("c") * chunk
+    last = F.least(F.col("below") + F.col("w"), first + chunk - 1)
+    spans = chunks.select("t", first.alias("first"), last.alias("last"))
+    if n > RANK_CHUNK:
+        spans = spans.repartition(spans.sparkSession.sparkContext.defaultParallelism)
     rank = F.col("rank")
     f = (rank.cast("double") - F.lit(0.3)) / F.lit(n + 0.4)
-    return ranked.select(
-        F.explode(F.sequence(F.col("below") + 1, F.col("below") + F.col("w"))).alias("rank"),
-        "t",
-    ).select(rank.cast("bigint").alias("rank"), "t", f.alias("f"), (F.lit(1.0) - f).alias("s"))
+    return spans.select(F.explode(F.sequence("first", "last")).alias("rank"), "t").select(
+        rank.cast("bigint").alias("rank"), "t", f.alias("f"), (F.lit(1.0) - f).alias("s")
+    )
 
 
 def probability_plot_points(life: DataFrame, alpha, beta, column: str = "lifetime") -> DataFrame:

@@ -93,10 +93,12 @@ def message_reason(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     v = F.col(value)
     text = v.cast("string")
     decoded = messages.select("*", *decode_columns(v))
+    # The decoder keeps the text of anything that is not a JSON object in
+    # corrupt_record, so no second parse is needed to tell them apart.
     reason = (
         F.when(v.isNull(), F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(F.json_object_keys(text).isNull(), F.lit("not_json"))
+        .when(F.col("corrupt_record").isNotNull(), F.lit("not_json"))
         .when(F.col("id").isNull(), F.lit("no_id"))
         .when(F.col("cycle").isNull(), F.lit("no_cycle"))
     )

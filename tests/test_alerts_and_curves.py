@@ -116,3 +116,14 @@ def test_bathtub_check_values(spark, sf001):
         assert r["hazard_weibull"] == pytest.approx(hw, rel=1e-12)
         assert r["hazard_lognormal"] == pytest.approx(hl, rel=1e-9)
         assert r["hazard_combined"] == pytest.approx(hw + p["rate"] + hl, rel=1e-9)
+
+
+def test_hot_lifetime_ranks_are_chunked(spark, monkeypatch):
+    # One value repeated far more often than a rank chunk holds.
+    monkeypatch.setattr(curves, "RANK_CHUNK", 7)
+    vals = [5.0] * 40 + [3.0] * 3 + [9.0, None, -1.0, 0.0]
+    df = spark.createDataFrame([(v,) for v in vals], "lifetime double")
+    rows = curves.empirical_survival(df).orderBy("rank").collect()
+    assert [r.rank for r in rows] == list(range(1, 45))
+    assert [r.t for r in rows] == [3.0] * 3 + [5.0] * 40 + [9.0]
+    assert rows[0].f == pytest.approx(0.7 / 44.4)
