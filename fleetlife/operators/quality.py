@@ -52,10 +52,13 @@ def history_quality_checks(history: DataFrame) -> DataFrame:
             F.count_if(F.col("has_failure") == 0).alias("engines_without_failure"),
         )
     )
-    # distinct() treats NULL as equal to NULL and NaN as equal to NaN.
     # repeated_rows = total - distinct rows, summed from two long rows.
-    distinct_rows = history.distinct().agg(
-        F.lit("repeated_rows").alias("check"), (-F.count(F.lit(1))).alias("rows")
+    # Distinct rows are counted on a 160-bit fingerprint, so the shuffle
+    # moves 20 bytes per row instead of the whole row.
+    distinct_rows = (
+        row_fingerprints(history)
+        .distinct()
+        .agg(F.lit("repeated_rows").alias("check"), (-F.count(F.lit(1))).alias("rows"))
     )
     long_rows = rows.selectExpr(
         "stack(9, 'total', total, 'null_id', null_id, 'null_cycle', null_cycle, "
@@ -74,6 +77,31 @@ def history_quality_checks(history: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprints(df: DataFrame) -> DataFrame:
+    """A 160-bit fingerprint per row: equal rows give equal fingerprints.
+
+    Rows are equal as ``distinct`` sees them: NULL equals NULL (a bit mask
+    records which columns are NULL, since hashing skips NULLs), NaN equals
+    NaN and -0.0 equals 0.0.  Unequal rows collide with probability about
+    n^2 / 2^161, negligible at any table size.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() in ("float", "double"):
+            c = F.when(c == 0, F.lit(0.0).cast(field.dataType)).otherwise(c)
+        cols.append(c)
+    mask = sum(
+        (F.col(f.name).isNull().cast("bigint") * F.lit(1 << (i % 62)) for i, f in enumerate(df.schema.fields)),
+        F.lit(0).cast("bigint"),
+    )
+    return df.select(
+        F.xxhash64(mask, *cols).alias("h1"),
+        F.xxhash64(*reversed(cols), mask).alias("h2"),
+        F.hash(mask, *cols).alias("h3"),
+    )
+
+
 def ingest_counts(readings: DataFrame) -> DataFrame:
     """readings received, decoded (id and cycle present) and failures seen."""
     return readings.agg(

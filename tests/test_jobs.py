@@ -111,3 +111,15 @@ def test_ingest_stamps_per_batch(spark, sf001):
     assert stamped.count() == read_messages(spark, sf001).count()
     bad = stamped.where(F.col("rul") != F.col("max_cycle") - F.col("cycle")).count()
     assert bad == 0
+
+
+def test_row_fingerprints_follow_distinct(spark):
+    from fleetlife.operators.quality import row_fingerprints
+
+    rows = [
+        (None, 1.0), (1.0, None), (None, 1.0),
+        (float("nan"), 2.0), (float("nan"), 2.0),
+        (-0.0, 3.0), (0.0, 3.0), (None, None), (None, None),
+    ]
+    df = spark.createDataFrame(rows, "a double, b double")
+    assert row_fingerprints(df).distinct().count() == df.distinct().count() == 5
