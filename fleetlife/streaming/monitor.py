@@ -34,7 +34,7 @@ from fleetlife.operators.failures import failure_lifetimes, is_failure
 from fleetlife.operators.fitting import KEPT_LAST, WeibullFit, fit_weibull_models, lifetime_counts
 from fleetlife.operators.scoring import DEFAULT_THRESHOLD, FleetModel, health_report
 from fleetlife.schema import LIFETIME_SCHEMA, REPORT_CSV_COLUMNS, REPORT_CSV_SCHEMA
-from fleetlife.sources.outputs import read_latest_csv, write_refresh_csv
+from fleetlife.sources.outputs import latest_refresh, read_latest_csv, write_refresh_csv
 from fleetlife.sources.topics import publish_alerts
 from fleetlife.streaming.store import read_partition, read_table, upto, write_batch
 
@@ -50,10 +50,17 @@ MODEL_SCHEMA = (
 
 @dataclass(frozen=True)
 class MonitorConfig:
+    """Scoring form, alert policy and threshold; how often the report CSV is
+    rewritten (every ``report_every`` micro-batches, and always when a drain
+    ends).  Rewriting the whole report costs work proportional to all
+    readings so far, so long-running streams raise ``report_every``; the
+    report view (``TelemetryMonitor.report``) is always current."""
+
     formula: str = WEIBULL
     policy: str = alert_ops.PER_UNIT
     threshold: float = DEFAULT_THRESHOLD
     export_report: bool = True
+    report_every: int = 1
 
 
 class TelemetryMonitor:
@@ -155,8 +162,9 @@ class TelemetryMonitor:
 
         readings = upto(self.readings(), batch_id)
         self._alert(readings, model, batch_id)
-        if refit and self.config.export_report:
+        if self.config.export_report and batch_id % max(self.config.report_every, 1) == 0:
             self.export(batch_id, model, readings)
+        if refit:
             lifetimes = self.history_lifetime_rows(batch_id)
             write_refresh_csv(lifetimes, self.path("lifetimes_csv"), batch_id, header=False)
 
@@ -230,11 +238,27 @@ class TelemetryMonitor:
         return writer.start()
 
     def run(self, messages: DataFrame) -> None:
-        """Process everything available now, then stop."""
+        """Process everything available now, then stop.
+
+        The report CSV is brought up to date with the last batch.
+        """
         q = self.start(messages, available_now=True)
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+        if self.config.export_report:
+            self.export_final()
+
+    def export_final(self) -> None:
+        """Export the report unless the latest export already covers the last batch."""
+        readings = self.readings()
+        if readings is None:
+            return
+        last = readings.agg(F.max("batch_id")).first()[0]
+        done = latest_refresh(self.spark, self.path("report_csv"))
+        if last is None or (done is not None and done[0] >= last):
+            return
+        self.export(int(last), FleetModel.from_row(self.latest_model()), readings)
 
 
 def _model_row(fit2: WeibullFit, fit3: WeibullFit, previous) -> dict:

@@ -15,7 +15,7 @@ from fleetlife.session import new_run_dir
 from fleetlife.sources.tables import read_history, read_messages
 from fleetlife.sources.topics import read_message_stream
 from fleetlife.streaming.alert_service import run_alert_service, stored_alerts
-from fleetlife.streaming.monitor import TelemetryMonitor
+from fleetlife.streaming.monitor import MonitorConfig, TelemetryMonitor
 
 JOBS = {
     "failure_events": history.failure_events,
@@ -105,6 +105,30 @@ def test_monitor_restart_matches_single_run(spark, sf001):
     hist_fail = hist.where(F.col("cycle") == F.col("max_cycle")).count()
     final = mon.final_model().first()
     assert final.n == n_fail + hist_fail
+    # The exported CSV covers every message, whatever batch refitted last.
+    exported = mon.exported_report()
+    assert exported.count() == msgs.count()
+    report = mon.report().select(*exported.columns)
+    assert exported.exceptAll(report).count() == 0
+
+
+def test_monitor_report_export_cadence(spark, sf001):
+    hist = read_history(spark, sf001)
+    msgs = read_messages(spark, sf001)
+    topic = new_run_dir(spark, "test_topic_cadence")
+    qs = msgs.agg(F.expr("percentile_approx(msg_offset, array(0.33, 0.66))")).first()[0]
+    bounds = [None, *qs, None]
+    for i in range(3):
+        part = msgs
+        if bounds[i] is not None:
+            part = part.where(F.col("msg_offset") >= bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("msg_offset") < bounds[i + 1])
+        part.coalesce(1).write.parquet(f"{topic}/chunk-{i}")
+    mon = TelemetryMonitor(spark, new_run_dir(spark, "test_cadence"), hist, MonitorConfig(report_every=10))
+    mon.run(read_message_stream(spark, f"{topic}/*", 1))
+    assert mon.readings().select("batch_id").distinct().count() == 3
+    assert mon.exported_report().count() == msgs.count()
 
 
 def test_alert_service_survives_restart(spark, sf001):
