@@ -104,6 +104,23 @@ def pdf_3p(t, alpha, beta, gamma=0.0) -> Column:
     )
 
 
+def conditional_failure(t, horizon, alpha, beta, gamma=0.0) -> Column:
+    """Probability of failing within ``horizon`` more cycles, given survival to t.
+
+    1 - S(t + h) / S(t) = 1 - exp(z(t) - z(t + h)) with z(x) = ((x - gamma)/alpha)^beta
+    (0 up to the location).  Unlike the unconditional probability it
+    accounts for the engine still running.
+    """
+    t, h = as_col(t), as_col(horizon)
+    alpha, beta, gamma = as_col(alpha), as_col(beta), as_col(gamma)
+
+    def z(x):
+        return F.when(x <= gamma, F.lit(0.0)).otherwise(F.pow((x - gamma) / alpha, beta))
+
+    bad = _invalid(t, alpha, beta, gamma) | h.isNull() | (h < 0)
+    return F.when(bad, null_double()).otherwise(-F.expm1(z(t) - z(t + h)))
+
+
 def mttf_exact(alpha, beta, gamma=0.0) -> Column:
     """Mean time to failure gamma + alpha * Gamma(1 + 1/beta)."""
     alpha, beta, gamma = as_col(alpha), as_col(beta), as_col(gamma)

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.functions.weibull import SHIFTED_EXPONENTIAL, WEIBULL
+from fleetlife.functions.weibull import SHIFTED_EXPONENTIAL, WEIBULL, conditional_failure
 from fleetlife.operators import curves, failures, quality, scoring
 from fleetlife.operators.fitting import (
     WeibullFit,
@@ -171,6 +171,21 @@ def relative_error(spark: SparkSession, data_dir: str, model: FleetModel = CHECK
     return scoring.with_relative_error(h, model)
 
 
+def conditional_failure_risk(spark: SparkSession, data_dir: str, horizon: int = 20) -> DataFrame:
+    """Per history reading, the chance of failing within the next ``horizon``
+    cycles given the engine has run this long, under both fitted models."""
+    history = read_history(spark, data_dir)
+    fit2, fit3 = fit_weibull_models(history_lifetimes(history))
+    cycle = F.col("cycle")
+    return history.select(
+        "id",
+        "cycle",
+        F.lit(int(horizon)).alias("horizon"),
+        conditional_failure(cycle, horizon, fit2.alpha, fit2.beta, 0.0).alias("p_fail_within_2p"),
+        conditional_failure(cycle, horizon, fit3.alpha, fit3.beta, fit3.gamma).alias("p_fail_within_3p"),
+    )
+
+
 def mttf_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact and truncated mean time to failure of both fitted models."""
     fit2, fit3 = fit_history(spark, data_dir)

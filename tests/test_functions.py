@@ -140,3 +140,20 @@ def test_encode_decode_round_trip(spark, sf0001):
         mismatches += joined.where(bad).count()
     assert mismatches == 0
     assert decoded.count() == hist.count()
+
+
+def test_conditional_failure_matches_definition(spark):
+    from fleetlife.functions.weibull import conditional_failure
+
+    df = spark.createDataFrame([(c,) for c in (50, 100, 150, 230, None)], "cycle int")
+    rows = df.select("cycle", conditional_failure(F.col("cycle"), 20, 100, 2, 100).alias("p")).collect()
+
+    def surv(x):
+        return 1.0 if x <= 100 else math.exp(-(((x - 100) / 100) ** 2))
+
+    for r in rows:
+        if r.cycle is None:
+            assert r.p is None
+            continue
+        assert r.p == pytest.approx(1 - surv(r.cycle + 20) / surv(r.cycle), abs=1e-12)
+        assert 0 <= r.p <= 1
