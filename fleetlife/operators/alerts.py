@@ -40,9 +40,6 @@ ALERT_PREFIX = "Motore id: "
 ALERT_MIDDLE = " da controllare, probabilita di rottura al: "
 ALERT_SUFFIX = "%"
 
-ALERT_COLUMNS = ["seq", "id", "cycle", "p_failure_3p", "alpha_3p", "beta_3p", "gamma_3p"]
-
-
 def crossing_readings(
     readings: DataFrame,
     model: FleetModel,

@@ -19,7 +19,7 @@ def project_life_columns(df: DataFrame) -> DataFrame:
 
 def with_true_rul(df: DataFrame) -> DataFrame:
     """Add ``rul = max_cycle - cycle`` (NULL if either is NULL)."""
-    return df.withColumn("rul", (F.col("max_cycle") - F.col("cycle")).cast("int"))
+    return df.withColumn("rul", F.try_subtract(F.col("max_cycle"), F.col("cycle")))
 
 
 def is_failure() -> "F.Column":

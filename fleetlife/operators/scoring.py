@@ -101,8 +101,8 @@ def estimate_rul(df: DataFrame, model: FleetModel) -> DataFrame:
     """
     m2, m3 = mttf_columns(model)
     cycle = F.col("cycle")
-    return df.withColumn("rul_est_2p", (m2 - cycle).try_cast("int")).withColumn(
-        "rul_est_3p", (m3 - cycle).try_cast("int")
+    return df.withColumn("rul_est_2p", F.try_subtract(m2, cycle)).withColumn(
+        "rul_est_3p", F.try_subtract(m3, cycle)
     )
 
 
@@ -156,8 +156,8 @@ def health_report(
         *model.columns(),
         cdf_2p(cycle, model.alpha_2p, model.beta_2p).alias("p_failure_2p"),
         p3.alias("p_failure_3p"),
-        (m2 - cycle).try_cast("int").alias("rul_est_2p"),
-        (m3 - cycle).try_cast("int").alias("rul_est_3p"),
+        F.try_subtract(m2, cycle).alias("rul_est_2p"),
+        F.try_subtract(m3, cycle).alias("rul_est_3p"),
         status_column(p3, threshold).alias("status"),
         relative_error(m2, "max_cycle").alias("rel_error_2p"),
         relative_error(m3, "max_cycle").alias("rel_error_3p"),
@@ -171,7 +171,7 @@ def train_and_score(history: DataFrame, fit2: WeibullFit) -> DataFrame:
         "id",
         "cycle",
         "max_cycle",
-        (F.col("max_cycle") - cycle).try_cast("int").alias("rul"),
+        F.try_subtract(F.col("max_cycle"), cycle).alias("rul"),
         as_col(fit2.alpha).alias("alpha_2p"),
         as_col(fit2.beta).alias("beta_2p"),
         cdf_2p(cycle, fit2.alpha, fit2.beta).alias("p_failure_2p"),

@@ -16,7 +16,6 @@ from fleetlife.functions.weibull import as_col
 from fleetlife.operators import curves
 from fleetlife.operators.failures import usable_lifetimes
 from fleetlife.operators.fitting import (
-    WeibullFit,
     fit_log_moments,
     fit_weibull_2p,
     fit_weibull_models,
@@ -149,6 +148,3 @@ def density_plot_job(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
     fit2, fit3 = fit_weibull_models(life)
     return curves.density_points(life, FleetModel.from_fits(fit2, fit3), bins)
 
-
-def lifetime_fit_row(fit2: WeibullFit, fit3: WeibullFit) -> tuple:
-    return (fit2.n, fit2.alpha, fit2.beta, fit3.alpha, fit3.beta, fit3.gamma, fit3.status)

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from fleetlife.functions.telemetry import encode_telemetry_value
 from fleetlife.schema import ALERT_TOPIC, MESSAGE_SCHEMA, TELEMETRY_TOPIC
 
-RECORD_COLUMNS = ["topic", "msg_partition", "msg_key", "msg_value"]
-
-
 def _kafka(source: str) -> tuple[str, str] | None:
     if source.startswith("kafka://"):
         rest = source[len("kafka://") :]

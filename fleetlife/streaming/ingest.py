@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.telemetry import decode_telemetry
-from fleetlife.operators.failures import is_failure
+from fleetlife.operators.failures import is_failure, project_life_columns, with_true_rul
 from fleetlife.operators.quality import ingest_counts
 from fleetlife.streaming.store import read_table, write_batch
 
@@ -36,7 +36,7 @@ def append_to_table(stream: DataFrame, table: str, checkpoint: str, available_no
 
 def readings_stream(messages: DataFrame) -> DataFrame:
     """Decoded readings reduced to the columns the monitor uses."""
-    return decode_telemetry(messages).select("seq", "id", "cycle", "max_cycle")
+    return project_life_columns(decode_telemetry(messages))
 
 
 def failures_stream(messages: DataFrame) -> DataFrame:
@@ -50,15 +50,8 @@ def failures_stream(messages: DataFrame) -> DataFrame:
 
 def stamped_stream(messages: DataFrame) -> DataFrame:
     """Decoded readings with ``rul`` and the micro-batch's processing time."""
-    d = decode_telemetry(messages)
-    return d.select(
-        "seq",
-        "id",
-        "cycle",
-        "max_cycle",
-        (F.col("max_cycle") - F.col("cycle")).try_cast("int").alias("rul"),
-        F.current_timestamp().alias("ingest_time"),
-    )
+    d = with_true_rul(decode_telemetry(messages).select("seq", "id", "cycle", "max_cycle"))
+    return d.withColumn("ingest_time", F.current_timestamp())
 
 
 def run_ingest_counts(messages: DataFrame, store: str, available_now: bool = True):
