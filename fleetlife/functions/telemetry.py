@@ -44,9 +44,20 @@ def decode_columns(value: Column) -> list[Column]:
         _JSON_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
     )
+    # A payload is one JSON object when it parsed without a mistyped value
+    # (or, if a value was mistyped, the outer object is still valid) and
+    # nothing but white space follows the closing brace: the parser itself
+    # ignores trailing text.
+    ends_with_brace = F.btrim(text, F.lit(" \t\r\n")).endswith("}")
+    is_object = (
+        valid
+        & parsed.isNotNull()
+        & ends_with_brace
+        & (parsed[_CORRUPT].isNull() | F.json_object_keys(text).isNotNull())
+    )
     cols: list[Column] = []
     for c in TELEMETRY_COLUMNS:
-        raw = parsed[JSON_KEYS[c]]
+        raw = F.when(is_object, parsed[JSON_KEYS[c]])
         if c == "id":
             out = _whole(raw, "bigint")
         elif c in ("cycle", "max_cycle"):
@@ -54,13 +65,9 @@ def decode_columns(value: Column) -> list[Column]:
         else:
             out = raw.try_cast("float")
         cols.append(out.alias(c))
-    # The parser also flags objects with a mistyped value; only text that is
-    # not a single JSON object (or not UTF-8) counts as corrupt.
-    is_object = F.json_object_keys(text).isNotNull()
     corrupt = (
         F.when(text.isNull(), F.lit(None).cast("string"))
         .when(~valid, F.make_valid_utf8(text))
-        .when(parsed[_CORRUPT].isNull(), F.lit(None).cast("string"))
         .when(is_object, F.lit(None).cast("string"))
         .otherwise(text)
     )

@@ -105,6 +105,9 @@ MESSAGES = [
     (6, None),
     (7, b'{"id": 2, "cycle": 1, "extra": {"a": [1, 2]}, "ID": 9}'),
     (8, b"[1, 2]"),
+    (9, b'{"id": 3, "cycle": 2} trailing text'),
+    (10, b""),
+    (11, b' {"id": 4, "cycle": 5}\n'),
 ]
 
 
@@ -122,6 +125,9 @@ def test_decode_telemetry(spark):
     assert rows[6].id is None and rows[6].corrupt_record is None
     assert (rows[7].id, rows[7].cycle) == (2, 1) and rows[7].corrupt_record is None
     assert rows[8].id is None and rows[8].corrupt_record == "[1, 2]"
+    assert rows[9].id is None and rows[9].corrupt_record == '{"id": 3, "cycle": 2} trailing text'
+    assert rows[10].id is None and rows[10].corrupt_record == ""
+    assert (rows[11].id, rows[11].cycle) == (4, 5) and rows[11].corrupt_record is None
 
 
 def test_encode_decode_round_trip(spark, sf0001):
