@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.schema import LIFETIME_SCHEMA, TELEMETRY_SCHEMA
+from fleetlife.schema import LIFETIME_SCHEMA, MESSAGE_SCHEMA, TELEMETRY_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
@@ -13,18 +13,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Run-to-failure telemetry history (``engine_cycles``)."""
-    return spark.read.parquet(table_path(folder, "engine_cycles"))
+    """Run-to-failure telemetry history (``engine_cycles``) with the fixed schema."""
+    return spark.read.schema(TELEMETRY_SCHEMA).parquet(table_path(folder, "engine_cycles"))
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Telemetry topic messages as stored (``sensor_messages``)."""
-    return spark.read.parquet(table_path(folder, "sensor_messages"))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(folder, "sensor_messages"))
 
 
 def read_lifetime_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Observed failure lifetimes (``lifetime_samples``)."""
-    return spark.read.parquet(table_path(folder, "lifetime_samples"))
+    return spark.read.schema(LIFETIME_SCHEMA).parquet(table_path(folder, "lifetime_samples"))
 
 
 def scan_telemetry_csv(spark: SparkSession, path: str) -> DataFrame:
