@@ -9,19 +9,22 @@ evaluating a bounded grid of candidate parameters:
   maximised by ``alpha^beta = sum(w t^beta) / n``; the shape solves
   ``g(beta) = S1/S0 - 1/beta - mean(ln u) = 0`` with ``u = t / max t``,
   ``S0 = sum w u^beta`` and ``S1 = sum w u^beta ln u``.  ``g`` increases in
-  beta, so a geometric grid of candidates brackets the root in one pass, a
-  finer grid narrows it in a second, and a Newton step using
-  ``S2 = sum w u^beta ln^2 u`` finishes it.
+  beta.  A statistics pass gives the log-moment estimate, a grid of
+  candidate shapes around it brackets the root, and Newton steps using
+  ``S2 = sum w u^beta ln^2 u`` at exactly evaluated points finish it.
 * **3P** (adds the location gamma).  The profile likelihood is maximised
   over a grid of locations in ``[0, min t)``; every location's 2P problem on
-  ``t - gamma`` is solved in the same passes, and the grid is narrowed
-  around the best location a few times.  Locations whose shape falls below
-  1 are excluded: there the likelihood grows without bound as gamma nears
-  ``min t`` (a non-regular case), so no finite maximum exists.
-
-Each pass returns one row per candidate (a few thousand at most); the
-driver only chooses the next grid.  The work per pass is linear in the
-number of distinct lifetimes and fully parallel.
+  ``t - gamma`` is solved in the same passes, the neighbourhood of the best
+  location is refined, and one finer location grid around it settles the
+  optimum.  Locations whose shape falls below 1 are excluded: there the
+  likelihood grows without bound as gamma nears ``min t`` (a non-regular
+  case), so no finite maximum exists.
+
+A joint 2P+3P fit is a statistics pass and three candidate passes; roots
+that fall outside a grid get extra passes.  Each pass returns one row per
+candidate (a few thousand at most) and the driver only chooses the next
+grid.  The work per pass is linear in the number of distinct lifetimes
+and spread over the cluster.
 """
 
 from __future__ import annotations
