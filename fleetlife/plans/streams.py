@@ -36,22 +36,30 @@ def materialize_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return ingest.snapshot_table(spark, f"{root}/readings")
 
 
-def snapshot_during_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query the readings a stream has committed, while it may still run.
+def snapshot_during_run(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Query the readings a running stream has committed so far.
 
-    Starts the readings stream one file per micro-batch, waits for the
-    first committed batch, and returns what a snapshot query sees then
-    (with row counts per engine).
+    Starts the readings stream one file per micro-batch, takes a snapshot
+    of the readings table as soon as the first micro-batch is committed
+    (per-engine reading counts and last cycle, with the number of batches
+    committed at that moment), then lets the stream finish.
     """
     root = new_run_dir(spark, "snapshot")
-    stream = ingest.readings_stream(read_message_stream(spark, topic_source(data_dir), max_files_per_trigger=1))
-    q = ingest.append_to_table(stream, f"{root}/readings", f"{root}/checkpoint", available_now=False)
+    messages = read_message_stream(spark, source or topic_source(data_dir), max_files_per_trigger=1)
+    q = ingest.append_to_table(ingest.readings_stream(messages), f"{root}/readings", f"{root}/checkpoint", available_now=False)
     try:
-        q.processAllAvailable()
+        while not q.recentProgress and q.isActive:
+            q.awaitTermination(0.2)
         snap = ingest.snapshot_table(spark, f"{root}/readings")
-        rows = snap.groupBy("id").agg(F.count(F.lit(1)).alias("readings"), F.max("cycle").alias("last_cycle"))
-        rows = rows.persist()
+        batches = len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0]) or 1
+        rows = (
+            snap.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("readings"), F.max("cycle").alias("last_cycle"))
+            .withColumn("batches_committed", F.lit(batches))
+            .persist()
+        )
         rows.count()
+        q.processAllAvailable()
     finally:
         q.stop()
     return rows
@@ -132,15 +140,24 @@ def stream_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_monitor(spark, data_dir).final_model()
 
 
-def model_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored model version with the micro-batch that produced it."""
-    m = run_monitor(spark, data_dir, max_files_per_trigger=1).models()
+def model_version_history(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Every stored model version with the micro-batch that produced it.
+
+    ``source`` is the topic to read, one file per micro-batch; by default
+    the stored topic of ``data_dir``.
+    """
+    m = run_monitor(spark, data_dir, source=source, max_files_per_trigger=1).models()
     return m.orderBy("batch_id")
 
 
-def stream_alerts_with_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts raised while the model is refitted after each micro-batch."""
-    return run_monitor(spark, data_dir).alerts().orderBy("batch_id", "seq")
+def stream_alerts_with_refit(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Alerts raised while the model is refitted after each micro-batch.
+
+    Each alert carries the micro-batch that raised it and the parameters in
+    force then; a later model can make an earlier reading alert.
+    """
+    alerts = run_monitor(spark, data_dir, source=source, max_files_per_trigger=1).alerts()
+    return alerts.orderBy("batch_id", "seq")
 
 
 def stream_alert_service(spark: SparkSession, data_dir: str) -> DataFrame:
