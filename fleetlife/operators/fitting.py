@@ -339,6 +339,40 @@ def _standard_errors(p: _Point, beta: float, n: int, xmax: float, alpha: float):
 # ---------------------------------------------------------------------------
 
 
+# Candidate evaluations one pass may do: distinct lifetimes x candidates.
+# Lifetimes that are whole cycles have few distinct values and always get
+# the full grids; many distinct values (fractional lifetimes) get smaller
+# grids and more, equally cheap, passes.
+PASS_BUDGET = 50_000_000
+
+
+@dataclass(frozen=True)
+class _Sizes:
+    locations: int  # locations per location grid
+    shapes: int  # shapes per location in the first pass
+    refine: int  # shapes per location when narrowing a bracket
+    narrow: int  # shapes per location in a location-refinement pass
+    shapes_2p: int  # shapes in the first pass of a 2P-only fit
+    # Coarse grids leave the 3P shape less polished: evaluate it exactly once more.
+    exact_3p: bool = False
+
+
+def _sizes(st: _Stats, gamma_points: int, shape_points: int) -> _Sizes:
+    per_pass = max(PASS_BUDGET // max(st.n_distinct, 1), 128)
+    if per_pass >= gamma_points * shape_points:
+        return _Sizes(gamma_points, shape_points, 64, max(shape_points // 2, 16), 256)
+    shapes = max(8, min(shape_points, per_pass // 17))
+    locations = max(17, min(gamma_points, per_pass // shapes))
+    return _Sizes(
+        locations,
+        shapes,
+        max(8, min(64, per_pass // 6)),
+        max(8, min(32, per_pass // locations)),
+        max(8, min(256, per_pass)),
+        exact_3p=True,
+    )
+
+
 def _too_few(k: int, st: _Stats) -> WeibullFit:
     return WeibullFit(k, st.n, st.n_distinct, None, None, None, None, TOO_FEW)
 
@@ -375,9 +409,10 @@ def fit_weibull_2p(life: DataFrame, column: str = "lifetime") -> WeibullFit:
         st = _stats(counts)
         if st.n_distinct < 2:
             return _too_few(2, st)
+        sizes = _sizes(st, 1, 256)
         lo, hi = _seed_bracket(st, 4.0, 4.0)
-        s = _solve_all(_evaluate(counts, st.tmax, [0.0], [lo], [hi], 256), st.n)
-        s = _refine(counts, st, s, [0])[0]
+        s = _solve_all(_evaluate(counts, st.tmax, [0.0], [lo], [hi], sizes.shapes_2p), st.n)
+        s = _refine(counts, st, s, [0], sizes.refine)[0]
         if s.beta is None:
             return WeibullFit(2, st.n, st.n_distinct, None, None, None, None, NO_ROOT)
         return _finish(counts, st, 0.0, s.beta, 2, OK)
@@ -408,7 +443,7 @@ def _seed_bracket(st: _Stats, below: float, above: float) -> tuple[float, float]
 _LOCATED = 1.01
 
 
-def _refine(counts, st, solved: list[_Solved], which: list[int], rounds: int = 4) -> list[_Solved]:
+def _refine(counts, st, solved: list[_Solved], which: list[int], size: int = 64, rounds: int = 8) -> list[_Solved]:
     """Narrow the brackets of the entries ``which`` until their roots are located.
 
     Roots found outside their grid are searched in the remaining range.
@@ -434,7 +469,7 @@ def _refine(counts, st, solved: list[_Solved], which: list[int], rounds: int = 4
             highs.append(hi)
         if not todo:
             break
-        grid = _evaluate(counts, st.tmax, [solved[i].gamma for i in todo], lows, highs, 64)
+        grid = _evaluate(counts, st.tmax, [solved[i].gamma for i in todo], lows, highs, size)
         for pos, i in enumerate(todo):
             solved[i] = _solve(grid[pos], st.n)
     return solved
@@ -445,14 +480,15 @@ def _fit_both(counts: DataFrame, gamma_points: int, shape_points: int):
     if st.n_distinct < 2:
         return _too_few(2, st), _too_few(3, st)
 
+    sizes = _sizes(st, gamma_points, shape_points)
     three = st.n_distinct >= 3
     upper = st.tmin - min(1e-4, st.tmin * 1e-6) if three else 0.0
-    gammas = _gamma_grid(0.0, upper, gamma_points) if three else [0.0]
+    gammas = _gamma_grid(0.0, upper, sizes.locations) if three else [0.0]
     size = len(gammas)
 
     # Pass 1: a shape grid around the log-moment estimate at every location.
     lo1, hi1 = _seed_bracket(st, 20.0, 5.0)
-    solved = _solve_all(_evaluate(counts, st.tmax, gammas, [lo1] * size, [hi1] * size, shape_points), st.n)
+    solved = _solve_all(_evaluate(counts, st.tmax, gammas, [lo1] * size, [hi1] * size, sizes.shapes), st.n)
     # Pass 2 refines only what the result depends on: location 0 (the 2P
     # fit) and the neighbourhood of the best location, inside their
     # brackets or beyond the grid where a root lies outside it.  A location
@@ -478,17 +514,30 @@ def _fit_both(counts: DataFrame, gamma_points: int, shape_points: int):
         lows.append(lo)
         highs.append(hi)
     if idx:
-        grid = _evaluate(counts, st.tmax, [gammas[i] for i in idx], lows, highs, 64)
+        grid = _evaluate(counts, st.tmax, [gammas[i] for i in idx], lows, highs, sizes.refine)
         for pos, i in enumerate(idx):
             solved[i] = _solve(grid[pos], st.n)
-    solved = _refine(counts, st, solved, [0])
+    solved = _refine(counts, st, solved, [0], sizes.refine)
 
     two = solved[0]
     best = _best(solved, st) if three else None
     p2 = None
     if best is not None:
-        best = _refine(counts, st, solved, [solved.index(best)])[solved.index(best)]
-        best, p2 = _narrow(counts, st, solved, best, gamma_points, shape_points, two.beta)
+        j = solved.index(best)
+        solved = _refine(counts, st, solved, [j], sizes.refine)
+        best = solved[j] if solved[j].beta is not None and solved[j].beta >= 1.0 else best
+        # Refine the location grid until its spacing is below this target,
+        # about what one pass of 129 locations after the first one gives.
+        target = upper * 1.25e-4
+        spacing = upper / max(size - 1, 1)
+        beta_2p = two.beta
+        for _ in range(8):
+            if spacing <= target:
+                break
+            best, solved, p = _narrow(counts, st, solved, best, sizes, beta_2p)
+            if p is not None:
+                p2, beta_2p = p, None
+            spacing = 2 * spacing / max(sizes.locations - 1, 1)
     if two.beta is None:
         fit2 = WeibullFit(2, st.n, st.n_distinct, None, None, None, None, NO_ROOT)
     elif p2 is None:
@@ -506,7 +555,11 @@ def _fit_both(counts: DataFrame, gamma_points: int, shape_points: int):
             else WeibullFit(3, st.n, st.n_distinct, None, None, None, None, NO_ROOT)
         )
     else:
-        fit3 = _fit_from_point(best.point, best.beta, st, best.gamma, 3, OK)
+        point, beta = best.point, best.beta
+        if sizes.exact_3p:
+            point = _evaluate(counts, st.tmax, [best.gamma], [beta], [beta], 1)[0][0]
+            beta = beta - point.g(st.n) / point.dg()
+        fit3 = _fit_from_point(point, beta, st, best.gamma, 3, OK)
         if fit2.ok and fit3.loglik < fit2.loglik and fit2.beta >= 1.0:
             # Location 0 is itself a candidate; keep the better of the two.
             fit3 = WeibullFit(3, st.n, st.n_distinct, fit2.alpha, fit2.beta, 0.0, fit2.loglik, OK,
@@ -527,11 +580,12 @@ def _best(solved: list[_Solved], st: _Stats) -> _Solved | None:
     return max(scored, key=lambda x: (x[0], x[1]))[2]
 
 
-def _narrow(counts, st, solved, best, gamma_points, shape_points, beta_2p):
+def _narrow(counts, st, solved, best, sizes: _Sizes, beta_2p):
     """One refinement of the location grid between the neighbours of the best.
 
-    The same pass evaluates location 0 exactly at the 2P shape, which
-    finishes the 2P fit.  Returns the best location and that 2P point.
+    When ``beta_2p`` is given, the same pass evaluates location 0 exactly at
+    that shape, which finishes the 2P fit.  Returns the best location, the
+    new grid's solutions and that 2P point (or None).
     """
     gs = [s.gamma for s in solved]
     i = gs.index(best.gamma)
@@ -540,22 +594,22 @@ def _narrow(counts, st, solved, best, gamma_points, shape_points, beta_2p):
     near = [s.beta for s in solved[max(i - 1, 0) : i + 2] if s.beta is not None]
     b_lo = max(min(near) * 0.8, SHAPE_LOW)
     b_hi = min(max(near) * 1.25, SHAPE_HIGH)
-    gammas = _gamma_grid(lo_g, hi_g, gamma_points)
+    gammas = _gamma_grid(lo_g, hi_g, sizes.locations)
     size = len(gammas)
     lows, highs, locs = [b_lo] * size, [b_hi] * size, list(gammas)
     if beta_2p is not None:
         locs.append(0.0)
         lows.append(beta_2p)
         highs.append(beta_2p)
-    grid = _evaluate(counts, st.tmax, locs, lows, highs, max(shape_points // 2, 16))
+    grid = _evaluate(counts, st.tmax, locs, lows, highs, sizes.narrow)
     p2 = grid[size][0] if beta_2p is not None else None
     new = [_solve(grid[j], st.n) for j in range(size)]
     # Roots that left the warm bracket are searched beyond it.
-    new = _refine(counts, st, new, [j for j, s in enumerate(new) if s.beta is None])
+    new = _refine(counts, st, new, [j for j, s in enumerate(new) if s.beta is None], sizes.refine)
     nb = _best(new, st)
     if nb is None:
-        return best, p2
-    return nb, p2
+        return best, solved, p2
+    return nb, new, p2
 
 
 # ---------------------------------------------------------------------------

@@ -108,3 +108,20 @@ def test_history_fit_against_brute_force(spark, sf001):
             best = max(best, l3)
     assert f3.loglik >= f2.loglik
     assert f3.loglik >= best - 1e-6 * abs(best)
+
+
+def test_small_pass_budget_gives_the_same_fits(spark, sf001, monkeypatch):
+    """Inputs with very many distinct lifetimes get small grids and more passes."""
+    import fleetlife.operators.fitting as fitting
+
+    df = spark.read.parquet(f"{sf001}/lifetime_samples.parquet")
+    full2, full3 = fit_weibull_models(df)
+    monkeypatch.setattr(fitting, "PASS_BUDGET", 10)
+    small2, small3 = fit_weibull_models(df)
+    only2 = fit_weibull_2p(df)
+    for f in (small2, only2):
+        assert f.alpha == pytest.approx(full2.alpha, rel=1e-9)
+        assert f.beta == pytest.approx(full2.beta, rel=1e-9)
+    assert small3.loglik == pytest.approx(full3.loglik, rel=1e-6)
+    for attr in ("alpha", "beta", "gamma"):
+        assert getattr(small3, attr) == pytest.approx(getattr(full3, attr), rel=1e-2)
