@@ -119,9 +119,19 @@ def alert_message(id_col="id", p_col="p_failure_3p") -> "F.Column":
     )
 
 
-def format_alerts(alerts: DataFrame) -> DataFrame:
-    """id, seq and the alert message of each alert row."""
-    return alerts.select("id", "seq", alert_message().alias("message"))
+def format_alerts(alerts: DataFrame, template: str | None = None) -> DataFrame:
+    """id, seq and the alert message of each alert row.
+
+    ``template`` is an optional ``format_string`` pattern taking the engine
+    id and the probability in percent (for example
+    ``"Engine %d: failure probability %.2f%%"``); the default is the
+    standard alert text.
+    """
+    if template is None:
+        message = alert_message()
+    else:
+        message = F.format_string(template, F.col("id"), F.col("p_failure_3p") * F.lit(100.0))
+    return alerts.select("id", "seq", message.alias("message"))
 
 
 def alert_counts(

@@ -20,7 +20,7 @@ from fleetlife.operators.fitting import (
 )
 from fleetlife.operators.scoring import FleetModel
 from fleetlife.session import new_run_dir
-from fleetlife.sources.outputs import write_refresh_csv
+from fleetlife.sources.outputs import export_scores
 from fleetlife.sources.tables import read_history
 from fleetlife.sources.topics import publish_telemetry as publish_records
 
@@ -87,7 +87,7 @@ def batch_training_job(spark: SparkSession, data_dir: str, output: str | None =
     """
     scored = train_and_score_history(spark, data_dir)
     path = output or new_run_dir(spark, "batch_training") + "/scores"
-    write_refresh_csv(scored, path, 0, header=True)
+    export_scores(scored, path)
     for row in scoring.latest_readings(scored).collect():
         log.info("latest %s", row.asDict())
     return scored

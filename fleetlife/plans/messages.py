@@ -18,7 +18,7 @@ from fleetlife.operators.fitting import fit_weibull_models
 from fleetlife.operators.quality import message_reason
 from fleetlife.operators.scoring import FleetModel
 from fleetlife.session import new_run_dir
-from fleetlife.sources.outputs import read_latest_csv, write_refresh_csv
+from fleetlife.sources.outputs import read_latest_csv, write_lifetimes
 from fleetlife.sources.tables import read_history, read_messages
 from fleetlife.sources.topics import publish_alerts as publish_records
 from fleetlife.schema import LIFETIME_SCHEMA
@@ -73,7 +73,7 @@ def merge_lifetimes(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     bag = merged_lifetimes(spark, data_dir)
     path = output or new_run_dir(spark, "lifetimes")
-    write_refresh_csv(bag.select("lifetime"), path, 0, header=False)
+    write_lifetimes(bag, path)
     return bag
 
 

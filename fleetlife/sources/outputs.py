@@ -58,3 +58,13 @@ def read_latest_csv(spark: SparkSession, path: str, schema: T.StructType, header
     if latest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("header", str(header).lower()).csv(_data(path, *latest))
+
+
+def write_lifetimes(life: DataFrame, path: str, version: int = 0, column: str = "lifetime") -> None:
+    """Store all known lifetimes as a new version of a headerless one-column CSV."""
+    write_refresh_csv(life.select(column), path, version, header=False)
+
+
+def export_scores(scored: DataFrame, path: str, version: int = 0) -> None:
+    """Store scored rows as a new version of a CSV with header."""
+    write_refresh_csv(scored, path, version, header=True)

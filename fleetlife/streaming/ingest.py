@@ -23,13 +23,34 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def append_to_table(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Append a stream to a parquet table with a checkpoint; wait when draining."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if available_now:
+def append_to_table(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    sink: str = "parquet",
+    processing_time: str | None = None,
+):
+    """Append a stream to a table with a checkpoint; wait when draining.
+
+    ``sink`` is ``parquet`` (a table at ``table``), or ``memory`` (an
+    in-memory table named ``table``, for interactive use) or ``console``.
+    ``processing_time`` (for example ``"1 second"``) sets a fixed trigger
+    instead of draining what is available.
+    """
+    writer = stream.writeStream.format(sink).outputMode("append").option("checkpointLocation", checkpoint)
+    if available_now and processing_time is None:
         writer = writer.trigger(availableNow=True)
-    q = writer.start(table)
-    if available_now:
+    elif processing_time is not None:
+        writer = writer.trigger(processingTime=processing_time)
+    if sink == "memory":
+        writer = writer.queryName(table)
+        q = writer.start()
+    elif sink == "console":
+        q = writer.start()
+    else:
+        q = writer.start(table)
+    if available_now and processing_time is None:
         _run(q)
     return q
 
@@ -48,10 +69,14 @@ def failures_stream(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_ingest_time(df: DataFrame) -> DataFrame:
+    """Stamp rows with the processing time; on a stream, that of their micro-batch."""
+    return df.withColumn("ingest_time", F.current_timestamp())
+
+
 def stamped_stream(messages: DataFrame) -> DataFrame:
     """Decoded readings with ``rul`` and the micro-batch's processing time."""
-    d = with_true_rul(decode_telemetry(messages).select("seq", "id", "cycle", "max_cycle"))
-    return d.withColumn("ingest_time", F.current_timestamp())
+    return with_ingest_time(with_true_rul(decode_telemetry(messages).select("seq", "id", "cycle", "max_cycle")))
 
 
 def run_ingest_counts(messages: DataFrame, store: str, available_now: bool = True):

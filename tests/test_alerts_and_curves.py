@@ -127,3 +127,9 @@ def test_hot_lifetime_ranks_are_chunked(spark, monkeypatch):
     assert [r.rank for r in rows] == list(range(1, 45))
     assert [r.t for r in rows] == [3.0] * 3 + [5.0] * 40 + [9.0]
     assert rows[0].f == pytest.approx(0.7 / 44.4)
+
+
+def test_alert_template(spark):
+    df = spark.createDataFrame([(7, 3, 0.854)], "id bigint, seq bigint, p_failure_3p double")
+    row = A.format_alerts(df, "Engine %d: failure probability %.2f%%").first()
+    assert row.message == "Engine 7: failure probability 85.40%"
