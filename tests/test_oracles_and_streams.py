@@ -156,3 +156,34 @@ def test_stream_counts_and_failures(spark, sf001):
     assert counts.decoded == decoded.where("id IS NOT NULL AND cycle IS NOT NULL").count()
     fails = streams.stream_failures(spark, sf001)
     assert fails.count() == counts.failures
+
+
+def test_hand_sized_alerts_across_a_restart(spark):
+    """Messages made up for the test.  With scale 10, shape 1 and location 0,
+    cycle 12 gives p = 0.699 (no alert) and cycle 13 gives 0.727."""
+    import json
+    from datetime import datetime, timezone
+
+    from fleetlife.schema import MESSAGE_SCHEMA
+
+    seq_id_cycle = [(1, 1, 12), (2, 2, 16), (3, 2, 19), (4, 1, 23), (5, 2, 30), (6, 3, None), (7, 3, 13)]
+    now = datetime(2026, 3, 2, tzinfo=timezone.utc)
+
+    def message(seq, i, c):
+        body = json.dumps({"id": float(i), "cycle": None if c is None else float(c), "MaxCycle": 99.0})
+        return (seq, "engine-telemetry", 0, None, bytearray(body.encode()), now)
+
+    model = FleetModel(None, None, 10.0, 1.0, 0.0)
+    topic = new_run_dir(spark, "test_hand_topic")
+    store = new_run_dir(spark, "test_hand_alerts")
+    first = [message(*r) for r in seq_id_cycle if r[0] <= 3]
+    rest = [message(*r) for r in seq_id_cycle if r[0] > 3]
+    spark.createDataFrame(first, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{topic}/chunk-0")
+    run_alert_service(read_message_stream(spark, f"{topic}/*"), model, store)
+    assert {r.seq for r in stored_alerts(spark, store).collect()} == {2}
+    spark.createDataFrame(rest, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{topic}/chunk-1")
+    run_alert_service(read_message_stream(spark, f"{topic}/*"), model, store)
+    alerts = {r.seq: r for r in stored_alerts(spark, store).collect()}
+    assert set(alerts) == {2, 4, 7}
+    assert alerts[7].message.startswith("Motore id: 3 da controllare")
+    assert spark.read.parquet(f"{store}/alert_topic").count() == 3
