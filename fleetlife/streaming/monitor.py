@@ -71,6 +71,12 @@ class TelemetryMonitor:
         self.store = store.rstrip("/")
         self.config = config or MonitorConfig()
         self.history = history
+        # (batch, model row in force) after the last batch of this run, and
+        # the last batch whose report was exported; a retried batch never
+        # uses what its own earlier attempt left here.
+        self._in_force: tuple[int, dict] | None = None
+        self._exported: int | None = None
+        self._last_batch: int | None = None
 
     # -- history -------------------------------------------------------------
     def prepare_history(self) -> None:
@@ -145,28 +151,35 @@ class TelemetryMonitor:
         try:
             write_batch(decoded, self.path("readings"), batch_id)
             fails = decoded.where(is_failure()).select("seq", "id", F.col("cycle").alias("lifetime"))
-            n_fail = fails.count()
             write_batch(fails, self.path("failures"), batch_id)
         finally:
             decoded.unpersist()
+        # A batch without failures writes no partition.
+        new_failures = read_partition(spark, self.path("failures"), batch_id) is not None
 
-        previous = self.model_before(batch_id)
-        refit = n_fail > 0 or previous is None
+        if self._in_force is not None and self._in_force[0] < batch_id:
+            previous = self._in_force[1]
+        else:
+            row = self.model_before(batch_id)
+            previous = None if row is None else row.asDict()
+        refit = new_failures or previous is None
         if refit:
-            row = self._refit(batch_id, previous)
-            write_batch(spark.createDataFrame([row], MODEL_SCHEMA), self.path("models"), batch_id)
-            model_row = row
+            model_row = self._refit(batch_id, previous)
+            write_batch(spark.createDataFrame([model_row], MODEL_SCHEMA), self.path("models"), batch_id)
         else:
-            model_row = previous.asDict()
+            model_row = previous
         model = FleetModel.from_row(model_row)
 
         readings = upto(self.readings(), batch_id)
         self._alert(readings, model, batch_id)
         if self.config.export_report and batch_id % max(self.config.report_every, 1) == 0:
             self.export(batch_id, model, readings)
+            self._exported = batch_id
         if refit:
             lifetimes = self.history_lifetime_rows(batch_id)
             write_refresh_csv(lifetimes, self.path("lifetimes_csv"), batch_id, header=False)
+        self._in_force = (batch_id, dict(model_row))
+        self._last_batch = batch_id
 
     def _alert(self, readings: DataFrame, model: FleetModel, batch_id: int) -> None:
         cfg = self.config
@@ -251,6 +264,8 @@ class TelemetryMonitor:
 
     def export_final(self) -> None:
         """Export the report unless the latest export already covers the last batch."""
+        if self._last_batch is not None and self._exported == self._last_batch:
+            return
         readings = self.readings()
         if readings is None:
             return
