@@ -9,6 +9,7 @@ no join, no shuffle, no Python.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -79,8 +80,39 @@ def score_density_3p(df: DataFrame, alpha, beta, gamma, out: str = "pdf_3p") ->
     return df.withColumn(out, pdf_3p(F.col("cycle"), alpha, beta, gamma))
 
 
+def mttf_value(alpha, beta, gamma=0.0) -> float | None:
+    """gamma + alpha * Gamma(1 + 1/beta) for numeric parameters; None if invalid."""
+    if alpha is None or beta is None or gamma is None or alpha <= 0 or beta <= 0:
+        return None
+    try:
+        value = gamma + alpha * math.gamma(1.0 + 1.0 / beta)
+    except OverflowError:
+        return None
+    return value if math.isfinite(value) else None
+
+
+def _truncated_literal(value: float | None):
+    if value is None or not -(2**31) <= math.trunc(value) < 2**31:
+        return F.lit(None).cast("int")
+    return F.lit(int(math.trunc(value)))
+
+
+def _numeric(*values) -> bool:
+    return all(v is None or isinstance(v, (int, float)) for v in values)
+
+
 def mttf_columns(model: FleetModel) -> tuple:
-    """Truncated 2P and 3P mean times to failure as (constant) columns."""
+    """Truncated 2P and 3P mean times to failure as constant columns.
+
+    A model of plain numbers has its MTTF computed once here, which keeps
+    the scoring plan small; parameters given as columns use the column
+    form of the gamma function.
+    """
+    if _numeric(model.alpha_2p, model.beta_2p, model.alpha_3p, model.beta_3p, model.gamma_3p):
+        return (
+            _truncated_literal(mttf_value(model.alpha_2p, model.beta_2p, 0.0)),
+            _truncated_literal(mttf_value(model.alpha_3p, model.beta_3p, model.gamma_3p)),
+        )
     return (
         mttf_truncated(model.alpha_2p, model.beta_2p, 0.0),
         mttf_truncated(model.alpha_3p, model.beta_3p, model.gamma_3p),
@@ -88,6 +120,10 @@ def mttf_columns(model: FleetModel) -> tuple:
 
 
 def mttf_exact_columns(model: FleetModel) -> tuple:
+    if _numeric(model.alpha_2p, model.beta_2p, model.alpha_3p, model.beta_3p, model.gamma_3p):
+        v2 = mttf_value(model.alpha_2p, model.beta_2p, 0.0)
+        v3 = mttf_value(model.alpha_3p, model.beta_3p, model.gamma_3p)
+        return tuple(F.lit(v).cast("double") for v in (v2, v3))
     return (
         mttf_exact(model.alpha_2p, model.beta_2p, 0.0),
         mttf_exact(model.alpha_3p, model.beta_3p, model.gamma_3p),
