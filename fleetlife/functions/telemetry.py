@@ -32,18 +32,8 @@ def _whole(x: Column, type_name: str) -> Column:
     return F.when(x == F.floor(x), x.try_cast(type_name))
 
 
-def decode_columns(value: Column) -> list[Column]:
-    """The 27 typed telemetry columns plus ``corrupt_record`` from a payload.
-
-    ``value`` is the raw message payload (binary or string).
-    """
-    text = value.cast("string")
-    valid = F.is_valid_utf8(text)
-    parsed = F.from_json(
-        F.when(valid, text),
-        _JSON_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
+def _fields(text: Column, valid: Column, parsed: Column) -> list[Column]:
+    """The 27 typed columns and ``corrupt_record`` from a parsed payload."""
     # A payload is one JSON object when it parsed without a mistyped value
     # (or, if a value was mistyped, the outer object is still valid) and
     # nothing but white space follows the closing brace: the parser itself
@@ -75,13 +65,44 @@ def decode_columns(value: Column) -> list[Column]:
     return cols
 
 
+def decode_columns(value: Column) -> list[Column]:
+    """The 27 typed telemetry columns plus ``corrupt_record`` from a payload.
+
+    ``value`` is the raw message payload (binary or string).  For whole
+    tables and streams prefer ``decode_telemetry``, which parses once.
+    """
+    text = value.cast("string")
+    valid = F.is_valid_utf8(text)
+    parsed = F.from_json(
+        F.when(valid, text),
+        _JSON_SCHEMA,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+    )
+    return _fields(text, valid, parsed)
+
+
 def decode_telemetry(messages: DataFrame, value: str = "msg_value", seq: str = "msg_offset") -> DataFrame:
     """One typed reading per message: ``seq``, the 27 fields, ``corrupt_record``.
 
     Works on a batch table or a stream with the topic's columns.  Repeated
     messages stay separate rows; the row count equals the message count.
+    The payload is parsed once into a struct column and the fields are
+    taken from it in a second projection, which keeps the plan small.
     """
-    return messages.select(F.col(seq).cast("bigint").alias("seq"), *decode_columns(F.col(value)))
+    text = F.col(value).cast("string")
+    valid = F.is_valid_utf8(text)
+    parsed = F.from_json(
+        F.when(valid, text),
+        _JSON_SCHEMA,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+    )
+    staged = messages.select(
+        F.col(seq).cast("bigint").alias("seq"),
+        text.alias("_text"),
+        valid.alias("_valid"),
+        parsed.alias("_parsed"),
+    )
+    return staged.select("seq", *_fields(F.col("_text"), F.col("_valid"), F.col("_parsed")))
 
 
 def encode_telemetry_value(df: DataFrame) -> Column:
