@@ -8,6 +8,8 @@ root and returns what it stored, so a caller sees the final state.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,9 @@ def materialize_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return ingest.snapshot_table(spark, f"{root}/readings")
 
 
-def snapshot_during_run(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def snapshot_during_run(
+    spark: SparkSession, data_dir: str, source: str | None = None, wait_seconds: float = 600.0
+) -> DataFrame:
     """Query the readings a running stream has committed so far.
 
     Starts the readings stream one file per micro-batch, takes a snapshot
@@ -48,7 +52,8 @@ def snapshot_during_run(spark: SparkSession, data_dir: str, source: str | None =
     messages = read_message_stream(spark, source or topic_source(data_dir), max_files_per_trigger=1)
     q = ingest.append_to_table(ingest.readings_stream(messages), f"{root}/readings", f"{root}/checkpoint", available_now=False)
     try:
-        while not q.recentProgress and q.isActive:
+        deadline = time.monotonic() + wait_seconds
+        while not q.recentProgress and q.isActive and time.monotonic() < deadline:
             q.awaitTermination(0.2)
         snap = ingest.snapshot_table(spark, f"{root}/readings")
         batches = len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0]) or 1
