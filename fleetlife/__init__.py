@@ -1,0 +1,3 @@
+"""Fleet reliability and predictive maintenance on Spark: Weibull lifetime
+models, health scoring, alerts and reliability curves over engine telemetry.
+"""

@@ -1,0 +1 @@
+"""Column expressions: Weibull formulas, special functions, telemetry JSON."""

@@ -1,0 +1 @@
+"""DataFrame operators: failures, fits, scoring, alerts, curves, checks, scans."""

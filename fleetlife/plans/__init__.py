@@ -1,0 +1 @@
+"""Ready-made jobs, each a function of a session and a table folder."""

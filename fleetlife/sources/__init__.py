@@ -1,0 +1 @@
+"""Readers and writers: stored tables, CSV files, message topics, versioned outputs."""

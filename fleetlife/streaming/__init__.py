@@ -1,0 +1 @@
+"""Structured Streaming jobs: the telemetry monitor, ingest streams, alert service."""
