@@ -89,7 +89,11 @@ def alert_records(alerts: DataFrame, message: str = "message") -> DataFrame:
 def publish(records: DataFrame, sink: str) -> None:
     """Write records to a Kafka topic or append them to a topic folder.
 
-    Publishing is at least once: a retried job may send a record again.
+    A topic folder gets the columns a broker would add: ``msg_offset``
+    (unique and increasing after the folder's current last offset; gaps are
+    possible) and ``msg_time`` (the publishing time), with partition 0 when
+    none is given.  One writer per topic folder is assumed.  Publishing is
+    at least once: a retried job may send a record again.
     """
     kafka = _kafka(sink)
     if kafka:
@@ -101,7 +105,22 @@ def publish(records: DataFrame, sink: str) -> None:
         )
         out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
         return
-    records.write.mode("append").parquet(sink)
+    spark = records.sparkSession
+    base = 0
+    try:
+        last = spark.read.schema(MESSAGE_SCHEMA).parquet(sink).agg(F.max("msg_offset")).first()[0]
+        base = 0 if last is None else int(last) + 1
+    except Exception:  # a new topic folder
+        base = 0
+    partition = F.col("msg_partition") if "msg_partition" in records.columns else F.lit(0)
+    records.select(
+        (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("msg_offset"),
+        F.col("topic"),
+        partition.cast("int").alias("msg_partition"),
+        F.col("msg_key"),
+        F.col("msg_value"),
+        F.current_timestamp().alias("msg_time"),
+    ).write.mode("append").parquet(sink)
 
 
 def publish_telemetry(history: DataFrame, sink: str) -> None:

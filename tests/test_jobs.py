@@ -123,3 +123,21 @@ def test_row_fingerprints_follow_distinct(spark):
     ]
     df = spark.createDataFrame(rows, "a double, b double")
     assert row_fingerprints(df).distinct().count() == df.distinct().count() == 5
+
+
+def test_published_history_feeds_the_monitor(spark, sf0001):
+    """Publishing to a topic folder gives offsets the monitor can order by."""
+    from fleetlife.sources.topics import publish_telemetry, read_message_stream
+    from fleetlife.streaming.monitor import TelemetryMonitor
+
+    hist = read_history(spark, sf0001)
+    topic = new_run_dir(spark, "test_published_topic")
+    publish_telemetry(hist, topic)
+    publish_telemetry(hist, topic)
+    stored = spark.read.parquet(topic)
+    assert stored.select("msg_offset").distinct().count() == 2 * hist.count()
+    assert stored.where("msg_time IS NULL OR msg_partition != 0").count() == 0
+    mon = TelemetryMonitor(spark, new_run_dir(spark, "test_published_monitor"), hist)
+    mon.run(read_message_stream(spark, topic))
+    assert mon.readings().count() == 2 * hist.count()
+    assert mon.failures().count() == 2 * hist.where("cycle = max_cycle").count()
