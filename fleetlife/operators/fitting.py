@@ -647,6 +647,46 @@ def fit_log_moments(life: DataFrame, column: str = "lifetime") -> DataFrame:
     )
 
 
+def observed_information(life: DataFrame, alpha: float, beta: float, gamma: float = 0.0, column: str = "lifetime"):
+    """Observed information of the Weibull log-likelihood at (alpha, beta, gamma).
+
+    One aggregation over the distinct lifetimes gives the sums the second
+    derivatives need; returns the 3 x 3 matrix for (alpha, beta, gamma) as
+    nested lists, or None when a lifetime lies at or below the location.
+    Its inverse is the asymptotic covariance; for the location it is only
+    meaningful when the shape exceeds 2 (the regular case).
+    """
+    counts = lifetime_counts(life, column)
+    x = F.col("t") - F.lit(float(gamma))
+    z = x / F.lit(float(alpha))
+    lz = F.log(z)
+    w = F.col("w").cast("double")
+    b = float(beta)
+    row = counts.agg(
+        F.sum(w).alias("n"),
+        F.count_if(x <= 0).alias("bad"),
+        F.sum(w * F.pow(z, F.lit(b))).alias("a"),
+        F.sum(w * F.pow(z, F.lit(b)) * lz).alias("b"),
+        F.sum(w * F.pow(z, F.lit(b)) * lz * lz).alias("c"),
+        F.sum(w / x).alias("d"),
+        F.sum(w / (x * x)).alias("e"),
+        F.sum(w * F.pow(z, F.lit(b - 1))).alias("g1"),
+        F.sum(w * F.pow(z, F.lit(b - 2))).alias("g2"),
+        F.sum(w * F.pow(z, F.lit(b - 1)) * lz).alias("h"),
+    ).first()
+    if row["n"] is None or row["bad"]:
+        return None
+    n, al = row["n"], float(alpha)
+    h_aa = b / al**2 * (n - (b + 1) * row["a"])
+    h_bb = -n / b**2 - row["c"]
+    h_ab = (-n + row["a"] + b * row["b"]) / al
+    h_gg = -(b - 1) * row["e"] - b * (b - 1) / al**2 * row["g2"]
+    h_ga = -(b**2) / al**2 * row["g1"]
+    h_gb = -row["d"] + row["g1"] / al + b / al * row["h"]
+    hess = [[h_aa, h_ab, h_ga], [h_ab, h_bb, h_gb], [h_ga, h_gb, h_gg]]
+    return [[-v for v in r] for r in hess]
+
+
 def loglik_expr(t, alpha, beta, gamma) -> "F.Column":
     """Per-lifetime Weibull log-density at fixed parameters (column)."""
     from fleetlife.functions.weibull import as_col

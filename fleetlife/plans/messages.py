@@ -182,23 +182,54 @@ def fit_goodness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_confidence_bounds(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
-    """Confidence bounds of the fitted scale and shape (normal approximation
-    on the log scale, from the observed information; the 3P bounds hold the
-    location fixed at its estimate)."""
+    """Confidence bounds of the fitted parameters of all known lifetimes.
+
+    From the inverse observed information: scale and shape bounds are normal
+    on the log scale; the 3P location bound is normal and kept inside
+    [0, min lifetime), and given only when the 3P shape exceeds 2, where the
+    location estimate is regular.  One row per model and parameter.
+    """
     import math
     from statistics import NormalDist
 
+    import numpy as np
+
+    from fleetlife.operators.fitting import observed_information
+
     z = NormalDist().inv_cdf(0.5 + level / 2.0)
-    fit2, fit3 = final_models(spark, data_dir)
+    bag = merged_lifetimes(spark, data_dir).select("lifetime").persist()
     rows = []
-    for name, f in (("2P", fit2), ("3P", fit3)):
-        for param, value, se in (("alpha", f.alpha, f.se_alpha), ("beta", f.beta, f.se_beta)):
-            lo = hi = None
-            if value is not None and se is not None and value > 0:
-                lo = value * math.exp(-z * se / value)
-                hi = value * math.exp(z * se / value)
-            rows.append((name, param, value, se, lo, hi, level))
-        rows.append((name, "gamma", f.gamma, None, None, None, level))
+    try:
+        fit2, fit3 = fit_weibull_models(bag)
+        tmin = bag.where("lifetime > 0").agg(F.min("lifetime")).first()[0]
+        for name, f in (("2P", fit2), ("3P", fit3)):
+            se = {"alpha": None, "beta": None, "gamma": None}
+            if f.ok:
+                info = observed_information(bag, f.alpha, f.beta, f.gamma or 0.0)
+                if info is not None:
+                    k = 3 if (name == "3P" and f.gamma and f.beta > 2) else 2
+                    m = np.array(info)[:k, :k]
+                    try:
+                        cov = np.linalg.inv(m)
+                        diag = np.diag(cov)
+                        if np.all(diag > 0):
+                            se.update(zip(("alpha", "beta", "gamma")[:k], np.sqrt(diag).tolist()))
+                    except np.linalg.LinAlgError:
+                        pass
+            for param in ("alpha", "beta", "gamma"):
+                value = getattr(f, param) if f.ok else None
+                s_e = se[param]
+                lo = hi = None
+                if value is not None and s_e is not None:
+                    if param == "gamma":
+                        lo = max(value - z * s_e, 0.0)
+                        hi = min(value + z * s_e, tmin) if tmin is not None else value + z * s_e
+                    elif value > 0:
+                        lo = value * math.exp(-z * s_e / value)
+                        hi = value * math.exp(z * s_e / value)
+                rows.append((name, param, value, s_e, lo, hi, level))
+    finally:
+        bag.unpersist()
     return spark.createDataFrame(
         rows,
         "model string, parameter string, estimate double, std_error double, lower double, upper double, level double",

@@ -125,3 +125,24 @@ def test_small_pass_budget_gives_the_same_fits(spark, sf001, monkeypatch):
     assert small3.loglik == pytest.approx(full3.loglik, rel=1e-6)
     for attr in ("alpha", "beta", "gamma"):
         assert getattr(small3, attr) == pytest.approx(getattr(full3, attr), rel=1e-2)
+
+
+def test_observed_information_matches_finite_differences(spark):
+    from fleetlife.operators.fitting import observed_information
+
+    t = np.array(SAMPLE, float)
+    a, b, g = 61.07, 1.9, 140.0
+
+    def ll(p):
+        x = t - p[2]
+        return np.sum(np.log(p[1]) - p[1] * np.log(p[0]) + (p[1] - 1) * np.log(x) - (x / p[0]) ** p[1])
+
+    p0 = np.array([a, b, g])
+    h = np.array([1e-3, 1e-5, 1e-4])
+    num = np.zeros((3, 3))
+    for i in range(3):
+        for j in range(3):
+            ei, ej = np.eye(3)[i] * h[i], np.eye(3)[j] * h[j]
+            num[i, j] = (ll(p0 + ei + ej) - ll(p0 + ei - ej) - ll(p0 - ei + ej) + ll(p0 - ei - ej)) / (4 * h[i] * h[j])
+    info = np.array(observed_information(life(spark, SAMPLE), a, b, g))
+    assert np.allclose(info, -num, rtol=1e-4, atol=1e-6)
