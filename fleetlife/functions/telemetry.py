@@ -36,13 +36,19 @@ def _fields(text: Column, valid: Column, parsed: Column) -> list[Column]:
     """The 27 typed columns and ``corrupt_record`` from a parsed payload."""
     # A payload is one JSON object when it parsed without a mistyped value
     # (or, if a value was mistyped, the outer object is still valid) and
-    # nothing but white space follows the closing brace: the parser itself
-    # ignores trailing text.
+    # nothing follows the closing brace: the parser itself ignores trailing
+    # text.  A second object glued on ("}{" with only white space between,
+    # which valid JSON has only inside strings) is caught by parsing the
+    # payload as the single element of an array, for those payloads only.
     ends_with_brace = F.btrim(text, F.lit(" \t\r\n")).endswith("}")
+    single = ~text.rlike(r"\}\s*\{") | (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    )
     is_object = (
         valid
         & parsed.isNotNull()
         & ends_with_brace
+        & single
         & (parsed[_CORRUPT].isNull() | F.json_object_keys(text).isNotNull())
     )
     cols: list[Column] = []

@@ -108,6 +108,8 @@ MESSAGES = [
     (9, b'{"id": 3, "cycle": 2} trailing text'),
     (10, b""),
     (11, b' {"id": 4, "cycle": 5}\n'),
+    (12, b'{"id": 5, "cycle": 1}{"id": 6, "cycle": 2}'),
+    (13, b'{"id": 7, "cycle": 3, "note": "code}{7"}'),
 ]
 
 
@@ -128,6 +130,8 @@ def test_decode_telemetry(spark):
     assert rows[9].id is None and rows[9].corrupt_record == '{"id": 3, "cycle": 2} trailing text'
     assert rows[10].id is None and rows[10].corrupt_record == ""
     assert (rows[11].id, rows[11].cycle) == (4, 5) and rows[11].corrupt_record is None
+    assert rows[12].id is None and rows[12].corrupt_record is not None
+    assert (rows[13].id, rows[13].cycle) == (7, 3) and rows[13].corrupt_record is None
 
 
 def test_encode_decode_round_trip(spark, sf0001):
