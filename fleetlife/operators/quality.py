@@ -28,20 +28,35 @@ def history_quality_checks(history: DataFrame) -> DataFrame:
     """Count the defects that change which lifetimes a fit sees.
 
     One row per check (``check``, ``rows``), every check present.  Nothing
-    is dropped: the checks only report.  Three passes: a row-level
-    aggregate, a per-engine aggregate, and a distinct count for repeats.
+    is dropped: the checks only report.  Two scans: rows are grouped by a
+    160-bit fingerprint (equal rows share one, so the shuffle moves about
+    20 bytes per distinct row and the row-level counts ride along), and
+    engines are grouped by id for the per-engine checks.
     """
     cyc, mc = F.col("cycle"), F.col("max_cycle")
     nan_count = sum((F.isnan(F.col(c)).cast("int") for c in FLOAT_COLUMNS), F.lit(0))
-    rows = history.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("id").isNull()).alias("null_id"),
-        F.count_if(cyc.isNull()).alias("null_cycle"),
-        F.count_if(mc.isNull()).alias("null_max_cycle"),
-        F.count_if(mc == 0).alias("zero_max_cycle"),
-        F.count_if((mc > 0) & (cyc > mc)).alias("past_failure"),
-        F.coalesce(F.sum(nan_count), F.lit(0)).alias("nan_values"),
-        F.count_if(is_failure()).alias("failure_rows"),
+    indicators = {
+        "null_id": F.col("id").isNull(),
+        "null_cycle": cyc.isNull(),
+        "null_max_cycle": mc.isNull(),
+        "zero_max_cycle": F.coalesce(mc == 0, F.lit(False)),
+        "past_failure": F.coalesce((mc > 0) & (cyc > mc), F.lit(False)),
+        "failure_rows": is_failure(),
+    }
+    flagged = history.select(
+        "*", *[c.cast("int").alias(f"_{k}") for k, c in indicators.items()], nan_count.alias("_nan_values")
+    )
+    names = [*indicators, "nan_values"]
+    per_row = (
+        row_fingerprints(flagged, history.columns, keep=[f"_{k}" for k in names])
+        .groupBy("h1", "h2", "h3")
+        .agg(F.count(F.lit(1)).alias("c"), *[F.sum(f"_{k}").alias(k) for k in names])
+        .agg(
+            F.coalesce(F.sum("c"), F.lit(0)).alias("total"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in names],
+        )
+        .withColumn("repeated_rows", F.col("total") - F.col("distinct_rows"))
     )
     engines = (
         history.where(F.col("id").isNotNull())
@@ -52,32 +67,17 @@ def history_quality_checks(history: DataFrame) -> DataFrame:
             F.count_if(F.col("has_failure") == 0).alias("engines_without_failure"),
         )
     )
-    # repeated_rows = total - distinct rows, summed from two long rows.
-    # Distinct rows are counted on a 160-bit fingerprint, so the shuffle
-    # moves 20 bytes per row instead of the whole row.
-    distinct_rows = (
-        row_fingerprints(history)
-        .distinct()
-        .agg(F.lit("repeated_rows").alias("check"), (-F.count(F.lit(1))).alias("rows"))
-    )
-    long_rows = rows.selectExpr(
-        "stack(9, 'total', total, 'null_id', null_id, 'null_cycle', null_cycle, "
-        "'null_max_cycle', null_max_cycle, 'zero_max_cycle', zero_max_cycle, "
-        "'past_failure', past_failure, 'nan_values', CAST(nan_values AS BIGINT), "
-        "'failure_rows', failure_rows, 'repeated_rows', total) AS (check, rows)"
-    )
+    row_checks = ["total", *names, "repeated_rows"]
+    stack = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in row_checks)
+    long_rows = per_row.selectExpr(f"stack({len(row_checks)}, {stack}) AS (check, rows)")
     long_engines = engines.selectExpr(
-        "stack(2, 'engines', engines, 'engines_without_failure', engines_without_failure) AS (check, rows)"
-    )
-    return (
-        long_rows.unionByName(long_engines)
-        .unionByName(distinct_rows)
-        .groupBy("check")
-        .agg(F.sum("rows").cast("bigint").alias("rows"))
+        "stack(2, 'engines', CAST(engines AS BIGINT), 'engines_without_failure', "
+        "CAST(engines_without_failure AS BIGINT)) AS (check, rows)"
     )
+    return long_rows.unionByName(long_engines)
 
 
-def row_fingerprints(df: DataFrame) -> DataFrame:
+def row_fingerprints(df: DataFrame, columns: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """A 160-bit fingerprint per row: equal rows give equal fingerprints.
 
     Rows are equal as ``distinct`` sees them: NULL equals NULL (a bit mask
@@ -85,20 +85,22 @@ def row_fingerprints(df: DataFrame) -> DataFrame:
     NaN and -0.0 equals 0.0.  Unequal rows collide with probability about
     n^2 / 2^161, negligible at any table size.
     """
+    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     cols = []
-    for field in df.schema.fields:
+    for field in fields:
         c = F.col(field.name)
         if field.dataType.typeName() in ("float", "double"):
             c = F.when(c == 0, F.lit(0.0).cast(field.dataType)).otherwise(c)
         cols.append(c)
     mask = sum(
-        (F.col(f.name).isNull().cast("bigint") * F.lit(1 << (i % 62)) for i, f in enumerate(df.schema.fields)),
+        (F.col(f.name).isNull().cast("bigint") * F.lit(1 << (i % 62)) for i, f in enumerate(fields)),
         F.lit(0).cast("bigint"),
     )
     return df.select(
         F.xxhash64(mask, *cols).alias("h1"),
         F.xxhash64(*reversed(cols), mask).alias("h2"),
         F.hash(mask, *cols).alias("h3"),
+        *(keep or []),
     )
 
 
