@@ -149,7 +149,9 @@ class TelemetryMonitor:
         spark = self.spark
         decoded = decode_telemetry(batch).select("seq", "id", "cycle", "max_cycle", "corrupt_record").persist()
         try:
-            write_batch(decoded, self.path("readings"), batch_id)
+            # Sorted by cycle, each file's row groups cover narrow cycle
+            # ranges, so the alert filter (cycle above a threshold) skips most.
+            write_batch(decoded.sortWithinPartitions("cycle"), self.path("readings"), batch_id)
             fails = decoded.where(is_failure()).select("seq", "id", F.col("cycle").alias("lifetime"))
             write_batch(fails, self.path("failures"), batch_id)
         finally:
