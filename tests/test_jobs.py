@@ -141,3 +141,29 @@ def test_published_history_feeds_the_monitor(spark, sf0001):
     mon.run(read_message_stream(spark, topic))
     assert mon.readings().count() == 2 * hist.count()
     assert mon.failures().count() == 2 * hist.where("cycle = max_cycle").count()
+
+
+def test_failed_refit_keeps_last_model():
+    from fleetlife.operators.fitting import KEPT_LAST, TOO_FEW, WeibullFit
+    from fleetlife.streaming.monitor import _model_row
+
+    good = {"alpha_2p": 200.0, "beta_2p": 5.0, "loglik_2p": -10.0, "alpha_3p": 60.0, "beta_3p": 1.5,
+            "gamma_3p": 140.0, "loglik_3p": -9.0}
+    failed = WeibullFit(2, 1, 1, None, None, None, None, TOO_FEW)
+    row = _model_row(failed, WeibullFit(3, 1, 1, None, None, None, None, TOO_FEW), good)
+    assert (row["alpha_2p"], row["status_2p"], row["gamma_3p"], row["status_3p"]) == (200.0, KEPT_LAST, 140.0, KEPT_LAST)
+    assert row["n"] == 1
+    fresh = _model_row(failed, WeibullFit(3, 1, 1, None, None, None, None, TOO_FEW), None)
+    assert fresh["alpha_2p"] is None and fresh["status_2p"] == TOO_FEW
+
+
+def test_invalid_model_scores_null_and_ok(spark):
+    from fleetlife.operators.scoring import FleetModel, health_report
+
+    df = spark.createDataFrame([(1, 10, 20), (2, None, 0), (3, 50, None)], "id bigint, cycle int, max_cycle int")
+    rows = health_report(df, FleetModel(-1.0, 2.0, None, 2.0, 100.0)).collect()
+    for r in rows:
+        assert r.p_failure_2p is None and r.p_failure_3p is None
+        assert r.rul_est_2p is None and r.rul_est_3p is None
+        assert r.status == "OK"
+        assert r.rel_error_2p is None and r.rel_error_3p is None
