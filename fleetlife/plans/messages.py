@@ -17,7 +17,7 @@ from fleetlife.operators import failures
 from fleetlife.operators.fitting import fit_weibull_models
 from fleetlife.operators.quality import message_reason
 from fleetlife.operators.scoring import FleetModel
-from fleetlife.session import new_run_dir
+from fleetlife.session import checkpoint_root, new_run_dir
 from fleetlife.sources.outputs import read_latest_csv, write_lifetimes
 from fleetlife.sources.tables import read_history, read_messages
 from fleetlife.sources.topics import publish_alerts as publish_records
@@ -90,14 +90,15 @@ def final_models(spark: SparkSession, data_dir: str):
 def _alerts(spark: SparkSession, data_dir: str, policy: str, formula: str) -> DataFrame:
     """Alerts of the final 3P model; the topic is decoded once for both the
     lifetimes and the readings, and the result (one row per alerting
-    engine at most) is materialised before that cache is released."""
+    engine at most) is checkpointed to the shared checkpoint folder before
+    that cache is released."""
+    checkpoint_root(spark)
     readings = decoded_messages(spark, data_dir).select("seq", "id", "cycle", "max_cycle").persist()
     try:
         bag = failures.merge_lifetimes(read_history(spark, data_dir), readings)
         _, fit3 = fit_weibull_models(bag.select("lifetime"))
         model = FleetModel(None, None, fit3.alpha, fit3.beta, fit3.gamma)
-        alerts = alert_ops.select_alerts(readings, model, policy=policy, formula=formula).persist()
-        alerts.count()
+        alerts = alert_ops.select_alerts(readings, model, policy=policy, formula=formula).checkpoint(eager=True)
     finally:
         readings.unpersist()
     return alerts

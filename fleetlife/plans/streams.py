@@ -17,7 +17,7 @@ from fleetlife.functions.weibull import SHIFTED_EXPONENTIAL
 from fleetlife.operators import alerts as alert_ops
 from fleetlife.operators.scoring import FleetModel, latest_readings, mean_model_error as mean_error
 from fleetlife.plans.history import batch_training_job, fit_history
-from fleetlife.session import new_run_dir
+from fleetlife.session import checkpoint_root, new_run_dir
 from fleetlife.sources.tables import read_history, table_path
 from fleetlife.sources.topics import read_message_stream
 from fleetlife.streaming import ingest
@@ -49,6 +49,7 @@ def snapshot_during_run(
     committed at that moment), then lets the stream finish.
     """
     root = new_run_dir(spark, "snapshot")
+    checkpoint_root(spark)
     messages = read_message_stream(spark, source or topic_source(data_dir), max_files_per_trigger=1)
     q = ingest.append_to_table(ingest.readings_stream(messages), f"{root}/readings", f"{root}/checkpoint", available_now=False)
     try:
@@ -61,9 +62,8 @@ def snapshot_during_run(
             snap.groupBy("id")
             .agg(F.count(F.lit(1)).alias("readings"), F.max("cycle").alias("last_cycle"))
             .withColumn("batches_committed", F.lit(batches))
-            .persist()
+            .checkpoint(eager=True)
         )
-        rows.count()
         q.processAllAvailable()
     finally:
         q.stop()
