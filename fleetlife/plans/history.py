@@ -22,7 +22,7 @@ from fleetlife.operators.scoring import FleetModel
 from fleetlife.session import new_run_dir
 from fleetlife.sources.outputs import export_scores
 from fleetlife.sources.tables import read_history
-from fleetlife.sources.topics import publish_telemetry as publish_records
+from fleetlife.sources.topics import publish_telemetry as publish_records, telemetry_records
 
 log = logging.getLogger(__name__)
 
@@ -225,8 +225,6 @@ def publish_telemetry(spark: SparkSession, data_dir: str, sink: str | None = Non
     path = sink or new_run_dir(spark, "telemetry_topic")
     publish_records(read_history(spark, data_dir), path)
     if path.startswith("kafka://"):
-        from fleetlife.sources.topics import telemetry_records
-
         return telemetry_records(read_history(spark, data_dir))
     return spark.read.parquet(path).select("topic", "msg_partition", "msg_key", "msg_value")
 

@@ -7,6 +7,10 @@ final models and the alerts they raise.
 
 from __future__ import annotations
 
+import math
+from statistics import NormalDist
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +18,13 @@ from fleetlife.functions.telemetry import decode_telemetry as decode
 from fleetlife.functions.weibull import SHIFTED_EXPONENTIAL, WEIBULL
 from fleetlife.operators import alerts as alert_ops
 from fleetlife.operators import failures
-from fleetlife.operators.fitting import fit_weibull_models
+from fleetlife.operators.fitting import fit_weibull_models, observed_information
 from fleetlife.operators.quality import message_reason
 from fleetlife.operators.scoring import FleetModel
 from fleetlife.session import checkpoint_root, new_run_dir
 from fleetlife.sources.outputs import read_latest_csv, write_lifetimes
 from fleetlife.sources.tables import read_history, read_messages
-from fleetlife.sources.topics import publish_alerts as publish_records
+from fleetlife.sources.topics import alert_records, publish_alerts as publish_records
 from fleetlife.schema import LIFETIME_SCHEMA
 
 
@@ -137,8 +141,6 @@ def publish_alerts(spark: SparkSession, data_dir: str, sink: str | None = None)
     path = sink or new_run_dir(spark, "alert_topic")
     publish_records(alerts, path)
     if path.startswith("kafka://"):
-        from fleetlife.sources.topics import alert_records
-
         return alert_records(alerts)
     return spark.read.parquet(path).select("topic", "msg_key", "msg_value")
 
@@ -173,8 +175,6 @@ def fit_goodness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         k, n, ll = f.k, f.n, f.loglik
         aicc = bic = None
         if ll is not None:
-            import math
-
             aicc = 2 * k - 2 * ll + (2 * k * (k + 1) / (n - k - 1) if n - k - 1 > 0 else math.nan)
             aicc = None if math.isnan(aicc) else aicc
             bic = k * math.log(n) - 2 * ll if n > 0 else None
@@ -190,13 +190,6 @@ def fit_confidence_bounds(spark: SparkSession, data_dir: str, level: float = 0.9
     [0, min lifetime), and given only when the 3P shape exceeds 2, where the
     location estimate is regular.  One row per model and parameter.
     """
-    import math
-    from statistics import NormalDist
-
-    import numpy as np
-
-    from fleetlife.operators.fitting import observed_information
-
     z = NormalDist().inv_cdf(0.5 + level / 2.0)
     bag = merged_lifetimes(spark, data_dir).select("lifetime").persist()
     rows = []
