@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +45,7 @@ def latest_refresh(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """The newest committed (version, attempt) of an output, or None."""
     try:
         commits = spark.read.parquet(_commits(path))
-    except Exception:  # no commit yet
+    except AnalysisException:  # no commit yet
         return None
     row = commits.agg(F.max_by(F.struct("refresh", "attempt"), F.struct("refresh", "committed_at")).alias("c")).first()
     if row is None or row["c"] is None:

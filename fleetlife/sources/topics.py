@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def publish(records: DataFrame, sink: str) -> None:
     try:
         last = spark.read.schema(MESSAGE_SCHEMA).parquet(sink).agg(F.max("msg_offset")).first()[0]
         base = 0 if last is None else int(last) + 1
-    except Exception:  # a new topic folder
+    except AnalysisException:  # a new topic folder
         base = 0
     partition = F.col("msg_partition") if "msg_partition" in records.columns else F.lit(0)
     records.select(

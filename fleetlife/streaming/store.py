@@ -8,6 +8,7 @@ current batch's own earlier attempt filter ``batch_id < n``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     """The table at ``path`` or None when nothing was written yet."""
     try:
         return spark.read.parquet(path)
-    except Exception:  # the folder does not exist yet
+    except AnalysisException:  # the folder does not exist yet
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
@@ -45,5 +46,5 @@ def read_partition(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
     """The rows one batch wrote, or None when it wrote none."""
     try:
         return spark.read.parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
-    except Exception:  # the batch wrote no rows
+    except AnalysisException:  # the batch wrote no rows
         return None
