@@ -362,7 +362,7 @@ class _Sizes:
 def _sizes(st: _Stats, gamma_points: int, shape_points: int) -> _Sizes:
     per_pass = max(PASS_BUDGET // max(st.n_distinct, 1), 128)
     if per_pass >= gamma_points * shape_points:
-        return _Sizes(gamma_points, shape_points, 64, max(shape_points // 2, 16), 256)
+        return _Sizes(gamma_points, shape_points, 64, max(shape_points // 2, 16), 320)
     shapes = max(8, min(shape_points, per_pass // 17))
     locations = max(17, min(gamma_points, per_pass // shapes))
     return _Sizes(
@@ -370,7 +370,7 @@ def _sizes(st: _Stats, gamma_points: int, shape_points: int) -> _Sizes:
         shapes,
         max(8, min(64, per_pass // 6)),
         max(8, min(32, per_pass // locations)),
-        max(8, min(256, per_pass)),
+        max(8, min(320, per_pass)),
         exact_3p=True,
     )
 
@@ -412,7 +412,7 @@ def fit_weibull_2p(life: DataFrame, column: str = "lifetime") -> WeibullFit:
         if st.n_distinct < 2:
             return _too_few(2, st)
         sizes = _sizes(st, 1, 256)
-        lo, hi = _seed_bracket(st, 4.0, 4.0)
+        lo, hi = _seed_bracket(st, 4.0, 4.0, reach_one=False)
         s = _solve_all(_evaluate(counts, st.tmax, [0.0], [lo], [hi], sizes.shapes_2p), st.n)
         s = _refine(counts, st, s, [0], sizes.refine)[0]
         if s.beta is None:
@@ -433,11 +433,17 @@ def _gamma_grid(lo: float, hi: float, points: int) -> list[float]:
     return [lo + (hi - lo) * i / (points - 1) for i in range(points)]
 
 
-def _seed_bracket(st: _Stats, below: float, above: float) -> tuple[float, float]:
-    """A shape bracket around the log-moment estimate."""
+def _seed_bracket(st: _Stats, below: float, above: float, reach_one: bool = True) -> tuple[float, float]:
+    """A shape bracket around the log-moment estimate.
+
+    With ``reach_one`` it spans at least [0.5, 2], so every location can be
+    classed as shape above or below 1 (the 3P search needs that).
+    """
     b0 = st.beta0 if st.beta0 and math.isfinite(st.beta0) else 1.0
-    lo = min(max(b0 / below, SHAPE_LOW), 0.5)
-    hi = min(max(b0 * above, 2.0), SHAPE_HIGH)
+    lo = max(b0 / below, SHAPE_LOW)
+    hi = min(b0 * above, SHAPE_HIGH)
+    if reach_one:
+        lo, hi = min(lo, 0.5), max(hi, 2.0)
     return lo, hi
 
 
