@@ -25,7 +25,6 @@ from fleetlife.functions.weibull import (
     pdf_3p,
 )
 from fleetlife.operators.fitting import WeibullFit
-from fleetlife.schema import REPORT_COLUMNS
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -230,7 +229,6 @@ def latest_readings(scored: DataFrame, n: int = 20) -> DataFrame:
 
 __all__ = [
     "FleetModel",
-    "REPORT_COLUMNS",
     "attach_model",
     "estimate_rul",
     "health_report",
