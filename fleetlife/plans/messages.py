@@ -75,7 +75,10 @@ def merge_lifetimes(spark: SparkSession, data_dir: str, output: str | None = Non
     The CSV is a new committed version of ``output`` (default: a new folder
     under the checkpoint root), written whole or not at all.
     """
-    bag = merged_lifetimes(spark, data_dir)
+    checkpoint_root(spark)
+    # Failures are a small share of the readings: checkpoint them once so the
+    # CSV and the returned rows do not decode the topic twice.
+    bag = merged_lifetimes(spark, data_dir).checkpoint(eager=True)
     path = output or new_run_dir(spark, "lifetimes")
     write_lifetimes(bag, path)
     return bag
