@@ -133,3 +133,20 @@ def test_alert_template(spark):
     df = spark.createDataFrame([(7, 3, 0.854)], "id bigint, seq bigint, p_failure_3p double")
     row = A.format_alerts(df, "Engine %d: failure probability %.2f%%").first()
     assert row.message == "Engine 7: failure probability 85.40%"
+
+
+def test_hazard_analysis_uses_the_compatibility_mapping(spark, sf001):
+    life = spark.read.parquet(f"{sf001}/lifetime_samples.parquet")
+    rows = L.hazard_analysis(life).collect()
+    values = [r[0] for r in life.collect() if r[0] is not None and r[0] > 0]
+    assert sum(r.n for r in rows) == len(values)
+    for r in rows[:25]:
+        a, b, t = r.alpha, r.beta, r.t
+        hw = (b / a) * (t / a) ** (b - 1)
+        u = (math.log(t) - a) / b
+        phi = math.exp(-u * u / 2) / math.sqrt(2 * math.pi)
+        hl = phi / (t * b * 0.5 * math.erfc(u / math.sqrt(2)))
+        assert r.hazard_weibull == pytest.approx(hw, rel=1e-12)
+        assert r.hazard_exponential == a
+        assert r.hazard_lognormal == pytest.approx(hl, rel=1e-6, abs=1e-300)
+        assert r.hazard_combined == pytest.approx(hw + a + hl, rel=1e-12)
