@@ -35,7 +35,7 @@ def materialize_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame
     root = new_run_dir(spark, "readings_stream")
     stream = ingest.readings_stream(read_message_stream(spark, topic_source(data_dir)))
     ingest.append_to_table(stream, f"{root}/readings", f"{root}/checkpoint")
-    return ingest.snapshot_table(spark, f"{root}/readings")
+    return ingest.snapshot_table(spark, f"{root}/readings", stream.schema)
 
 
 def snapshot_during_run(
@@ -51,12 +51,13 @@ def snapshot_during_run(
     root = new_run_dir(spark, "snapshot")
     checkpoint_root(spark)
     messages = read_message_stream(spark, source or topic_source(data_dir), max_files_per_trigger=1)
-    q = ingest.append_to_table(ingest.readings_stream(messages), f"{root}/readings", f"{root}/checkpoint", available_now=False)
+    stream = ingest.readings_stream(messages)
+    q = ingest.append_to_table(stream, f"{root}/readings", f"{root}/checkpoint", available_now=False)
     try:
         deadline = time.monotonic() + wait_seconds
         while not q.recentProgress and q.isActive and time.monotonic() < deadline:
             q.awaitTermination(0.2)
-        snap = ingest.snapshot_table(spark, f"{root}/readings")
+        snap = ingest.snapshot_table(spark, f"{root}/readings", stream.schema)
         batches = len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0]) or 1
         rows = (
             snap.groupBy("id")
@@ -75,7 +76,7 @@ def stream_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "failures_stream")
     stream = ingest.failures_stream(read_message_stream(spark, topic_source(data_dir)))
     ingest.append_to_table(stream, f"{root}/failures", f"{root}/checkpoint")
-    return ingest.snapshot_table(spark, f"{root}/failures")
+    return ingest.snapshot_table(spark, f"{root}/failures", stream.schema)
 
 
 def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stamped_stream")
     stream = ingest.stamped_stream(read_message_stream(spark, topic_source(data_dir)))
     ingest.append_to_table(stream, f"{root}/readings", f"{root}/checkpoint")
-    return ingest.snapshot_table(spark, f"{root}/readings")
+    return ingest.snapshot_table(spark, f"{root}/readings", stream.schema)
 
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from fleetlife.functions.weibull import WEIBULL
 from fleetlife.operators import alerts as alert_ops
 from fleetlife.operators.scoring import DEFAULT_THRESHOLD, FleetModel
 from fleetlife.sources.topics import publish_alerts
-from fleetlife.streaming.store import read_partition, write_batch
+from fleetlife.streaming.store import read_partition, read_table, write_batch
 
 # The state function runs in Python workers, which need not have this
 # package installed: ship this module's functions by value.
@@ -118,7 +118,11 @@ def run_alert_service(
     return q
 
 
+STORED_SCHEMA = f"{ALERT_SCHEMA}, message string, batch_id bigint"
+
+
 def stored_alerts(spark, store: str) -> DataFrame:
-    """All alerts the service has stored, one per engine."""
-    return spark.read.parquet(f"{store}/alerts").select("id", "seq", "cycle", "p_failure_3p", "message")
+    """All alerts the service has stored, one per engine (empty when none)."""
+    table = read_table(spark, f"{store}/alerts", STORED_SCHEMA)
+    return table.select("id", "seq", "cycle", "p_failure_3p", "message")
 

@@ -8,6 +8,7 @@ the table only ever see complete batches and a restart adds none twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,6 +110,15 @@ def latest_counts(spark: SparkSession, store: str) -> DataFrame:
     return t.orderBy(F.col("batch_id").desc()).limit(1).select("readings", "decoded", "failures")
 
 
-def snapshot_table(spark: SparkSession, table: str) -> DataFrame:
-    """Everything a running stream has committed to ``table`` so far."""
-    return spark.read.parquet(table)
+def snapshot_table(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    """Everything a running stream has committed to ``table`` so far.
+
+    With the stream's ``schema`` a table without rows reads as empty.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(table)
+    except AnalysisException:  # nothing committed yet
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)

@@ -46,6 +46,12 @@ MODEL_SCHEMA = (
     "n bigint, alpha_2p double, beta_2p double, loglik_2p double, status_2p string, "
     "alpha_3p double, beta_3p double, gamma_3p double, loglik_3p double, status_3p string"
 )
+# Stored tables, as read back (an empty table when a batch wrote no rows).
+ALERTS_TABLE = (
+    "seq bigint, id bigint, cycle int, p_failure_3p double, alpha_3p double, beta_3p double, "
+    "gamma_3p double, message string, batch_id bigint"
+)
+FAILURES_TABLE = "seq bigint, id bigint, lifetime int, batch_id bigint"
 
 
 @dataclass(frozen=True)
@@ -107,14 +113,16 @@ class TelemetryMonitor:
     def readings(self) -> DataFrame | None:
         return read_table(self.spark, self.path("readings"))
 
-    def failures(self) -> DataFrame | None:
-        return read_table(self.spark, self.path("failures"))
+    def failures(self) -> DataFrame:
+        """Every streamed failure stored so far (empty when none arrived)."""
+        return read_table(self.spark, self.path("failures"), FAILURES_TABLE)
 
     def models(self) -> DataFrame | None:
         return read_table(self.spark, self.path("models"))
 
-    def alerts(self) -> DataFrame | None:
-        return read_table(self.spark, self.path("alerts"))
+    def alerts(self) -> DataFrame:
+        """Every alert stored so far (empty when none was raised)."""
+        return read_table(self.spark, self.path("alerts"), ALERTS_TABLE)
 
     def model_before(self, batch_id: int):
         """The latest stored model version of a batch before ``batch_id``."""

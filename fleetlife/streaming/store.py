@@ -25,10 +25,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The table at ``path`` or None when nothing was written yet."""
+    """The table at ``path``.
+
+    Without a ``schema``, None when nothing was written yet.  With one, an
+    empty table is returned instead, also when the folder exists but no
+    batch wrote rows.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:  # the folder does not exist yet
+    except AnalysisException:  # the folder does not exist yet, or holds no rows
         if schema is None:
             return None
         return spark.createDataFrame([], schema)

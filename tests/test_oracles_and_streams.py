@@ -187,3 +187,14 @@ def test_hand_sized_alerts_across_a_restart(spark):
     assert set(alerts) == {2, 4, 7}
     assert alerts[7].message.startswith("Motore id: 3 da controllare")
     assert spark.read.parquet(f"{store}/alert_topic").count() == 3
+
+
+def test_no_alerts_is_an_empty_table(spark, sf0001):
+    model = FleetModel(None, None, 1e9, 1.0, 0.0)
+    store = new_run_dir(spark, "test_no_alerts")
+    msgs = read_messages(spark, sf0001)
+    run_alert_service(read_message_stream(spark, f"{sf0001}/sensor_messages.parquet"), model, store)
+    alerts = stored_alerts(spark, store)
+    assert alerts.count() == 0
+    assert alerts.columns == ["id", "seq", "cycle", "p_failure_3p", "message"]
+    assert msgs.count() > 0
