@@ -52,6 +52,7 @@ ALERTS_TABLE = (
     "gamma_3p double, message string, batch_id bigint"
 )
 FAILURES_TABLE = "seq bigint, id bigint, lifetime int, batch_id bigint"
+READINGS_TABLE = "seq bigint, id bigint, cycle int, max_cycle int, corrupt_record string, batch_id bigint"
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,9 @@ class TelemetryMonitor:
         return f"{self.store}/{name}"
 
     # -- tables ------------------------------------------------------------
-    def readings(self) -> DataFrame | None:
-        return read_table(self.spark, self.path("readings"))
+    def readings(self) -> DataFrame:
+        """Every reading stored so far (empty before the first one)."""
+        return read_table(self.spark, self.path("readings"), READINGS_TABLE)
 
     def failures(self) -> DataFrame:
         """Every streamed failure stored so far (empty when none arrived)."""
@@ -221,11 +223,10 @@ class TelemetryMonitor:
     def report(self, model: FleetModel | None = None, readings: DataFrame | None = None) -> DataFrame:
         """The health report of all stored readings under the model in force."""
         if model is None:
-            model = FleetModel.from_row(self.latest_model())
+            latest = self.latest_model()
+            model = FleetModel(None, None, None, None, None) if latest is None else FleetModel.from_row(latest)
         if readings is None:
             readings = self.readings()
-            if readings is None:
-                readings = self.spark.createDataFrame([], "seq bigint, id bigint, cycle int, max_cycle int")
         return health_report(readings, model, self.config.formula, self.config.threshold, keep=["seq"])
 
     def export(self, batch_id: int, model: FleetModel, readings: DataFrame) -> None:
@@ -244,7 +245,10 @@ class TelemetryMonitor:
         return m.orderBy(F.col("batch_id").desc()).limit(1).first().asDict()
 
     def final_model(self) -> DataFrame:
+        """The model in force after the last batch (no row before the first)."""
         m = self.models()
+        if m is None:
+            return self.spark.createDataFrame([], MODEL_SCHEMA)
         return m.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")
 
     # -- running -------------------------------------------------------------
@@ -277,8 +281,6 @@ class TelemetryMonitor:
         if self._last_batch is not None and self._exported == self._last_batch:
             return
         readings = self.readings()
-        if readings is None:
-            return
         last = readings.agg(F.max("batch_id")).first()[0]
         done = latest_refresh(self.spark, self.path("report_csv"))
         if last is None or (done is not None and done[0] >= last):

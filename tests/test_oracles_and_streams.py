@@ -198,3 +198,17 @@ def test_no_alerts_is_an_empty_table(spark, sf0001):
     assert alerts.count() == 0
     assert alerts.columns == ["id", "seq", "cycle", "p_failure_3p", "message"]
     assert msgs.count() > 0
+
+
+def test_monitor_over_an_empty_topic(spark, sf0001):
+    from fleetlife.schema import MESSAGE_SCHEMA
+
+    topic = new_run_dir(spark, "test_empty_topic")
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{topic}/chunk-0")
+    mon = TelemetryMonitor(spark, new_run_dir(spark, "test_empty_monitor"), read_history(spark, sf0001))
+    mon.run(read_message_stream(spark, f"{topic}/*"))
+    assert mon.report().count() == 0
+    assert mon.alerts().count() == 0
+    # The history alone still gives the model in force.
+    hist = read_history(spark, sf0001)
+    assert mon.final_model().first().n == hist.where("cycle = max_cycle AND cycle > 0").count()
