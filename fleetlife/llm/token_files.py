@@ -21,9 +21,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,52 +39,63 @@ BLOCK, SHARD = 512, 1 << 20
 #: Bytes of text that one sorted partition is meant to hold.
 PART_BYTES = 32 << 20
 LONGEST_CODE = 16
-#: A character that stands between words while many are encoded in one call.
-_MARK = "\x01"
+#: How the tokenizer cuts words (and where lines end), and what the last token
+#: of a part ends with.
+_PARTS = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_WORD_END = "</w>"
+_LATIN = regex.compile("[\x00-\u017f]*")
+
+
+def _cut(lines: str) -> list[list[str]]:
+    """The parts of every line."""
+    parts = _PARTS.findall(lines.lower())
+    ends = [i for i, part in enumerate(parts) if part == "\n"]
+    return [parts[a:b] for a, b in zip([0, *(i + 1 for i in ends)], [*ends, len(parts)], strict=True)]
 
 
 class WordTokenizer:
-    """A tokenizer whose words never reach across white space, with a memory of words."""
+    """A tokenizer whose tokens end words, with a memory of words.
+
+    The tokenizer has to lower-case texts, cut them by ``_PARTS`` and mark the
+    last token of each part, so that the ids of many parts encoded in one call
+    can be told apart.  Words with letters beyond the Latin blocks, whose lower
+    case is less simple, are encoded one by one.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._mark = self._ids(_MARK)
-        self._memory = PieceMemory(self._encode)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words, many joined in one call, and how many each has."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        own = [i for i, t in enumerate(texts) if _MARK in t]
-        for i in own:
-            texts[i] = ""
-        found: list[np.ndarray] = []
-        for k in range(0, len(texts), 5000):
-            part = texts[k : k + 5000]
-            ids = np.array(self._ids(f" {_MARK} ".join(part)), np.int32)
-            cuts = np.flatnonzero(ids == self._mark[0])
-            found.extend(np.split(ids, cuts))
-        # Every part but the first of a call starts with the mark.
-        sizes = np.array([len(x) for x in found], np.int64)
-        marked = np.arange(len(found)) % 5000 > 0
-        flat = np.concatenate([np.empty(0, np.int32), *found])
-        keep = np.ones(len(flat), bool)
-        keep[(np.cumsum(sizes) - sizes)[marked]] = False
-        flat, sizes = flat[keep], sizes - marked
-        if own:
-            lists = np.split(flat, np.cumsum(sizes)[:-1])
-            for i in own:
-                lists[i] = np.array(self._ids(words[i].decode("utf-8", "replace")), np.int32)
-            flat, sizes = np.concatenate(lists), np.array([len(x) for x in lists], np.int64)
-        return flat, sizes
+        vocabulary = self._tokenizer.get_vocab()
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        self._parts = PieceMemory(self._encode_parts)
+        self._words = PieceMemory(self._encode_words)
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts, and how many each has."""
+        lines = [" ".join(parts[k : k + 100]) for k in range(0, len(parts), 100)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)), np.int32)
+        ends = np.flatnonzero(self._last[ids])
+        if len(ends) != len(parts):
+            raise ValueError("the tokenizer does not cut words as expected")
+        return ids, np.diff(ends, prepend=-1)
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words between white space, and how many each has."""
+        joined = b"\n".join(words).decode("utf-8", "replace")
+        if _LATIN.fullmatch(joined):
+            ids, offsets = self._parts(_cut(joined))
+            return ids, np.diff(offsets)
+        texts = joined.split("\n")
+        plain = [bool(_LATIN.fullmatch(t)) for t in texts]
+        ids, offsets = self._parts(_cut("\n".join(t if simple else "" for t, simple in zip(texts, plain, strict=True))))
+        lists = [ids[a:b] if simple else np.array(self._tokenizer.encode(t, add_special_tokens=False).ids, np.int32) for t, simple, a, b in zip(texts, plain, offsets[:-1], offsets[1:], strict=True)]
+        return np.concatenate(lists), np.fromiter(map(len, lists), np.int64, len(lists))
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and each text's offset."""
-        return self._memory([t.encode("utf-8", "replace").split() if t else [] for t in texts])
+        return self._words([t.encode("utf-8", "replace").split() if t else [] for t in texts])
 
 
 @lru_cache(maxsize=1)
