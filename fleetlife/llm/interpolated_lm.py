@@ -57,6 +57,16 @@ def _cuts(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, np.array(bounds, np.uint64)), [len(keys)]])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, all highest bytes last: these are mostly zero and compress to nothing."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = kind().itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).reshape(-1).view(kind)
+
+
 def _questions(parts: int):
     def run(table: pa.Table) -> pa.Table:
         single, _, pairs, _ = _tokens(table.column("text").to_pylist())
@@ -68,8 +78,8 @@ def _questions(parts: int):
                 "part": pa.array(range(parts), pa.int32()),
                 "block": pa.array([table.column("block")[0].as_py()] * parts, pa.int64()),
                 "kind": pa.array([table.column("kind")[0].as_py()] * parts, pa.int32()),
-                "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
+                "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+                "counts": pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary()),
             }
         )
 
@@ -79,8 +89,8 @@ def _questions(parts: int):
 def _answers(table: pa.Table) -> pa.Table:
     """Corpus counts for every question of one hash range, and the range's totals as block -1."""
     kinds = table.column("kind").to_pylist()
-    keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-    counts = [np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()]
+    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in table.column("keys").to_pylist()]
+    counts = [_unpacked(x, np.uint32) for x in table.column("counts").to_pylist()]
     known, places = np.unique(np.concatenate(keys), return_inverse=True)
     ends = np.cumsum([0, *map(len, keys)])
     total, deleted = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
@@ -91,7 +101,7 @@ def _answers(table: pa.Table) -> pa.Table:
             deleted[places[a:b]] += n
     one = known & _ONE == 0
     totals = [total[one].sum(), (total[one] > 0).sum(), deleted[one].sum(), (total[one] > deleted[one]).sum()]
-    rows = [(total[places[a:b]].tobytes(), deleted[places[a:b]].tobytes() if kind == DELETED else None) for kind, a, b in zip(kinds, ends[:-1], ends[1:], strict=True)]
+    rows = [(_packed(total[places[a:b]]), _packed(deleted[places[a:b]]) if kind == DELETED else None) for kind, a, b in zip(kinds, ends[:-1], ends[1:], strict=True)]
     return pa.table(
         {
             "block": pa.array([*table.column("block").to_pylist(), -1], pa.int64()),
@@ -108,7 +118,7 @@ def _counted(texts: pa.Table, answers: pa.Table, column: str) -> tuple[list[np.n
     single, before, pairs, offsets = _tokens(texts.column("text").to_pylist())
     order = np.argsort(answers.column("part").to_numpy())
     found = answers.column(column).to_pylist()
-    counts = np.frombuffer(b"".join(found[i] for i in order), np.int64)
+    counts = np.concatenate([_unpacked(found[i], np.int64) for i in order])
     keys = np.unique(np.concatenate([single, pairs]))
     one = keys & _ONE == 0
     alone, alone_counts = keys[one], counts[one]
