@@ -2,7 +2,7 @@
 
 Texts are turned into templates: numbers, names and units of measure become
 typed slots.  Windows of template words are joined with those of the benchmark
-by hash.  A window then only counts if its slots were filled consistently: the
+by hash.  A passage then only counts if its slots were filled consistently: the
 same value on one side always stands for the same value on the other.  A text
 that holds enough of an item's windows leaks the item.
 
@@ -56,10 +56,14 @@ def _windows(texts: DataFrame, place: str) -> DataFrame:
     return words.select(*rest, F.posexplode(hashes).alias(place, "window"))
 
 
-def _consistent(mine: Column, theirs: Column) -> Column:
-    """Whether each slot value of one window stands for one value of the other."""
-    pairs = F.array_distinct(F.filter(F.arrays_zip(mine.alias("a"), theirs.alias("b")), lambda p: p["a"].rlike(f"^[{NUMBER}{NAME}{UNIT}]")))
-    return (F.size(F.array_distinct(F.transform(pairs, lambda p: p["a"]))) == F.size(pairs)) & (F.size(F.array_distinct(F.transform(pairs, lambda p: p["b"]))) == F.size(pairs))
+def _fillings(mine: Column, theirs: Column) -> Column:
+    """The slot values of one window beside those of the other."""
+    return F.filter(F.arrays_zip(mine.alias("a"), theirs.alias("b")), lambda p: p["a"].rlike(f"^[{NUMBER}{NAME}{UNIT}]"))
+
+
+def _consistent(pairs: Column) -> Column:
+    """Whether each value on one side stands for one value on the other."""
+    return (F.size(F.array_distinct(pairs["a"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["b"])) == F.size(pairs))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
@@ -83,12 +87,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     likely = stored(likely.join(total, "item").where(enough).drop("n_windows"), "decontamination/hits")
 
     filled = items.select("item", template_words(F.col("text"), True).alias("item_words")).dropDuplicates(["item"])
-    own = texts.join(likely.select(F.col("doc").alias("d")).distinct(), F.col("doc").eqNullSafe(F.col("d")), "left_semi").select("doc", template_words(F.col("text"), True).alias("doc_words"))
+    own = texts.join(likely.select(F.col("doc").alias("d")).distinct(), F.col("doc").eqNullSafe(F.col("d")), "left_semi").select("doc", template_words(F.col("text"), True).alias("doc_words"), F.xxhash64("text").alias("version"))
     both = likely.join(filled, "item").withColumnRenamed("doc", "d").join(own, F.col("d").eqNullSafe(F.col("doc")))
-    pairs = both.select("doc", "item", "total", "item_words", "doc_words", F.explode("hits").alias("hit"))
+    pairs = both.select("doc", "version", "item", "total", "item_words", "doc_words", F.explode("hits").alias("hit"))
     mine, theirs = (F.slice(f"{side}_words", F.col(f"hit.{side}_at") + 1, WINDOW) for side in ("item", "doc"))
-    checked = pairs.select("doc", "item", "total", "hit.item_at", mine.alias("mine"), theirs.alias("theirs")).where(_consistent(F.col("mine"), F.col("theirs")))
-    found = checked.groupBy("doc", "item", "total").agg(F.countDistinct("item_at").alias("n_windows"), F.bool_or(F.col("mine") == F.col("theirs")).alias("verbatim")).where(enough)
+    # Windows the same distance apart are one passage, whose slots have to agree throughout.
+    windows = pairs.select("doc", "version", "item", "total", "hit.item_at", (F.col("hit.doc_at") - F.col("hit.item_at")).alias("shift"), _fillings(mine, theirs).alias("pairs"))
+    passages = windows.groupBy("doc", "version", "item", "total", "shift").agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
+    same = F.forall("pairs", lambda p: p["a"] == p["b"])
+    found = passages.where(_consistent(F.col("pairs"))).groupBy("doc", "item", "total").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("bigint").alias("n_windows"), F.bool_or(same).alias("verbatim")).where(enough)
     return found.select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "n_windows", (F.col("n_windows") / F.col("total")).alias("share"), "verbatim")
 
 
