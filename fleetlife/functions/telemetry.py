@@ -17,14 +17,18 @@ from pyspark.sql import types as T
 
 from fleetlife.schema import FLOAT_COLUMNS, JSON_KEYS, TELEMETRY_COLUMNS
 
-_CORRUPT = "_corrupt_record"
+_END = "_end"
 
-# Every telemetry key read as a JSON number; the corrupt column flags a
-# message in which some value did not fit.
-_JSON_SCHEMA = T.StructType(
-    [T.StructField(JSON_KEYS[c], T.DoubleType()) for c in TELEMETRY_COLUMNS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+# A payload is read as the first element of an array that closes with a marker
+# object: only a single JSON object leaves exactly these two elements.
+_JSON_SCHEMA = T.ArrayType(T.StructType([T.StructField(JSON_KEYS[c], T.DoubleType()) for c in TELEMETRY_COLUMNS] + [T.StructField(_END, T.IntegerType())]))
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def _parsed(text: Column, valid: Column) -> Column:
+    """The payload and the closing marker as an array of structs."""
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    return F.from_json(F.when(valid, marked), _JSON_SCHEMA, _JSON_OPTIONS)
 
 
 def _whole(x: Column, type_name: str) -> Column:
@@ -34,26 +38,11 @@ def _whole(x: Column, type_name: str) -> Column:
 
 def _fields(text: Column, valid: Column, parsed: Column) -> list[Column]:
     """The 27 typed columns and ``corrupt_record`` from a parsed payload."""
-    # A payload is one JSON object when it parsed without a mistyped value
-    # (or, if a value was mistyped, the outer object is still valid) and
-    # nothing follows the closing brace: the parser itself ignores trailing
-    # text.  A second object glued on ("}{" with only white space between,
-    # which valid JSON has only inside strings) is caught by parsing the
-    # payload as the single element of an array, for those payloads only.
-    ends_with_brace = F.btrim(text, F.lit(" \t\r\n")).endswith("}")
-    single = ~text.rlike(r"\}\s*\{") | (
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    )
-    is_object = (
-        valid
-        & parsed.isNotNull()
-        & ends_with_brace
-        & single
-        & (parsed[_CORRUPT].isNull() | F.json_object_keys(text).isNotNull())
-    )
+    first, last = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+    is_object = F.coalesce(valid & (F.size(parsed) == 2) & first.isNotNull() & (last[_END] == 1), F.lit(False))
     cols: list[Column] = []
     for c in TELEMETRY_COLUMNS:
-        raw = F.when(is_object, parsed[JSON_KEYS[c]])
+        raw = F.when(is_object, first[JSON_KEYS[c]])
         if c == "id":
             out = _whole(raw, "bigint")
         elif c in ("cycle", "max_cycle"):
@@ -71,20 +60,12 @@ def _fields(text: Column, valid: Column, parsed: Column) -> list[Column]:
     return cols
 
 
-def decode_columns(value: Column) -> list[Column]:
-    """The 27 typed telemetry columns plus ``corrupt_record`` from a payload.
-
-    ``value`` is the raw message payload (binary or string).  For whole
-    tables and streams prefer ``decode_telemetry``, which parses once.
-    """
-    text = value.cast("string")
+def with_decoded(messages: DataFrame, value: str = "msg_value") -> DataFrame:
+    """``messages`` and the 27 typed telemetry columns plus ``corrupt_record`` of each payload, parsed once."""
+    text = F.col(value).cast("string")
     valid = F.is_valid_utf8(text)
-    parsed = F.from_json(
-        F.when(valid, text),
-        _JSON_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
-    return _fields(text, valid, parsed)
+    staged = messages.withColumns({"_text": text, "_valid": valid, "_parsed": _parsed(text, valid)})
+    return staged.select(*messages.columns, *_fields(F.col("_text"), F.col("_valid"), F.col("_parsed")))
 
 
 def decode_telemetry(messages: DataFrame, value: str = "msg_value", seq: str = "msg_offset") -> DataFrame:
@@ -97,11 +78,7 @@ def decode_telemetry(messages: DataFrame, value: str = "msg_value", seq: str = "
     """
     text = F.col(value).cast("string")
     valid = F.is_valid_utf8(text)
-    parsed = F.from_json(
-        F.when(valid, text),
-        _JSON_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
+    parsed = _parsed(text, valid)
     staged = messages.select(
         F.col(seq).cast("bigint").alias("seq"),
         text.alias("_text"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.functions.telemetry import decode_columns
+from fleetlife.functions.telemetry import with_decoded
 from fleetlife.operators.failures import is_failure
 from fleetlife.schema import FLOAT_COLUMNS
 
@@ -122,7 +122,7 @@ def message_reason(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """
     v = F.col(value)
     text = v.cast("string")
-    decoded = messages.select("*", *decode_columns(v))
+    decoded = with_decoded(messages, value)
     # The decoder keeps the text of anything that is not a JSON object in
     # corrupt_record, so no second parse is needed to tell them apart.
     reason = (

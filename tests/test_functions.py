@@ -167,3 +167,10 @@ def test_conditional_failure_matches_definition(spark):
             continue
         assert r.p == pytest.approx(1 - surv(r.cycle + 20) / surv(r.cycle), abs=1e-12)
         assert 0 <= r.p <= 1
+
+
+@pytest.mark.parametrize("text", ['{"id":1,"cycle":2},{"id":3}', '{"id":1,"cycle":2} junk}', '{"id":1,"cycle":2}}', "{'id':1,'cycle':2}", '{"id":1,"s1":NaN}', '{"id":1}] junk', '[{"id":1}]', "7"])
+def test_only_single_json_objects_are_readings(spark, text):
+    # Made-up damaged payloads.
+    row = decode_telemetry(spark.createDataFrame([(1, bytearray(text, "utf-8"))], "msg_offset bigint, msg_value binary")).first()
+    assert row.id is None and row.cycle is None and row.corrupt_record == text
