@@ -38,7 +38,7 @@ def run_lifetime_refit(spark: SparkSession, folder: str, store: str, available_n
 
     def refit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("lifetime"), lifetimes_path, batch_id)
-        table = upto(read_table(spark, lifetimes_path), batch_id)
+        table = upto(read_table(spark, lifetimes_path, "lifetime double, batch_id bigint"), batch_id)
         counts = lifetime_counts(table).persist()
         try:
             n = counts.agg(F.sum("w")).first()[0] or 0

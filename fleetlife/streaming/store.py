@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _has_no_rows(error: AnalysisException) -> bool:
+    """Whether a read failed because the folder is missing or holds no files."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as partition ``batch_id`` of the table at ``path``."""
     (
@@ -33,7 +38,9 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:  # the folder does not exist yet, or holds no rows
+    except AnalysisException as error:
+        if not _has_no_rows(error):
+            raise
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
@@ -51,5 +58,7 @@ def read_partition(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
     """The rows one batch wrote, or None when it wrote none."""
     try:
         return spark.read.parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
-    except AnalysisException:  # the batch wrote no rows
+    except AnalysisException as error:
+        if not _has_no_rows(error):
+            raise
         return None
