@@ -140,10 +140,14 @@ def alert_counts(
     threshold: float = DEFAULT_THRESHOLD,
     formula: str = WEIBULL,
 ) -> dict:
-    """Warning rows, per-unit alerts and high-water alerts under one formula."""
+    """Warning rows, per-unit alerts and high-water alerts under one formula.
+
+    A reading without an engine id counts as a warning but can't raise an alert.
+    """
+    p = cdf_3p(F.col("cycle"), model.alpha_3p, model.beta_3p, model.gamma_3p, formula)
+    warning_rows = readings.where(p > F.lit(threshold)).count()
     crossings = crossing_readings(readings, model, threshold, formula).persist()
     try:
-        warning_rows = crossings.count()
         firsts = first_crossings(crossings).persist()
         per_unit = firsts.count()
         high = high_water_filter(firsts).count() if per_unit else 0

@@ -6,7 +6,6 @@ DataFrame; fitted parameters travel with the rows they score.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from fleetlife.sources.outputs import export_scores
 from fleetlife.sources.tables import read_history
 from fleetlife.sources.topics import publish_telemetry as publish_records, telemetry_records
 
-log = logging.getLogger(__name__)
 
 # Parameters of the fixed-model scoring jobs when none are given: an easy
 # model to check by hand (alpha 100, beta 2, location 100).
@@ -83,13 +81,12 @@ def batch_training_job(spark: SparkSession, data_dir: str, output: str | None =
     """Batch training: fit the 2P model on the history and score every reading.
 
     The scored rows are written as CSV with header (to ``output``, or a new
-    folder under the checkpoint root) and the 20 most recent are logged.
+    folder under the checkpoint root) and the 20 most recent are printed.
     """
     scored = train_and_score_history(spark, data_dir)
     path = output or new_run_dir(spark, "batch_training") + "/scores"
     export_scores(scored, path)
-    for row in scoring.latest_readings(scored).collect():
-        log.info("latest %s", row.asDict())
+    scoring.latest_readings(scored).show(20, truncate=False)
     return scored
 
 
