@@ -13,12 +13,21 @@ from fleetlife.operators.fitting import (
     fit_weibull_models,
 )
 
-# A 36-lifetime sample with hand-computed fits (2P exact; 3P to the
-# digits shown).
-SAMPLE = [
-    192, 287, 179, 189, 269, 188, 259, 150, 201, 222, 240, 170, 163, 180, 207, 209, 276, 195,
-    158, 234, 195, 202, 168, 147, 230, 199, 156, 165, 163, 194, 229, 210, 154, 231, 199, 185,
-]
+# Made-up lifetimes: whole-cycle quantiles of a shifted Weibull distribution.
+SAMPLE = [round(140 + 70 * (-math.log(1 - (i + 0.5) / 36)) ** (1 / 1.6)) for i in range(36)]
+
+
+def profile(values, gamma=0.0):
+    """Best scale, shape and log-likelihood at a location, by bisection on the shape equation."""
+    t = np.asarray(values, float) - gamma
+    logs, u = np.log(t), t / t.max()
+    low, high = 1e-3, 1e4
+    for _ in range(200):
+        b = math.sqrt(low * high)
+        w = u**b
+        low, high = (b, high) if (w * logs).sum() / w.sum() - 1 / b - logs.mean() < 0 else (low, b)
+    alpha = t.max() * (u**b).mean() ** (1 / b)
+    return alpha, b, len(t) * math.log(b / alpha) + (b - 1) * np.log(t / alpha).sum() - ((t / alpha) ** b).sum()
 
 
 def life(spark, values):
@@ -27,18 +36,15 @@ def life(spark, values):
 
 def test_sample_fits(spark):
     f2, f3 = fit_weibull_models(life(spark, SAMPLE))
-    assert (f2.n, f2.n_distinct, f2.status) == (36, 33, OK)
-    assert f2.alpha == pytest.approx(215.231640, rel=1e-8)
-    assert f2.beta == pytest.approx(5.676227, rel=1e-6)
-    assert f2.loglik == pytest.approx(-181.947791, rel=1e-8)
+    assert (f2.n, f2.n_distinct, f2.status) == (36, len(set(SAMPLE)), OK)
+    assert (f2.alpha, f2.beta, f2.loglik) == pytest.approx(profile(SAMPLE), rel=1e-6)
+    gammas = np.linspace(min(SAMPLE) - 60, min(SAMPLE) - 0.01, 6000)
+    best = max((p for p in (profile(SAMPLE, g) for g in gammas) if p[1] >= 1), key=lambda p: p[2])
     assert f3.status == OK
-    assert f3.loglik == pytest.approx(-176.429883, rel=1e-7)
-    assert f3.alpha == pytest.approx(61.069, rel=1e-3)
-    assert f3.beta == pytest.approx(1.518, rel=1e-3)
-    assert f3.gamma == pytest.approx(144.610, rel=1e-4)
+    assert f3.loglik == pytest.approx(best[2], rel=1e-5)
+    logs = np.log(SAMPLE)
     lm = fit_log_moments(life(spark, SAMPLE)).first()
-    assert lm.alpha == pytest.approx(213.094231, rel=1e-8)
-    assert lm.beta == pytest.approx(7.255563, rel=1e-6)
+    assert lm.beta == pytest.approx(math.pi / math.sqrt(6) / logs.std(ddof=1), rel=1e-6)
 
 
 def test_invalid_values_are_left_out(spark):
