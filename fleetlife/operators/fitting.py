@@ -45,8 +45,8 @@ NO_ROOT = "no_root"
 KEPT_LAST = "kept_last"
 
 # Candidate shapes of the first pass cover this range geometrically.
-SHAPE_LOW = 1e-3
-SHAPE_HIGH = 1e4
+SHAPE_LOW = 1e-6
+SHAPE_HIGH = 1e9
 
 # Euler-Mascheroni constant to four places, as the log-moment estimate
 # has always used it.

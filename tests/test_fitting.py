@@ -152,3 +152,13 @@ def test_observed_information_matches_finite_differences(spark):
             num[i, j] = (ll(p0 + ei + ej) - ll(p0 + ei - ej) - ll(p0 - ei + ej) + ll(p0 - ei - ej)) / (4 * h[i] * h[j])
     info = np.array(observed_information(life(spark, SAMPLE), a, b, g))
     assert np.allclose(info, -num, rtol=1e-4, atol=1e-6)
+
+
+@pytest.mark.parametrize("values", [[200.0, 200.01], [1e-9, 1e9]])
+def test_very_close_and_very_wide_lifetimes_have_a_fit(spark, values):
+    fit = fit_weibull_2p(life(spark, values))
+    assert fit.status == OK
+    u = np.array(values) / max(values)
+    w = u**fit.beta
+    score = (w * np.log(u)).sum() / w.sum() - np.log(u).mean() - 1 / fit.beta
+    assert score == pytest.approx(0, abs=1e-6 / fit.beta)
