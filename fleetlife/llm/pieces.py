@@ -25,10 +25,12 @@ class PieceMemory:
     """Results of ``work`` on pieces, each a run of numbers.
 
     ``work`` gets a list of distinct pieces and returns all their numbers and
-    how many each has.  Beyond ``most`` pieces the memory starts anew.
+    how many each has.  Once ``most`` pieces are known, further ones are worked out
+    and forgotten; the memory starts anew when it no longer knows a tenth of a call's
+    pieces.
     """
 
-    def __init__(self, work: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 600_000):
+    def __init__(self, work: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 450_000):
         self._work, self._most = work, most
         self._clear()
 
@@ -39,10 +41,12 @@ class PieceMemory:
     def __call__(self, texts: Sequence[Iterable[Hashable]]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts, each given as its pieces, and the texts' offsets."""
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        new = [p for p in set(chain.from_iterable(texts)) if p not in self._places]
-        if len(self._places) + len(new) > self._most and self._places:
+        distinct = set(chain.from_iterable(texts))
+        new = [p for p in distinct if p not in self._places]
+        if len(self._places) + len(new) > self._most and 10 * len(new) > 9 * len(distinct):
             self._clear()
-            new = list(set(chain.from_iterable(texts)))
+            new = list(distinct)
+        kept = len(self._places), len(self._values)
         if new:
             values, lengths = self._work(new)
             self._places.update(zip(new, range(len(self._places), len(self._places) + len(new)), strict=True))
@@ -52,4 +56,9 @@ class PieceMemory:
         places = np.fromiter(map(self._places.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
         lengths = self._lengths[places].astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return gathered(self._values, starts[places], lengths), ends[np.concatenate([[0], np.cumsum(sizes)])]
+        found = gathered(self._values, starts[places], lengths)
+        if len(self._places) > self._most:
+            for piece in new:
+                del self._places[piece]
+            self._values, self._lengths = self._values[: kept[1]].copy(), self._lengths[: kept[0]].copy()
+        return found, ends[np.concatenate([[0], np.cumsum(sizes)])]

@@ -69,7 +69,7 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._last = np.zeros(max(vocabulary.values()) + 1, bool)
         self._last[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
-        self._parts = PieceMemory(self._encode_parts, 400_000)
+        self._parts = PieceMemory(self._encode_parts, 300_000)
         self._words = PieceMemory(self._encode_words, 250_000)
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:

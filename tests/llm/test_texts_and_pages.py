@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from fleetlife.llm import byte_bpe, chat_format, html_text, token_files, unigram_tokens
+from fleetlife.llm.pieces import PieceMemory
 from fleetlife.llm.texts import hash_words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -135,3 +136,14 @@ def test_digest_of_ids(spark):
     ids = spark.createDataFrame([([1, 22, 333],)], "ids array<int>")
     digest = ids.select(F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)).first()[0]
     assert digest == hashlib.sha256(b"1,22,333").hexdigest()
+
+
+def test_piece_memory_gives_the_same_numbers_when_it_is_full():
+    def work(pieces):
+        return np.array([ord(c) for p in pieces for c in p]), np.array([len(p) for p in pieces])
+
+    rng, memory = random.Random(1), PieceMemory(work, 50)
+    for _ in range(100):
+        texts = [["".join(rng.choice("abcdef") for _ in range(rng.randint(1, 3))) for _ in range(rng.randint(0, 30))] for _ in range(5)]
+        values, offsets = memory(texts)
+        assert ["".join(map(chr, values[a:b])) for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == ["".join(t) for t in texts]
