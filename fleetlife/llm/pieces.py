@@ -30,7 +30,7 @@ class PieceMemory:
     pieces.
     """
 
-    def __init__(self, work: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 450_000):
+    def __init__(self, work: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 250_000):
         self._work, self._most = work, most
         self._clear()
 

@@ -113,7 +113,7 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds).astype(np.int64)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about ``most`` bytes of text each.
 
     Rows stay whole: one longer text is a slice of its own.
