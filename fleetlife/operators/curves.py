@@ -107,9 +107,9 @@ def lifetime_ranks(life: DataFrame, column: str = "lifetime") -> tuple[DataFrame
 
     Columns: t, w (how many equal t), below (how many are smaller).
     """
-    counts = lifetime_counts(life, column)
-    n = counts.agg(F.sum("w")).first()[0] or 0
-    return exclusive_scan(counts, "t", "w", how="sum", out="below", initial=0), int(n)
+    ranked = exclusive_scan(lifetime_counts(life, column), "t", "w", how="sum", out="below", initial=0)
+    n = ranked.agg(F.sum("w")).first()[0] or 0
+    return ranked, int(n)
 
 
 # Ranks of one lifetime value are generated in chunks of at most this many,
@@ -134,8 +134,7 @@ def empirical_survival(life: DataFrame, column: str = "lifetime") -> DataFrame:
     first = F.col("below") + 1 + F.col("c") * chunk
     last = F.least(F.col("below") + F.col("w"), first + chunk - 1)
     spans = chunks.select("t", first.alias("first"), last.alias("last"))
-    if n > RANK_CHUNK:
-        spans = spans.repartition(spans.sparkSession.sparkContext.defaultParallelism)
+    spans = spans.repartition(spans.sparkSession.sparkContext.defaultParallelism)
     rank = F.col("rank")
     f = (rank.cast("double") - F.lit(0.3)) / F.lit(n + 0.4)
     return spans.select(F.explode(F.sequence("first", "last")).alias("rank"), "t").select(

@@ -15,13 +15,13 @@ evaluating a bounded grid of candidate parameters:
 * **3P** (adds the location gamma).  The profile likelihood is maximised
   over a grid of locations in ``[0, min t)``; every location's 2P problem on
   ``t - gamma`` is solved in the same passes, the neighbourhood of the best
-  location is refined, and one finer location grid around it settles the
+  location is refined, and finer location grids around it settle the
   optimum.  Locations whose shape falls below 1 are excluded: there the
   likelihood grows without bound as gamma nears ``min t`` (a non-regular
   case), so no finite maximum exists.
 
 A joint 2P+3P fit is a statistics pass and three candidate passes; roots
-that fall outside a grid get extra passes.  Each pass returns one row per
+that fall outside a grid, and a best shape near 1, get extra passes.  Each pass returns one row per
 candidate (a few thousand at most) and the driver only chooses the next
 grid.  The work per pass is linear in the number of distinct lifetimes
 and spread over the cluster.
@@ -104,12 +104,6 @@ def lifetime_counts(life: DataFrame, column: str = "lifetime") -> DataFrame:
     )
 
 
-# Upper bound on the partitions a fitting pass uses: each pass fans every
-# distinct lifetime out into a few thousand candidates, so the work is
-# spread over the cluster, but not into more tasks than this.
-MAX_FIT_PARTITIONS = 256
-
-
 def spread(counts: DataFrame) -> DataFrame:
     """Spread the (usually small) count table over the available cores.
 
@@ -118,7 +112,7 @@ def spread(counts: DataFrame) -> DataFrame:
     round-robin repartition keeps the passes parallel.
     """
     n = counts.sparkSession.sparkContext.defaultParallelism
-    return counts.repartition(max(1, min(int(n), MAX_FIT_PARTITIONS)))
+    return counts.repartition(max(1, int(n)))
 
 
 @dataclass(frozen=True)
@@ -128,6 +122,7 @@ class _Stats:
     tmin: float | None
     tmax: float | None
     beta0: float | None  # log-moment estimate of the shape, to seed brackets
+    mean: float | None
 
 
 def _stats(counts: DataFrame) -> _Stats:
@@ -137,6 +132,7 @@ def _stats(counts: DataFrame) -> _Stats:
         F.count(F.lit(1)).alias("nd"),
         F.min("t").alias("tmin"),
         F.max("t").alias("tmax"),
+        F.sum(F.col("w") * F.col("t")).alias("total"),
         F.sum(F.col("w") * lt).alias("s1"),
         F.sum(F.col("w") * lt * lt).alias("s2"),
     ).first()
@@ -147,7 +143,7 @@ def _stats(counts: DataFrame) -> _Stats:
         var = max(row["s2"] - n * mean * mean, 0.0) / (n - 1)
         if var > 0:
             beta0 = math.pi / math.sqrt(6.0 * var)
-    return _Stats(n, int(row["nd"] or 0), row["tmin"], row["tmax"], beta0)
+    return _Stats(n, int(row["nd"] or 0), row["tmin"], row["tmax"], beta0, row["total"] / n if n else None)
 
 
 # ---------------------------------------------------------------------------
@@ -341,38 +337,15 @@ def _standard_errors(p: _Point, beta: float, n: int, xmax: float, alpha: float):
 # ---------------------------------------------------------------------------
 
 
-# Candidate evaluations one pass may do: distinct lifetimes x candidates.
-# Lifetimes that are whole cycles have few distinct values and always get
-# the full grids; many distinct values (fractional lifetimes) get smaller
-# grids and more, equally cheap, passes.
-PASS_BUDGET = 50_000_000
-
+# Grid sizes of the candidate passes, the same for every input.
+LOCATIONS = 129  # locations per location grid
+SHAPES = 64  # shapes per location in the first pass and when narrowing a bracket
+NARROW_SHAPES = 32  # shapes per location when the location grid is refined
+SHAPES_2P = 320  # shapes in the first pass of a 2P-only fit
 
-@dataclass(frozen=True)
-class _Sizes:
-    locations: int  # locations per location grid
-    shapes: int  # shapes per location in the first pass
-    refine: int  # shapes per location when narrowing a bracket
-    narrow: int  # shapes per location in a location-refinement pass
-    shapes_2p: int  # shapes in the first pass of a 2P-only fit
-    # Coarse grids leave the 3P shape less polished: evaluate it exactly once more.
-    exact_3p: bool = False
-
-
-def _sizes(st: _Stats, gamma_points: int, shape_points: int) -> _Sizes:
-    per_pass = max(PASS_BUDGET // max(st.n_distinct, 1), 128)
-    if per_pass >= gamma_points * shape_points:
-        return _Sizes(gamma_points, shape_points, 64, max(shape_points // 2, 16), 320)
-    shapes = max(8, min(shape_points, per_pass // 17))
-    locations = max(17, min(gamma_points, per_pass // shapes))
-    return _Sizes(
-        locations,
-        shapes,
-        max(8, min(64, per_pass // 6)),
-        max(8, min(32, per_pass // locations)),
-        max(8, min(320, per_pass)),
-        exact_3p=True,
-    )
+# The location search ends once neighbouring locations differ by less than
+# this share of the log-likelihood.
+LOGLIK_TOLERANCE = 1e-7
 
 
 def _too_few(k: int, st: _Stats) -> WeibullFit:
@@ -383,8 +356,6 @@ def fit_weibull_models(
     life: DataFrame | None,
     column: str = "lifetime",
     *,
-    gamma_points: int = 129,
-    shape_points: int = 64,
     counts: DataFrame | None = None,
 ) -> tuple[WeibullFit, WeibullFit]:
     """Fit the 2P and the 3P model of one bag of lifetimes together.
@@ -399,7 +370,7 @@ def fit_weibull_models(
         counts = lifetime_counts(life, column)
     counts = spread(counts).persist()
     try:
-        return _fit_both(counts, gamma_points, shape_points)
+        return _fit_both(counts)
     finally:
         counts.unpersist()
 
@@ -411,10 +382,9 @@ def fit_weibull_2p(life: DataFrame, column: str = "lifetime") -> WeibullFit:
         st = _stats(counts)
         if st.n_distinct < 2:
             return _too_few(2, st)
-        sizes = _sizes(st, 1, 256)
         lo, hi = _seed_bracket(st, 4.0, 4.0, reach_one=False)
-        s = _solve_all(_evaluate(counts, st.tmax, [0.0], [lo], [hi], sizes.shapes_2p), st.n)
-        s = _refine(counts, st, s, [0], sizes.refine)[0]
+        s = _solve_all(_evaluate(counts, st.tmax, [0.0], [lo], [hi], SHAPES_2P), st.n)
+        s = _refine(counts, st, s, [0])[0]
         if s.beta is None:
             return WeibullFit(2, st.n, st.n_distinct, None, None, None, None, NO_ROOT)
         return _finish(counts, st, 0.0, s.beta, 2, OK)
@@ -451,7 +421,7 @@ def _seed_bracket(st: _Stats, below: float, above: float, reach_one: bool = True
 _LOCATED = 1.01
 
 
-def _refine(counts, st, solved: list[_Solved], which: list[int], size: int = 64, rounds: int = 8) -> list[_Solved]:
+def _refine(counts, st, solved: list[_Solved], which: list[int], size: int = SHAPES, rounds: int = 8) -> list[_Solved]:
     """Narrow the brackets of the entries ``which`` until their roots are located.
 
     Roots found outside their grid are searched in the remaining range.
@@ -483,20 +453,19 @@ def _refine(counts, st, solved: list[_Solved], which: list[int], size: int = 64,
     return solved
 
 
-def _fit_both(counts: DataFrame, gamma_points: int, shape_points: int):
+def _fit_both(counts: DataFrame):
     st = _stats(counts)
     if st.n_distinct < 2:
         return _too_few(2, st), _too_few(3, st)
 
-    sizes = _sizes(st, gamma_points, shape_points)
     three = st.n_distinct >= 3
     upper = st.tmin - min(1e-4, st.tmin * 1e-6) if three else 0.0
-    gammas = _gamma_grid(0.0, upper, sizes.locations) if three else [0.0]
+    gammas = _gamma_grid(0.0, upper, LOCATIONS) if three else [0.0]
     size = len(gammas)
 
     # Pass 1: a shape grid around the log-moment estimate at every location.
     lo1, hi1 = _seed_bracket(st, 20.0, 5.0)
-    solved = _solve_all(_evaluate(counts, st.tmax, gammas, [lo1] * size, [hi1] * size, sizes.shapes), st.n)
+    solved = _solve_all(_evaluate(counts, st.tmax, gammas, [lo1] * size, [hi1] * size, SHAPES), st.n)
     # Pass 2 refines only what the result depends on: location 0 (the 2P
     # fit) and the neighbourhood of the best location, inside their
     # brackets or beyond the grid where a root lies outside it.  A location
@@ -522,30 +491,40 @@ def _fit_both(counts: DataFrame, gamma_points: int, shape_points: int):
         lows.append(lo)
         highs.append(hi)
     if idx:
-        grid = _evaluate(counts, st.tmax, [gammas[i] for i in idx], lows, highs, sizes.refine)
+        grid = _evaluate(counts, st.tmax, [gammas[i] for i in idx], lows, highs, SHAPES)
         for pos, i in enumerate(idx):
             solved[i] = _solve(grid[pos], st.n)
-    solved = _refine(counts, st, solved, [0], sizes.refine)
+    solved = _refine(counts, st, solved, [0])
 
     two = solved[0]
     best = _best(solved, st) if three else None
     p2 = None
     if best is not None:
         j = solved.index(best)
-        solved = _refine(counts, st, solved, [j], sizes.refine)
+        solved = _refine(counts, st, solved, [j])
         best = solved[j] if solved[j].beta is not None and solved[j].beta >= 1.0 else best
-        # Refine the location grid until its spacing is below this target,
-        # about what one pass of 129 locations after the first one gives.
-        target = upper * 1.25e-4
-        spacing = upper / max(size - 1, 1)
-        beta_2p = two.beta
-        for _ in range(8):
-            if spacing <= target:
-                break
-            best, solved, p = _narrow(counts, st, solved, best, sizes, beta_2p)
-            if p is not None:
-                p2, beta_2p = p, None
-            spacing = 2 * spacing / max(sizes.locations - 1, 1)
+        # Refine the location grid until it no longer matters which of two
+        # neighbouring locations is taken.  Where the best location borders on
+        # shapes below 1 the likelihood still rises there, so this takes more
+        # refinements than around a smooth maximum.  That border is followed
+        # beside a smooth maximum if it can have the higher likelihood: at
+        # shape 1 the likelihood needs no more than the mean lifetime.
+        searches, border = [(best, _best)], _border(solved, st)
+        if border is not None and border is not best:
+            beyond = next(s.gamma for s in solved if s.gamma > border.gamma)
+            if -st.n * (math.log(st.mean - beyond) + 1) > best.loglik_estimate(st.n, st.tmax):
+                searches.append((border, _border))
+        beta_2p, found = two.beta, []
+        for at, pick in searches:
+            grid = solved
+            for _ in range(8):
+                at, grid, p = _narrow(counts, st, grid, at, beta_2p, pick)
+                if p is not None:
+                    p2, beta_2p = p, None
+                if _settled(grid, at, st):
+                    break
+            found.append(at)
+        best = _best(found, st)
     if two.beta is None:
         fit2 = WeibullFit(2, st.n, st.n_distinct, None, None, None, None, NO_ROOT)
     elif p2 is None:
@@ -564,9 +543,6 @@ def _fit_both(counts: DataFrame, gamma_points: int, shape_points: int):
         )
     else:
         point, beta = best.point, best.beta
-        if sizes.exact_3p:
-            point = _evaluate(counts, st.tmax, [best.gamma], [beta], [beta], 1)[0][0]
-            beta = beta - point.g(st.n) / point.dg()
         fit3 = _fit_from_point(point, beta, st, best.gamma, 3, OK)
         if fit2.ok and fit3.loglik < fit2.loglik and fit2.beta >= 1.0:
             # Location 0 is itself a candidate; keep the better of the two.
@@ -588,9 +564,26 @@ def _best(solved: list[_Solved], st: _Stats) -> _Solved | None:
     return max(scored, key=lambda x: (x[0], x[1]))[2]
 
 
-def _narrow(counts, st, solved, best, sizes: _Sizes, beta_2p):
+def _border(solved: list[_Solved], st: _Stats) -> _Solved | None:
+    """The last location before shapes fall below 1, if they do."""
+    k = max((i for i, s in enumerate(solved) if s.beta is not None and s.beta >= 1.0), default=len(solved))
+    return solved[k] if k + 1 < len(solved) else None
+
+
+def _settled(solved: list[_Solved], best: _Solved, st: _Stats) -> bool:
+    """Whether the log-likelihood hardly differs between ``best`` and its neighbours."""
+    i = next((k for k, s in enumerate(solved) if s is best), None)
+    if i is None:
+        return True  # the refined grid held nothing better
+    top = best.loglik_estimate(st.n, st.tmax)
+    near = [s.loglik_estimate(st.n, st.tmax) for s in solved[max(i - 1, 0) : i + 2] if s is not best and s.beta is not None and s.beta >= 1.0]
+    return bool(near) and all(abs(top - x) <= LOGLIK_TOLERANCE * abs(top) for x in near)
+
+
+def _narrow(counts, st, solved, best, beta_2p, pick):
     """One refinement of the location grid between the neighbours of the best.
 
+    ``pick`` chooses the location to follow on the new grid.
     When ``beta_2p`` is given, the same pass evaluates location 0 exactly at
     that shape, which finishes the 2P fit.  Returns the best location, the
     new grid's solutions and that 2P point (or None).
@@ -599,22 +592,27 @@ def _narrow(counts, st, solved, best, sizes: _Sizes, beta_2p):
     i = gs.index(best.gamma)
     lo_g = gs[max(i - 1, 0)]
     hi_g = gs[min(i + 1, len(gs) - 1)]
-    near = [s.beta for s in solved[max(i - 1, 0) : i + 2] if s.beta is not None]
-    b_lo = max(min(near) * 0.8, SHAPE_LOW)
-    b_hi = min(max(near) * 1.25, SHAPE_HIGH)
-    gammas = _gamma_grid(lo_g, hi_g, sizes.locations)
+    # The neighbours' shapes bracket the new ones closely, which makes their
+    # Newton steps exact enough to tell on which side of 1 a shape lies.
+    around = solved[max(i - 1, 0) : i + 2]
+    near = [s.beta if s.beta is not None else 1.0 for s in around]
+    b_lo = max(min(near) * 0.995, SHAPE_LOW)
+    b_hi = min(max(near) * 1.005, SHAPE_HIGH)
+    gammas = _gamma_grid(lo_g, hi_g, LOCATIONS)
     size = len(gammas)
     lows, highs, locs = [b_lo] * size, [b_hi] * size, list(gammas)
     if beta_2p is not None:
         locs.append(0.0)
         lows.append(beta_2p)
         highs.append(beta_2p)
-    grid = _evaluate(counts, st.tmax, locs, lows, highs, sizes.narrow)
+    grid = _evaluate(counts, st.tmax, locs, lows, highs, NARROW_SHAPES)
     p2 = grid[size][0] if beta_2p is not None else None
     new = [_solve(grid[j], st.n) for j in range(size)]
-    # Roots that left the warm bracket are searched beyond it.
-    new = _refine(counts, st, new, [j for j, s in enumerate(new) if s.beta is None], sizes.refine)
-    nb = _best(new, st)
+    # Roots that left the warm bracket are searched beyond it, unless the
+    # shape is known to be below 1.
+    lost = [j for j, s in enumerate(new) if s.beta is None and not (s.side == "low" and s.hi < 1.0)]
+    new = _refine(counts, st, new, lost)
+    nb = pick(new, st)
     if nb is None:
         return best, solved, p2
     return nb, new, p2

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+from fleetlife.session import new_run_dir
 
 
 def _bucket_of(key: str, cuts: list[float]) -> "F.Column":
@@ -28,18 +28,24 @@ def exclusive_scan(
     value: str,
     how: str = "sum",
     out: str = "before",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     initial: float | int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum (or max) of ``value`` over all rows with a smaller ``key``.
 
     Keys must be unique and non-NULL.  ``initial`` seeds the scan (for a
-    maximum it is a lower bound; for a sum it is added).  Rows are never
+    maximum it is a lower bound; for a sum it is added).  ``df`` is evaluated
+    once and stored under the checkpoint root; by default there are as many
+    buckets as the cluster runs tasks, and at least 8.  Rows are never
     gathered into one task: the only driver-side data is one total per
     bucket.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
+    spark, schema, path = df.sparkSession, df.schema, new_run_dir(df.sparkSession, "scan")
+    df.write.parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    buckets = buckets or max(8, spark.sparkContext.defaultParallelism)
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("q")).first()
     cuts = sorted(set(float(c) for c in (row["q"] or []) if c is not None))

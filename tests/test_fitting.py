@@ -116,21 +116,29 @@ def test_history_fit_against_brute_force(spark, sf001):
     assert f3.loglik >= best - 1e-6 * abs(best)
 
 
-def test_small_pass_budget_gives_the_same_fits(spark, sf001, monkeypatch):
-    """Inputs with very many distinct lifetimes get small grids and more passes."""
-    import fleetlife.operators.fitting as fitting
-
-    df = spark.read.parquet(f"{sf001}/lifetime_samples.parquet")
-    full2, full3 = fit_weibull_models(df)
-    monkeypatch.setattr(fitting, "PASS_BUDGET", 10)
-    small2, small3 = fit_weibull_models(df)
-    only2 = fit_weibull_2p(df)
-    for f in (small2, only2):
-        assert f.alpha == pytest.approx(full2.alpha, rel=1e-9)
-        assert f.beta == pytest.approx(full2.beta, rel=1e-9)
-    assert small3.loglik == pytest.approx(full3.loglik, rel=1e-6)
-    for attr in ("alpha", "beta", "gamma"):
-        assert getattr(small3, attr) == pytest.approx(getattr(full3, attr), rel=1e-2)
+def best_3p(values):
+    """Highest log-likelihood over locations whose shape is at least 1, by ever finer grids."""
+    low, high, best = 0.0, min(values) * (1 - 1e-12), -math.inf
+    for _ in range(8):
+        grid = np.linspace(low, high, 60)
+        fits = [profile(values, g) for g in grid]
+        scores = [ll if shape >= 1 else -math.inf for _, shape, ll in fits]
+        k = int(np.argmax(scores))
+        best = max(best, scores[k])
+        low, high = grid[max(k - 1, 0)], grid[min(k + 1, len(grid) - 1)]
+    return best
+
+
+@pytest.mark.parametrize(("n", "seed"), [(300, 0), (300, 1), (300, 2), (3000, 3)])
+def test_best_shape_near_one(spark, n, seed):
+    """Shifted exponential lifetimes: the likelihood rises up to the location where the shape is 1."""
+    values = (150 + np.random.default_rng(seed).exponential(50, n)).tolist()
+    two, three = fit_weibull_models(life(spark, values))
+    alpha, beta, loglik = profile(values)
+    assert two.alpha == pytest.approx(alpha, rel=1e-8)
+    assert two.beta == pytest.approx(beta, rel=1e-8)
+    assert two.loglik == pytest.approx(loglik, rel=1e-10)
+    assert three.loglik == pytest.approx(best_3p(values), rel=1e-6)
 
 
 def test_observed_information_matches_finite_differences(spark):
