@@ -70,20 +70,25 @@ def fit_weibull_3p_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_row(spark, fit3, with_gamma=True)
 
 
-def train_and_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training output without side effects: the history scored with its 2P fit."""
+def train_and_score_history(spark: SparkSession, data_dir: str, lifetimes: DataFrame | None = None) -> DataFrame:
+    """Training output without side effects: the history scored with its 2P fit.
+
+    ``lifetimes`` are the history's failure lifetimes where they are stored already.
+    """
     history = read_history(spark, data_dir)
-    fit2 = fit_weibull_2p(history_lifetimes(history))
+    fit2 = fit_weibull_2p(history_lifetimes(history) if lifetimes is None else lifetimes)
     return scoring.train_and_score(history, fit2)
 
 
-def batch_training_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def batch_training_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, lifetimes: DataFrame | None = None
+) -> DataFrame:
     """Batch training: fit the 2P model on the history and score every reading.
 
     The scored rows are written as CSV with header (to ``output``, or a new
     folder under the checkpoint root) and the 20 most recent are printed.
     """
-    scored = train_and_score_history(spark, data_dir)
+    scored = train_and_score_history(spark, data_dir, lifetimes)
     path = output or new_run_dir(spark, "batch_training") + "/scores"
     export_scores(scored, path)
     scoring.latest_readings(scored).show(20, truncate=False)

@@ -8,8 +8,6 @@ root and returns what it stored, so a caller sees the final state.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +16,16 @@ from fleetlife.operators import alerts as alert_ops
 from fleetlife.operators.scoring import FleetModel, latest_readings, mean_model_error as mean_error
 from fleetlife.plans.history import batch_training_job, fit_history
 from fleetlife.session import checkpoint_root, new_run_dir
+from fleetlife.sources.outputs import latest_refresh
 from fleetlife.sources.tables import read_history, table_path
 from fleetlife.sources.topics import read_message_stream
 from fleetlife.streaming import ingest
 from fleetlife.streaming.alert_service import run_alert_service, stored_alerts
 from fleetlife.streaming.monitor import MonitorConfig, TelemetryMonitor
 
+# For jobs that read the monitor's tables and no report CSV.
+NO_EXPORT = MonitorConfig(export_report=False)
+
 
 def topic_source(data_dir: str) -> str:
     """The stored telemetry topic of a table folder, usable as a stream source."""
@@ -38,9 +40,7 @@ def materialize_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return ingest.snapshot_table(spark, f"{root}/readings", stream.schema)
 
 
-def snapshot_during_run(
-    spark: SparkSession, data_dir: str, source: str | None = None, wait_seconds: float = 600.0
-) -> DataFrame:
+def snapshot_during_run(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Query the readings a running stream has committed so far.
 
     Starts the readings stream one file per micro-batch, takes a snapshot
@@ -54,8 +54,7 @@ def snapshot_during_run(
     stream = ingest.readings_stream(messages)
     q = ingest.append_to_table(stream, f"{root}/readings", f"{root}/checkpoint", available_now=False)
     try:
-        deadline = time.monotonic() + wait_seconds
-        while not q.recentProgress and q.isActive and time.monotonic() < deadline:
+        while not q.recentProgress and q.isActive:
             q.awaitTermination(0.2)
         snap = ingest.snapshot_table(spark, f"{root}/readings", stream.schema)
         batches = len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0]) or 1
@@ -120,10 +119,20 @@ def stream_monitoring_as_written(spark: SparkSession, data_dir: str) -> DataFram
     return run_monitor(spark, data_dir, cfg).report()
 
 
-def training_and_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch training on the history, then the monitor seeded with its failures."""
-    batch_training_job(spark, data_dir)
-    return run_monitor(spark, data_dir).report()
+def training_and_monitoring_run(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Batch training on the history, then the monitor seeded with its failures.
+
+    The history's failures are stored once, for the training and every refit.
+    Run again with the same ``store``, the monitor resumes where it stopped
+    and a finished training is not repeated.
+    """
+    store = store or new_run_dir(spark, "training_and_monitoring")
+    monitor = TelemetryMonitor(spark, f"{store}/monitor", read_history(spark, data_dir))
+    monitor.prepare_history()
+    if latest_refresh(spark, f"{store}/scores") is None:
+        batch_training_job(spark, data_dir, f"{store}/scores", monitor.history_lifetimes)
+    monitor.run(read_message_stream(spark, topic_source(data_dir)))
+    return monitor.report()
 
 
 def export_health_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,17 +142,17 @@ def export_health_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_report_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 report rows with the highest engine id, then cycle."""
-    return latest_readings(run_monitor(spark, data_dir).report())
+    return latest_readings(run_monitor(spark, data_dir, NO_EXPORT).report())
 
 
 def mean_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 2P and 3P relative lifetime errors over all streamed readings."""
-    return mean_error(run_monitor(spark, data_dir).report())
+    return mean_error(run_monitor(spark, data_dir, NO_EXPORT).report())
 
 
 def stream_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model in force after the whole topic is read."""
-    return run_monitor(spark, data_dir).final_model()
+    return run_monitor(spark, data_dir, NO_EXPORT).final_model()
 
 
 def model_version_history(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -152,7 +161,7 @@ def model_version_history(spark: SparkSession, data_dir: str, source: str | None
     ``source`` is the topic to read, one file per micro-batch; by default
     the stored topic of ``data_dir``.
     """
-    m = run_monitor(spark, data_dir, source=source, max_files_per_trigger=1).models()
+    m = run_monitor(spark, data_dir, NO_EXPORT, source, max_files_per_trigger=1).models()
     return m.orderBy("batch_id")
 
 
@@ -162,7 +171,7 @@ def stream_alerts_with_refit(spark: SparkSession, data_dir: str, source: str | N
     Each alert carries the micro-batch that raised it and the parameters in
     force then; a later model can make an earlier reading alert.
     """
-    alerts = run_monitor(spark, data_dir, source=source, max_files_per_trigger=1).alerts()
+    alerts = run_monitor(spark, data_dir, NO_EXPORT, source, max_files_per_trigger=1).alerts()
     return alerts.orderBy("batch_id", "seq")
 
 

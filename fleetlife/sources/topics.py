@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.telemetry import encode_telemetry_value
 from fleetlife.schema import ALERT_TOPIC, MESSAGE_SCHEMA, TELEMETRY_TOPIC
+from fleetlife.streaming.store import read_table, upto, write_batch
+
 
 def _kafka(source: str) -> tuple[str, str] | None:
     if source.startswith("kafka://"):
@@ -87,14 +88,16 @@ def alert_records(alerts: DataFrame, message: str = "message") -> DataFrame:
     )
 
 
-def publish(records: DataFrame, sink: str) -> None:
+def publish(records: DataFrame, sink: str, batch_id: int | None = None) -> None:
     """Write records to a Kafka topic or append them to a topic folder.
 
     A topic folder gets the columns a broker would add: ``msg_offset``
     (unique and increasing after the folder's current last offset; gaps are
     possible) and ``msg_time`` (the publishing time), with partition 0 when
-    none is given.  One writer per topic folder is assumed.  Publishing is
-    at least once: a retried job may send a record again.
+    none is given.  One writer per topic folder is assumed.  Records of a
+    micro-batch go under its ``batch_id``, so a replayed batch replaces what
+    its first attempt published; a folder takes either such records or others.
+    Publishing to Kafka is at least once: a retried job may send a record again.
     """
     kafka = _kafka(sink)
     if kafka:
@@ -107,21 +110,24 @@ def publish(records: DataFrame, sink: str) -> None:
         out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
         return
     spark = records.sparkSession
-    base = 0
-    try:
-        last = spark.read.schema(MESSAGE_SCHEMA).parquet(sink).agg(F.max("msg_offset")).first()[0]
-        base = 0 if last is None else int(last) + 1
-    except AnalysisException:  # a new topic folder
-        base = 0
+    there = read_table(spark, sink, "msg_offset bigint, batch_id bigint")
+    if batch_id is not None:
+        there = upto(there, batch_id, inclusive=False)
+    last = there.agg(F.max("msg_offset")).first()[0]
+    base = 0 if last is None else int(last) + 1
     partition = F.col("msg_partition") if "msg_partition" in records.columns else F.lit(0)
-    records.select(
+    out = records.select(
         (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("msg_offset"),
         F.col("topic"),
         partition.cast("int").alias("msg_partition"),
         F.col("msg_key"),
         F.col("msg_value"),
         F.current_timestamp().alias("msg_time"),
-    ).write.mode("append").parquet(sink)
+    )
+    if batch_id is None:
+        out.write.mode("append").parquet(sink)
+    else:
+        write_batch(out, sink, batch_id)
 
 
 def publish_telemetry(history: DataFrame, sink: str) -> None:
@@ -129,6 +135,6 @@ def publish_telemetry(history: DataFrame, sink: str) -> None:
     publish(telemetry_records(history), sink)
 
 
-def publish_alerts(alerts: DataFrame, sink: str) -> None:
+def publish_alerts(alerts: DataFrame, sink: str, batch_id: int | None = None) -> None:
     """Publish one UTF-8 message per alert row (column ``message``)."""
-    publish(alert_records(alerts), sink)
+    publish(alert_records(alerts), sink, batch_id)

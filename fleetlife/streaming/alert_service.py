@@ -1,87 +1,40 @@
 """Alert each engine once, across restarts, with a fixed model.
 
-The stream is scored with a model fitted beforehand.  Readings above the
-threshold are grouped by engine in a stateful operator
-(``applyInPandasWithState``): an engine's state records that it has
-alerted, so later readings of that engine, in the same or any later
-micro-batch and after any restart, never alert again.  The state lives in
-the query's checkpoint.  Within a micro-batch the engine's crossing with
-the smallest ``seq`` is the alert; the group's rows arrive as a sequence
-of Arrow batches, so a busy engine is never held in memory at once.
+The stream is scored with a model fitted beforehand.  Each micro-batch is
+reduced to every engine's first reading above the threshold (a partially
+aggregated ``min_by``, so a busy engine is no burden to one task); engines
+that alerted in an earlier batch are left out, and the rest is stored under
+the ``batch_id``.  The stored alerts are the service's only state: one row per
+engine that ever alerted.  A replayed batch gives the same alerts and replaces
+those of its first attempt.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlife.functions.telemetry import decode_telemetry
-from fleetlife.functions.weibull import WEIBULL
 from fleetlife.operators import alerts as alert_ops
 from fleetlife.operators.scoring import DEFAULT_THRESHOLD, FleetModel
 from fleetlife.sources.topics import publish_alerts
-from fleetlife.streaming.store import read_partition, read_table, write_batch
-
-# The state function runs in Python workers, which need not have this
-# package installed: ship this module's functions by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ALERT_SCHEMA = "id bigint, seq bigint, cycle int, p_failure_3p double"
-STATE_SCHEMA = "alerted boolean"
-
+from fleetlife.streaming.store import read_partition, read_table, upto, write_batch
 
-def _first_alert(
-    key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["seq"].idxmin()]
-        if best is None or row["seq"] < best["seq"]:
-            best = row
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "id": [int(key[0])],
-            "seq": [int(best["seq"])],
-            "cycle": [int(best["cycle"])],
-            "p_failure_3p": [float(best["p_failure_3p"])],
-        }
-    )
+STORED_SCHEMA = "id bigint, seq bigint, cycle int, p_failure_3p double, message string, batch_id bigint"
 
 
-def alert_stream(
-    messages: DataFrame,
-    model: FleetModel,
-    threshold: float = DEFAULT_THRESHOLD,
-    formula: str = WEIBULL,
-) -> DataFrame:
-    """New alerts as a stream: one row per engine, ever."""
+def alert_batch(
+    messages: DataFrame, batch_id: int, model: FleetModel, store: str, sink: str, threshold: float = DEFAULT_THRESHOLD
+) -> None:
+    """Store and publish the alerts of one micro-batch of messages."""
+    spark = messages.sparkSession
     readings = decode_telemetry(messages).select("seq", "id", "cycle")
-    crossings = alert_ops.crossing_readings(readings, model, threshold, formula)
-    return (
-        crossings.groupBy("id")
-        .applyInPandasWithState(
-            _first_alert,
-            outputStructType=ALERT_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .withColumn("message", alert_ops.alert_message())
-    )
+    firsts = alert_ops.first_crossings(alert_ops.crossing_readings(readings, model, threshold))
+    earlier = upto(read_table(spark, f"{store}/alerts", STORED_SCHEMA), batch_id, inclusive=False)
+    new = firsts.join(earlier.select("id"), "id", "left_anti").withColumn("message", alert_ops.alert_message())
+    write_batch(new, f"{store}/alerts", batch_id)
+    stored = read_partition(spark, f"{store}/alerts", batch_id)
+    if stored is not None:
+        publish_alerts(stored, sink, batch_id)
 
 
 def run_alert_service(
@@ -92,22 +45,11 @@ def run_alert_service(
     threshold: float = DEFAULT_THRESHOLD,
     available_now: bool = True,
 ):
-    """Store each batch's alerts under its ``batch_id`` and publish them."""
-    spark = messages.sparkSession
-    sink_path = alert_sink or f"{store}/alert_topic"
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{store}/alerts", batch_id)
-        stored = read_partition(spark, f"{store}/alerts", batch_id)
-        if stored is not None:
-            publish_alerts(stored, sink_path)
-
-    writer = (
-        alert_stream(messages, model, threshold)
-        .writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{store}/checkpoint")
-    )
+    """Alert on a stream of messages; what is available now, or until stopped."""
+    sink = alert_sink or f"{store}/alert_topic"
+    writer = messages.writeStream.foreachBatch(
+        lambda batch, batch_id: alert_batch(batch, batch_id, model, store, sink, threshold)
+    ).option("checkpointLocation", f"{store}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
@@ -118,11 +60,7 @@ def run_alert_service(
     return q
 
 
-STORED_SCHEMA = f"{ALERT_SCHEMA}, message string, batch_id bigint"
-
-
 def stored_alerts(spark, store: str) -> DataFrame:
     """All alerts the service has stored, one per engine (empty when none)."""
     table = read_table(spark, f"{store}/alerts", STORED_SCHEMA)
     return table.select("id", "seq", "cycle", "p_failure_3p", "message")
-

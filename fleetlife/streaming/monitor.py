@@ -8,15 +8,18 @@ micro-batch, in ``foreachBatch``:
 3. when failures arrived, refits the 2P and 3P models on the history's
    lifetimes plus every streamed failure so far and stores the new model
    version (a failed fit keeps the last good parameters);
-4. rescores all streamed readings with the model in force, selects the
-   alerts not raised before, stores and publishes them;
-5. after a refit, writes a new version of the health report CSV and of
-   the merged lifetimes CSV.
+4. after a refit scores all streamed readings with the new model, else only
+   the batch's own, selects the alerts not raised before, stores and
+   publishes them;
+5. after a refit, writes a new version of the merged lifetimes CSV.
+
+The health report CSV is written when a drain ends, or on request.
 
 Every stored table is partitioned by ``batch_id`` and a batch reads state
 only from earlier batches, so a retried batch gives the same result and a
 restart from the checkpoint neither skips nor repeats a batch.
-Publishing to the alert topic is at least once.
+A replayed batch replaces its alerts in a topic folder; publishing to Kafka
+is at least once.
 """
 
 from __future__ import annotations
@@ -40,8 +43,6 @@ from fleetlife.streaming.store import read_partition, read_table, upto, write_ba
 
 log = logging.getLogger(__name__)
 
-SEED_BATCH = -1
-
 MODEL_SCHEMA = (
     "n bigint, alpha_2p double, beta_2p double, loglik_2p double, status_2p string, "
     "alpha_3p double, beta_3p double, gamma_3p double, loglik_3p double, status_3p string"
@@ -58,16 +59,16 @@ READINGS_TABLE = "seq bigint, id bigint, cycle int, max_cycle int, corrupt_recor
 @dataclass(frozen=True)
 class MonitorConfig:
     """Scoring form, alert policy and threshold; how often the report CSV is
-    rewritten (every ``report_every`` micro-batches, and always when a drain
-    ends).  Rewriting the whole report costs work proportional to all
-    readings so far, so long-running streams raise ``report_every``; the
-    report view (``TelemetryMonitor.report``) is always current."""
+    rewritten: always when a drain ends, and every ``report_every``
+    micro-batches if that is not 0.  Rewriting the whole report costs work
+    proportional to all readings so far; the report view
+    (``TelemetryMonitor.report``) is always current."""
 
     formula: str = WEIBULL
     policy: str = alert_ops.PER_UNIT
     threshold: float = DEFAULT_THRESHOLD
     export_report: bool = True
-    report_every: int = 1
+    report_every: int = 0
 
 
 class TelemetryMonitor:
@@ -90,10 +91,11 @@ class TelemetryMonitor:
         """Store the history's failure lifetimes once per store.
 
         Refits then read this small table instead of scanning the whole
-        history at every micro-batch; it also cuts the lineage.
+        history at every micro-batch; it also cuts the lineage.  A write that
+        was interrupted left no rows and is done again.
         """
         if read_table(self.spark, self.path("history_lifetimes")) is None:
-            failure_lifetimes(self.history).write.mode("errorifexists").parquet(self.path("history_lifetimes"))
+            failure_lifetimes(self.history).write.mode("append").parquet(self.path("history_lifetimes"))
 
     @property
     def history_lifetimes(self) -> DataFrame:
@@ -144,16 +146,6 @@ class TelemetryMonitor:
         fit2, fit3 = fit_weibull_models(None, counts=counts)
         return _model_row(fit2, fit3, previous)
 
-    def seed(self) -> None:
-        """Fit the history alone and store it as the model before any batch.
-
-        Not needed to run: the first micro-batch fits when no model exists.
-        """
-        if self.models() is not None:
-            return
-        row = self._refit(SEED_BATCH, None)
-        write_batch(self.spark.createDataFrame([row], MODEL_SCHEMA), self.path("models"), SEED_BATCH)
-
     # -- the micro-batch -----------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -182,9 +174,10 @@ class TelemetryMonitor:
             model_row = previous
         model = FleetModel.from_row(model_row)
 
+        # Under an unchanged model earlier readings have raised all they can.
         readings = upto(self.readings(), batch_id)
-        self._alert(readings, model, batch_id)
-        if self.config.export_report and batch_id % max(self.config.report_every, 1) == 0:
+        self._alert(readings if refit else readings.where(F.col("batch_id") == batch_id), model, batch_id)
+        if self.config.export_report and self.config.report_every and batch_id % self.config.report_every == 0:
             self.export(batch_id, model, readings)
             self._exported = batch_id
         if refit:
@@ -209,7 +202,7 @@ class TelemetryMonitor:
         write_batch(new, self.path("alerts"), batch_id)
         stored = read_partition(self.spark, self.path("alerts"), batch_id)
         if stored is not None:
-            publish_alerts(stored, self.path("alert_topic"))
+            publish_alerts(stored, self.path("alert_topic"), batch_id)
 
     def history_lifetime_rows(self, batch_id: int) -> DataFrame:
         """All lifetimes known after ``batch_id``: history plus streamed."""

@@ -14,7 +14,8 @@ from fleetlife.plans.oracle_sql import ORACLE_SQL
 from fleetlife.session import new_run_dir
 from fleetlife.sources.tables import read_history, read_messages
 from fleetlife.sources.topics import read_message_stream
-from fleetlife.streaming.alert_service import run_alert_service, stored_alerts
+from fleetlife.sources.outputs import latest_refresh
+from fleetlife.streaming.alert_service import alert_batch, run_alert_service, stored_alerts
 from fleetlife.streaming.monitor import MonitorConfig, TelemetryMonitor
 
 JOBS = {
@@ -189,6 +190,35 @@ def test_hand_sized_alerts_across_a_restart(spark):
     assert spark.read.parquet(f"{store}/alert_topic").count() == 3
 
 
+def test_a_replayed_batch_publishes_its_alerts_once(spark, sf0001):
+    msgs = read_messages(spark, sf0001)
+    model = FleetModel(None, None, 10.0, 1.0, 0.0)
+    store = new_run_dir(spark, "test_replayed_alerts")
+    for _ in range(2):
+        alert_batch(msgs, 0, model, store, f"{store}/alert_topic")
+    stored = stored_alerts(spark, store).count()
+    assert stored > 0
+    assert spark.read.parquet(f"{store}/alert_topic").count() == stored
+
+    monitor = TelemetryMonitor(spark, new_run_dir(spark, "test_replayed_monitor"), read_history(spark, sf0001))
+    monitor.prepare_history()
+    for _ in range(2):
+        monitor.process_batch(msgs, 0)
+    raised = monitor.alerts().count()
+    assert raised > 0
+    assert spark.read.parquet(monitor.path("alert_topic")).count() == raised
+
+
+def test_training_is_not_repeated_after_a_restart(spark, sf0001):
+    store = new_run_dir(spark, "test_training_and_monitoring")
+    first = streams.training_and_monitoring_run(spark, sf0001, store).collect()
+    scores = latest_refresh(spark, f"{store}/scores")
+    second = streams.training_and_monitoring_run(spark, sf0001, store).collect()
+    assert scores is not None
+    assert latest_refresh(spark, f"{store}/scores") == scores
+    assert {r.seq: r for r in first} == {r.seq: r for r in second}
+
+
 def test_no_alerts_is_an_empty_table(spark, sf0001):
     model = FleetModel(None, None, 1e9, 1.0, 0.0)
     store = new_run_dir(spark, "test_no_alerts")
