@@ -83,7 +83,7 @@ class ByteBpe:
         self._single = np.array([ids[bytes([b])] for b in range(256)], np.int32)
         self._pairs = PairTable(self.tokens)
         self._split = regex.compile(pattern)
-        self._memory = PieceMemory(self.encode_pieces)
+        self.memory = PieceMemory(self.encode_pieces)
         self._lengths = np.array([len(t) for t in self.tokens], np.int64)
         self._starts = np.cumsum(self._lengths) - self._lengths
         self._bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
@@ -165,7 +165,7 @@ class ByteBpe:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and each text's offset."""
-        return self._memory([self._split.findall(t) if t else [] for t in texts])
+        return self.memory([self._split.findall(t) if t else [] for t in texts])
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all lists of ids, and each list's offset."""
@@ -200,6 +200,7 @@ def encode_bytes(documents: DataFrame, ranks_path: str, text_column: str = "text
         for batch in text_slices(batches, text_column):
             ids, offsets = coder.encode(batch.column(text_column).to_pylist())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], [*rest, ids_column])
+        coder.memory.clear()  # the worker lives on, for other tasks too
 
     schema = documents.select(*rest).schema.add(ids_column, ArrayType(IntegerType()))
     return documents.select(*rest, documents[text_column].cast("string").alias(text_column)).mapInArrow(run, schema)

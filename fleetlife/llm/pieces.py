@@ -32,9 +32,10 @@ class PieceMemory:
 
     def __init__(self, work: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 250_000):
         self._work, self._most = work, most
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all pieces."""
         self._places: dict[Hashable, int] = {}
         self._values, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
 
@@ -44,7 +45,7 @@ class PieceMemory:
         distinct = set(chain.from_iterable(texts))
         new = [p for p in distinct if p not in self._places]
         if len(self._places) + len(new) > self._most and 10 * len(new) > 9 * len(distinct):
-            self._clear()
+            self.clear()
             new = list(distinct)
         kept = len(self._places), len(self._values)
         if new:

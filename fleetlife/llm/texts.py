@@ -116,7 +116,8 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about ``most`` bytes of text each.
 
-    Rows stay whole: one longer text is a slice of its own.
+    Rows stay whole: one longer text is a slice of its own.  What Arrow no longer
+    needs after a batch goes back to the system, as workers live on between tasks.
     """
     for batch in batches:
         lengths = np.diff(_string_offsets(batch.column(column)))
@@ -128,6 +129,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 <<
             total += n
         if at < batch.num_rows:
             yield batch.slice(at)
+        pa.default_memory_pool().release_unused()
 
 
 def _string_offsets(array: pa.Array) -> np.ndarray:
