@@ -18,7 +18,7 @@ from fleetlife.llm.texts import stored
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Each row as the id of its text, so that results need no join and ids may repeat."""
-    return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"].alias("text"))
+    return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"].alias("text"), docs["lang"].alias("lang"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that the quality rules judge bad."""
-    return quality_votes.judge_quality(_whole_rows(docs), id_column="row").where("kept").select("row.*")
+    words = jobs.abusive_words(spark, docs, data_dir)
+    return quality_votes.judge_quality(_whole_rows(docs), id_column="row", abusive_words=words).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

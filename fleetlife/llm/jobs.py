@@ -1,7 +1,8 @@
 """Ready-made jobs ``(spark, data_dir) -> DataFrame`` over the stored text tables.
 
 Tables in ``data_dir``: ``documents`` (doc_id, text, lang), ``pages`` (page_id,
-url, html), ``benchmark`` (item_id, text).  Each job applies one operator of
+url, html), ``benchmark`` (item_id, text) and, if there are any, ``labels``
+(doc_id, toxic).  Each job applies one operator of
 this package to a whole table and returns a row for each of its rows; long
 results such as token ids come as counts and digests.  Vocabulary files are
 taken from the folder that the environment variable TOKENIZER_DIR names.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +62,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
+def abusive_words(spark: SparkSession, docs: DataFrame, data_dir: str) -> dict[str, tuple[str, ...]] | tuple[str, ...]:
+    """Words of abuse learnt from the ``labels`` of ``docs``, or a fixed list if ``data_dir`` has none."""
+    try:
+        labels = read(spark, data_dir, "labels")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return quality_votes.ABUSIVE_WORDS
+    return quality_votes.learn_abusive_words(docs, labels)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return quality_votes.judge_quality(read(spark, data_dir, "documents"))
+    docs = read(spark, data_dir, "documents")
+    return quality_votes.judge_quality(docs, abusive_words=abusive_words(spark, docs, data_dir))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

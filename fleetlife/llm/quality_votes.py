@@ -4,7 +4,8 @@ Each rule looks at one property of a text and votes good, votes bad or
 abstains.  Nobody labels texts: expectation-maximisation over the observed
 combinations of votes estimates how often each rule votes for good and for bad
 texts, and gives every text the probability that it is good.  Texts below an
-even chance are dropped, as are texts that fail a hard limit.
+even chance are dropped, as are texts that fail a hard limit.  One is abuse: the
+other rules look at a text's form and can't tell whether that vote is right.
 
 Only the table of vote combinations reaches the driver; it has at most
 ``3 ** len(RULES)`` rows, however large the corpus.
@@ -12,6 +13,8 @@ Only the table of vote combinations reaches the driver; it has at most
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +29,13 @@ from fleetlife.llm.texts import hash_words, mix, result_schema, stored, text_sli
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_flagged"]
-#: Insults that mark a text as abusive.
+#: Insults that mark a text as abusive where no labelled texts show which words do.
 ABUSIVE_WORDS = ("idiot", "moron", "stupid", "clown", "worthless", "pathetic", "loser", "trash", "garbage", "disgusting", "dumb", "scum", "fool")
-
-
+#: A beginning of words marks abuse if at least so many toxic texts and this share
+#: of them hold it, so many times the share of other texts that do, and it is so
+#: many times as frequent among their words.
+LEAST_TOXIC, LEAST_TOXIC_SHARE, TIMES_THE_TEXTS, TIMES_THE_WORDS = 3, 0.02, 2, 20
+SHORTEST_BEGINNING = 3
 
 def _least_one(column: str) -> Column:
     return F.greatest(column, F.lit(1))
@@ -48,13 +54,96 @@ RULES = {
 }
 
 
-def _measured(abusive: tuple[str, ...]):
+_LETTER = r"[^\W_]"
+
+
+def _beginnings(text: str, wanted: set[str] | None) -> Counter[str]:
+    """How many words of a text start with each beginning, of those ``wanted`` or of all.
+
+    A shorter word counts whole.  With each beginning, ``wanted`` has its own starts.
+    """
+    uses: Counter[str] = Counter()
+    for word, n in Counter(re.findall(f"{_LETTER}+", text.lower())).items():
+        for k in range(min(SHORTEST_BEGINNING, len(word)), len(word) + 1):
+            if wanted is not None and word[:k] not in wanted:
+                break
+            uses[word[:k]] += n
+    return uses
+
+
+def _count_beginnings(texts: DataFrame, wanted: dict[str, set[str]] | None = None) -> DataFrame:
+    """For each language and beginning, the texts that hold it and the words that start with it."""
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            held: Counter[tuple[str, str]] = Counter()
+            words: Counter[tuple[str, str]] = Counter()
+            for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
+                for beginning, n in _beginnings(text, None if shared.value is None else shared.value.get(lang, set())).items():
+                    held[lang, beginning] += 1
+                    words[lang, beginning] += n
+            langs, beginnings = ([key[i] for key in held] for i in range(2))
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(beginnings, pa.string()), pa.array(held.values(), pa.int64()), pa.array(words.values(), pa.int64())], ["lang", "beginning", "texts", "words"])
+
+    counted = texts.select("text", "lang").mapInArrow(run, "lang string, beginning string, texts bigint, words bigint")
+    return counted.groupBy("lang", "beginning").agg(F.sum("texts").alias("texts"), F.sum("words").alias("words"))
+
+
+def learn_abusive_words(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> dict[str, tuple[str, ...]]:
+    """For each language, what words begin with that occur far more often in toxic texts.
+
+    ``labels`` has the id and ``toxic``, 1 or 0.  Beginnings also cover endings
+    that no labelled text shows.  Only those in a fixed share of the toxic
+    texts of a language reach the driver.
+    """
+    marks = labels.where("toxic IS NOT NULL").groupBy(F.col(id_column).alias("labelled")).agg(F.max("toxic").alias("toxic"))
+    texts = documents.select(F.col(id_column).alias("labelled"), F.col(text_column).cast("string").alias("text"), _language(documents, language_column)).where("text != ''").join(marks, "labelled")
+    sizes = {(r["lang"], r["bad"]): (r["n"], r["chars"]) for r in texts.groupBy("lang", (F.col("toxic") > 0).alias("bad")).agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
+    least = {lang: max(LEAST_TOXIC, LEAST_TOXIC_SHARE * n) for (lang, bad), (n, _) in sizes.items() if bad}
+    if not least:
+        return {}
+    enough = F.create_map(*(F.lit(x) for lang, n in least.items() for x in (lang, float(n))))
+    toxic: dict[str, dict[str, tuple[int, int]]] = {lang: {} for lang in least}
+    for r in _count_beginnings(texts.where("toxic > 0")).where(F.col("texts") >= enough[F.col("lang")]).collect():
+        toxic[r["lang"]][r["beginning"]] = r["texts"], r["words"]
+    others = _count_beginnings(texts.where("toxic <= 0"), {lang: set(found) for lang, found in toxic.items()})
+    clean = {(r["lang"], r["beginning"]): (r["texts"], r["words"]) for r in others.collect()}
+
+    words = {}
+    for lang, found in toxic.items():
+        more_texts, more_chars = (there / here for there, here in zip(sizes.get((lang, False), (0, 0)), sizes[lang, True], strict=True))
+        marked = {}
+        for b, (n, uses) in found.items():
+            clean_texts, clean_uses = clean.get((lang, b), (0, 0))
+            if n * more_texts >= TIMES_THE_TEXTS * clean_texts and uses * more_chars >= TIMES_THE_WORDS * (clean_uses + 1):
+                marked[b] = uses
+        # Where nearly all words go on in the same way, the longer beginning is the more exact one.
+        vague = {b[:k] for b, uses in marked.items() for k in range(SHORTEST_BEGINNING, len(b)) if uses >= 0.9 * marked.get(b[:k], np.inf)}
+        exact = marked.keys() - vague
+        words[lang] = tuple(b if len(b) < SHORTEST_BEGINNING else f"{b}*" for b in sorted(exact) if not any(b[:k] in exact for k in range(SHORTEST_BEGINNING, len(b))))
+    return {lang: found for lang, found in words.items() if found}
+
+
+def _language(documents: DataFrame, column: str) -> Column:
+    return (F.coalesce(F.col(column).cast("string"), F.lit("")) if column in documents.columns else F.lit("")).alias("lang")
+
+
+def _word_pattern(words: set[str]) -> re.Pattern[str]:
+    """Finds whole words in lower-case text; ``*`` stands for any ending."""
+    either = "|".join(re.escape(w.lower()).replace(r"\*", f"{_LETTER}*") for w in sorted(words)) or "(?!)"
+    return re.compile(f"(?<!{_LETTER})(?:{either})(?!{_LETTER})")
+
+
+def _measured(abusive: dict[str, tuple[str, ...]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flagged = hash_words([" ".join(w + end for w in abusive for end in ("", *".,;:!?"))])[0]
+        patterns = {lang: _word_pattern(set(words)) for lang, words in abusive.items()}
+        every = _word_pattern({w for words in abusive.values() for w in words})
         for batch in text_slices(batches, "text"):
             texts = batch.column("text").to_pylist()
+            flagged = [patterns.get(lang, every) for lang in batch.column("lang").to_pylist()]
             words, offsets = hash_words(texts)
-            rows = np.array([_measures(t or "", words[a:b], flagged) for t, a, b in zip(texts, offsets[:-1], offsets[1:], strict=True)], np.int64)
+            rows = np.array([_measures(t or "", words[a:b], f) for t, a, b, f in zip(texts, offsets[:-1], offsets[1:], flagged, strict=True)], np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array(x) for x in rows.reshape(-1, len(MEASURES)).T)], ["doc", *MEASURES])
 
     return run
@@ -67,7 +156,7 @@ _KINDS[2] = [chr(b).isalpha() if b < 128 else b >= 0xC0 for b in range(256)]
 _KINDS[3, 65:91] = True
 
 
-def _measures(text: str, words: np.ndarray, flagged: np.ndarray) -> list[int]:
+def _measures(text: str, words: np.ndarray, flagged: re.Pattern[str]) -> list[int]:
     """The values of ``MEASURES`` for one text and its word hashes."""
     counts = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
     chars, symbols, letters, capitals = (_KINDS @ counts).tolist()
@@ -80,7 +169,7 @@ def _measures(text: str, words: np.ndarray, flagged: np.ndarray) -> list[int]:
         for k in range(3):
             inside[at + k] = True
         repeated = int(inside.sum())
-    abusive = int(np.isin(words, flagged).sum()) if len(flagged) else 0
+    abusive = sum(1 for _ in flagged.finditer(text.lower()))
     return [len(words), chars, symbols, len(lines) - len(set(lines)), repeated, len(lines), letters, capitals, abusive]
 
 
@@ -121,16 +210,19 @@ def fit_votes(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.ndarray
     return belongs[:, 0]
 
 
-def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", abusive_words: tuple[str, ...] = ABUSIVE_WORDS) -> DataFrame:
+def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", abusive_words: tuple[str, ...] | dict[str, tuple[str, ...]] = ABUSIVE_WORDS, language_column: str = "lang") -> DataFrame:
     """Measure, vote on and judge every text.
 
     Returns one row for each input row: the id, the measures, ``base_failed``
     (fewer than 50 words, or over half of them in repeated windows),
     ``p_good`` and ``kept``.  Null and empty texts have no words and fail.
-    Rows that repeat an id are judged one by one.  Other columns are ignored.
+    Rows that repeat an id are judged one by one.  ``abusive_words`` holds for all
+    texts or, as ``learn_abusive_words`` returns it, by language; texts in any other
+    language are compared with the words of all.  Other columns are ignored.
     """
-    texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
-    measured = texts.mapInArrow(_measured(tuple(w.lower() for w in abusive_words)), result_schema(documents, id_column, ", ".join(f"{m} bigint" for m in MEASURES)))
+    by_language = abusive_words if isinstance(abusive_words, dict) else {"": tuple(abusive_words)}
+    texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"), _language(documents, language_column))
+    measured = texts.mapInArrow(_measured(by_language), result_schema(documents, id_column, ", ".join(f"{m} bigint" for m in MEASURES)))
     code = sum((F.coalesce(vote(name), F.lit(0)) + 1) * 3**k for k, name in enumerate(RULES))
     measured = stored(measured.withColumn("votes", code.cast("int")), "quality_votes/measures")
 
@@ -141,4 +233,4 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     judged = measured.join(F.broadcast(verdicts), "votes", "left").withColumn("p_good", F.when(F.col("n_words") > 0, F.col("p_good")).otherwise(0.0))
-    return judged.select(F.col("doc").alias(id_column), *MEASURES, failed.alias("base_failed"), "p_good", (~failed & (F.col("p_good") >= 0.5)).alias("kept"))
+    return judged.select(F.col("doc").alias(id_column), *MEASURES, failed.alias("base_failed"), "p_good", (~failed & (vote("abuse") >= 0) & (F.col("p_good") >= 0.5)).alias("kept"))

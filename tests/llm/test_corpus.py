@@ -109,6 +109,27 @@ def test_quality_measures_and_verdicts(spark):
     assert quality_votes.judge_quality(table(spark, good).where("false")).count() == 0
 
 
+def test_abusive_words_are_learnt_for_each_language(spark):
+    rng = random.Random(6)
+    endings = [sentences(rng, words=1) for _ in range(400)]
+
+    def insulting(i):  # made-up insults "zwock...", each with an ending of its own
+        return " ".join(w if k % 9 else f"Zwock{endings[(i * 14 + k // 9) % 400]}##!" for k, w in enumerate(sentences(rng).split()))
+
+    clean = [(i, sentences(rng), "ab"[i % 2]) for i in range(120)]
+    rude = [(200 + i, insulting(i), "b") for i in range(16)]
+    docs = table(spark, [*clean, *rude])
+    labels = spark.createDataFrame([*((i, 0) for i, _, _ in clean), *((i, 1) for i, _, _ in rude[:8])], "doc_id bigint, toxic int")
+    words = quality_votes.learn_abusive_words(docs, labels)
+    assert words.keys() == {"b"} and any(w.startswith("zwock") for w in words["b"])
+    found = {r.doc_id: r for r in quality_votes.judge_quality(docs, abusive_words=words).collect()}
+    assert all(found[i].kept for i, _, _ in clean) and not any(found[i].kept for i, _, _ in rude)
+    assert quality_votes.learn_abusive_words(docs, labels.where("toxic = 0")) == {}
+    # Made-up insults with several marks behind them.
+    marked = table(spark, [(1, "You idiot### and LOSER!! of foolproof plans", "a")])
+    assert quality_votes.judge_quality(marked).first().n_flagged == 2
+
+
 def test_leaks_need_consistent_slots(spark):
     item = "Every day Tom buys 12 apples and gives Anna 5 kg of them before 3 hours pass"
     other = "every day Tim buys 7 apples and gives Eve {} km of them before 2 hours pass"
