@@ -2,9 +2,9 @@
 
 Texts are turned into templates: numbers, names and units of measure become
 typed slots.  Windows of template words are joined with those of the benchmark
-by hash.  A passage then only counts if its slots were filled consistently: the
-same value on one side always stands for the same value on the other.  A text
-that holds enough of an item's windows leaks the item.
+by hash.  A window counts if its slots are unchanged or filled as in most of its
+passage: there a value of the item always stands for the same value of the text.
+A text that holds enough of an item's windows leaks the item.
 
 Everything is built from Spark's own functions.
 """
@@ -18,6 +18,8 @@ from fleetlife.llm.texts import stored
 
 #: Words of a window, and the share of an item's windows that makes a leak.
 WINDOW, LEAST_SHARE = 8, 0.34
+#: Values of an item that may stand for one value of the text.
+MOST_SHARED = 2
 #: A benchmark with up to this many windows is sent to every task (under 50 MB);
 #: a larger one is joined by shuffling both sides.
 BROADCAST_WINDOWS = 1_000_000
@@ -56,14 +58,24 @@ def _windows(texts: DataFrame, place: str) -> DataFrame:
     return words.select(*rest, F.posexplode(hashes).alias(place, "window"))
 
 
-def _fillings(mine: Column, theirs: Column) -> Column:
-    """The slot values of one window beside those of the other."""
-    return F.filter(F.arrays_zip(mine.alias("a"), theirs.alias("b")), lambda p: p["a"].rlike(f"^[{NUMBER}{NAME}{UNIT}]"))
+def _fillings(mine: Column, theirs: Column, first: Column) -> Column:
+    """Place in the item and both values of each slot in a window that starts at ``first``."""
+    both = F.transform(F.arrays_zip(mine.alias("a"), theirs.alias("b")), lambda p, i: F.struct((first + i).alias("at"), p["a"].alias("a"), p["b"].alias("b")))
+    return F.filter(both, lambda p: p["a"].rlike(f"^[{NUMBER}{NAME}{UNIT}]"))
 
 
-def _consistent(pairs: Column) -> Column:
-    """Whether each value on one side stands for one value on the other."""
-    return (F.size(F.array_distinct(pairs["a"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["b"])) == F.size(pairs))
+def _usual_fillings(slots: Column) -> Column:
+    """The most frequent text value of each item value in a passage.
+
+    Two item values may have become the same by chance; a text value that
+    stands for more of them shows no re-parameterised item and is left out.
+    """
+    pairs = F.transform(slots, lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b")))
+    counted = F.transform(F.array_distinct(pairs), lambda p: F.struct(p["a"].alias("a"), F.size(F.filter(pairs, lambda q: q == p)).alias("n"), (p["a"] == p["b"]).alias("same"), p["b"].alias("b")))
+    # Sorted by item value and frequency, the last of each item value is its most frequent one.
+    ordered = F.array_sort(counted)
+    most = F.filter(ordered, lambda p, i: ~F.get(ordered, i + 1)["a"].eqNullSafe(p["a"]))
+    return F.transform(most, lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b")))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
@@ -91,11 +103,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     both = likely.join(filled, "item").withColumnRenamed("doc", "d").join(own, F.col("d").eqNullSafe(F.col("doc")))
     pairs = both.select("doc", "version", "item", "total", "item_words", "doc_words", F.explode("hits").alias("hit"))
     mine, theirs = (F.slice(f"{side}_words", F.col(f"hit.{side}_at") + 1, WINDOW) for side in ("item", "doc"))
-    # Windows the same distance apart are one passage, whose slots have to agree throughout.
-    windows = pairs.select("doc", "version", "item", "total", "hit.item_at", (F.col("hit.doc_at") - F.col("hit.item_at")).alias("shift"), _fillings(mine, theirs).alias("pairs"))
-    passages = windows.groupBy("doc", "version", "item", "total", "shift").agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
-    same = F.forall("pairs", lambda p: p["a"] == p["b"])
-    found = passages.where(_consistent(F.col("pairs"))).groupBy("doc", "item", "total").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("bigint").alias("n_windows"), F.bool_or(same).alias("verbatim")).where(enough)
+    # Windows the same distance apart are one passage.
+    windows = pairs.select("doc", "version", "item", "total", "hit.item_at", (F.col("hit.doc_at") - F.col("hit.item_at")).alias("shift"), _fillings(mine, theirs, F.col("hit.item_at")).alias("slots"))
+    passages = windows.groupBy("doc", "version", "item", "total", "shift").agg(F.collect_list(F.struct("item_at", "slots")).alias("windows"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
+    passages = passages.withColumn("usual", _usual_fillings(F.col("slots")))
+    passages = passages.withColumn("usual", F.filter("usual", lambda p: F.size(F.filter("usual", lambda q: q["b"] == p["b"])) <= MOST_SHARED))
+    unchanged = F.forall("window.slots", lambda p: p["a"] == p["b"])
+    as_usual = F.forall("window.slots", lambda p: F.array_contains("usual", F.struct(p["a"].alias("a"), p["b"].alias("b"))))
+    same = F.forall("slots", lambda p: p["a"] == p["b"])
+    kept = passages.select("doc", "item", "total", "usual", same.alias("same"), F.explode("windows").alias("window")).where(unchanged | as_usual)
+    found = kept.groupBy("doc", "item", "total").agg(F.countDistinct("window.item_at").alias("n_windows"), F.bool_or("same").alias("verbatim")).where(enough)
     return found.select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "n_windows", (F.col("n_windows") / F.col("total")).alias("share"), "verbatim")
 
 

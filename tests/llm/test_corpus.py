@@ -141,6 +141,14 @@ def test_leaks_need_consistent_slots(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
 
 
+def test_one_deviating_slot_costs_only_its_windows(spark):
+    item = "In the morning Anna takes 12 apples from the big basket near the door and then Anna walks with 5 friends to the old market where Anna sells all of them"
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    docs = table(spark, [(1, item.replace("then Anna", "then Eva"), "a"), (2, item.replace("12", "7").replace("5", "7"), "a")])
+    found = {r.doc_id: (r.n_windows, r.share) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found.keys() == {1, 2} and found[1][1] < 1 and found[2][1] == 1
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = jobs.read(spark, folder, "documents").limit(60)
