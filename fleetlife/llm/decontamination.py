@@ -27,32 +27,29 @@ BROADCAST_WINDOWS = 1_000_000
 UNITS = "mm cm km kg mg ml kb mb gb kwh mph usd eur percent dollars euros cents pounds miles meters metres grams litres liters seconds minutes hours days weeks months years degrees".split()
 #: Signs of the slots: private characters, which texts don't use.
 NUMBER, NAME, UNIT = "\uE000", "\uE001", "\uE002"
-SLOTS = (
-    (r"\d[\p{L}\d]*", NUMBER),
-    (r"(?<=\p{Ll} )\p{Lu}\p{Ll}+", NAME),
-    (rf"(?i)\b(?:{'|'.join(UNITS)})\b", UNIT),
-)
+#: Capitalised words wherever they stand, and only those after a lower-case word.
+ANY_CAPITALISED, CAPITALISED_INSIDE = r"(?<![\p{L}\d])\p{Lu}\p{Ll}+", r"(?<=\p{Ll} )\p{Lu}\p{Ll}+"
 
 
-def template_words(text: Column, keep_values: bool = False) -> Column:
+def template_words(text: Column, keep_values: bool = False, names: str = ANY_CAPITALISED) -> Column:
     """Lower-cased words, with a sign for a number, name or unit.
 
     With ``keep_values`` the word follows its sign.  A number keeps no decimal
-    or thousands separators; a name is a capitalised word after a lower-case one.
+    or thousands separators; a name is whatever matches ``names``.
     """
     text = F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "")
-    for pattern, sign in SLOTS:
+    for pattern, sign in ((r"\d[\p{L}\d]*", NUMBER), (names, NAME), (rf"(?i)\b(?:{'|'.join(UNITS)})\b", UNIT)):
         text = F.regexp_replace(text, pattern, f"{sign}$0" if keep_values else sign)
     return F.array_remove(F.split(F.lower(text), r"[\s\p{Punct}]+"), "")
 
 
-def _windows(texts: DataFrame, place: str) -> DataFrame:
+def _windows(texts: DataFrame, place: str, names: str = ANY_CAPITALISED) -> DataFrame:
     """``texts`` without the text, with a row for each window's place and hash.
 
     Fewer words than a window has are one window; no words are none.
     """
     rest = [c for c in texts.columns if c != "text"]
-    words = texts.select(*rest, template_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    words = texts.select(*rest, template_words(F.col("text"), names=names).alias("words")).where(F.size("words") > 0)
     places = F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW, F.lit(0)))
     hashes = F.transform(places, lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WINDOW))))
     return words.select(*rest, F.posexplode(hashes).alias(place, "window"))
@@ -60,8 +57,10 @@ def _windows(texts: DataFrame, place: str) -> DataFrame:
 
 def _fillings(mine: Column, theirs: Column, first: Column) -> Column:
     """Place in the item and both values of each slot in a window that starts at ``first``."""
+    signs = f"^[{NUMBER}{NAME}{UNIT}]+"
     both = F.transform(F.arrays_zip(mine.alias("a"), theirs.alias("b")), lambda p, i: F.struct((first + i).alias("at"), p["a"].alias("a"), p["b"].alias("b")))
-    return F.filter(both, lambda p: p["a"].rlike(f"^[{NUMBER}{NAME}{UNIT}]"))
+    slots = F.filter(both, lambda p: p["a"].rlike(signs))
+    return F.transform(slots, lambda p: F.struct(p["at"].alias("at"), F.regexp_replace(p["a"], signs, "").alias("a"), F.regexp_replace(p["b"], signs, "").alias("b")))
 
 
 def _usual_fillings(slots: Column) -> Column:
@@ -88,7 +87,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     """
     texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text")).where("text IS NOT NULL")
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).cast("string").alias("text")).where("text IS NOT NULL")
-    asked = _windows(items, "item_at")
+    # A text may hold the item without capitals where its sentences start.
+    asked = _windows(items, "item_at").union(_windows(items, "item_at", CAPITALISED_INSIDE)).distinct()
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     hits = _windows(texts, "doc_at").join(asked, "window").select("doc", "item", "doc_at", "item_at")

@@ -149,6 +149,15 @@ def test_one_deviating_slot_costs_only_its_windows(spark):
     assert found.keys() == {1, 2} and found[1][1] < 1 and found[2][1] == 1
 
 
+def test_names_that_open_sentences_are_slots(spark):
+    item = "Tom buys 12 apples at the market. Tom gives 5 apples to his friend. Tom then eats 3 of the apples."
+    plain = "Every basket at the market holds 12 red apples. They are sold before noon."
+    benchmark = spark.createDataFrame([(1, item), (2, plain)], "item_id bigint, text string")
+    docs = table(spark, [(1, item.replace("Tom", "Eve").replace("12", "9").replace("5", "4"), "a"), (2, plain.lower(), "a")])
+    found = {(r.doc_id, r.item_id): (r.share, r.verbatim) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1): (1.0, False), (2, 2): (1.0, True)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = jobs.read(spark, folder, "documents").limit(60)
