@@ -11,24 +11,31 @@ expressions, so they work on batch tables and streams alike.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlife.schema import FLOAT_COLUMNS, JSON_KEYS, TELEMETRY_COLUMNS
 
-_END = "_end"
-
-# A payload is read as the first element of an array that closes with a marker
-# object: only a single JSON object leaves exactly these two elements.
-_JSON_SCHEMA = T.ArrayType(T.StructType([T.StructField(JSON_KEYS[c], T.DoubleType()) for c in TELEMETRY_COLUMNS] + [T.StructField(_END, T.IntegerType())]))
+_FIELDS = [T.StructField(JSON_KEYS[c], T.DoubleType()) for c in TELEMETRY_COLUMNS]
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+#: Whole numbers up to this one are exact as doubles.
+_EXACT = 2**53
+
 
+def _parsed(text: Column, valid: Column) -> tuple[Column, str]:
+    """The payload and a closing marker as an array of structs, and the marker's key.
 
-def _parsed(text: Column, valid: Column) -> Column:
-    """The payload and the closing marker as an array of structs."""
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
-    return F.from_json(F.when(valid, marked), _JSON_SCHEMA, _JSON_OPTIONS)
+    A payload is read as the first element of an array that closes with a marker
+    object: only a single JSON object leaves exactly these two elements.  The
+    marker's key is new in every call, so no payload can hold it.
+    """
+    end = f"end_{uuid.uuid4().hex}"
+    schema = T.ArrayType(T.StructType([*_FIELDS, T.StructField(end, T.IntegerType())]))
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{end}":1}}]'))
+    return F.from_json(F.when(valid, marked), schema, _JSON_OPTIONS), end
 
 
 def _whole(x: Column, type_name: str) -> Column:
@@ -36,15 +43,21 @@ def _whole(x: Column, type_name: str) -> Column:
     return F.when(x == F.floor(x), x.try_cast(type_name))
 
 
-def _fields(text: Column, valid: Column, parsed: Column) -> list[Column]:
+def _whole_id(text: Column, x: Column) -> Column:
+    """An engine id; beyond the exact doubles it is read again from the payload's digits."""
+    digits = F.get_json_object(text, "$.id").try_cast("decimal(38,6)")
+    return F.when(F.abs(x) < _EXACT, _whole(x, "bigint")).when(x.isNotNull() & (digits == F.floor(digits)), digits.try_cast("bigint"))
+
+
+def _fields(text: Column, valid: Column, parsed: Column, end: str) -> list[Column]:
     """The 27 typed columns and ``corrupt_record`` from a parsed payload."""
     first, last = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
-    is_object = F.coalesce(valid & (F.size(parsed) == 2) & first.isNotNull() & (last[_END] == 1), F.lit(False))
+    is_object = F.coalesce(valid & (F.size(parsed) == 2) & first.isNotNull() & (last[end] == 1), F.lit(False))
     cols: list[Column] = []
     for c in TELEMETRY_COLUMNS:
         raw = F.when(is_object, first[JSON_KEYS[c]])
         if c == "id":
-            out = _whole(raw, "bigint")
+            out = _whole_id(text, raw)
         elif c in ("cycle", "max_cycle"):
             out = _whole(raw, "int")
         else:
@@ -64,8 +77,9 @@ def with_decoded(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """``messages`` and the 27 typed telemetry columns plus ``corrupt_record`` of each payload, parsed once."""
     text = F.col(value).cast("string")
     valid = F.is_valid_utf8(text)
-    staged = messages.withColumns({"_text": text, "_valid": valid, "_parsed": _parsed(text, valid)})
-    return staged.select(*messages.columns, *_fields(F.col("_text"), F.col("_valid"), F.col("_parsed")))
+    parsed, end = _parsed(text, valid)
+    staged = messages.withColumns({"_text": text, "_valid": valid, "_parsed": parsed})
+    return staged.select(*messages.columns, *_fields(F.col("_text"), F.col("_valid"), F.col("_parsed"), end))
 
 
 def decode_telemetry(messages: DataFrame, value: str = "msg_value", seq: str = "msg_offset") -> DataFrame:
@@ -78,14 +92,14 @@ def decode_telemetry(messages: DataFrame, value: str = "msg_value", seq: str = "
     """
     text = F.col(value).cast("string")
     valid = F.is_valid_utf8(text)
-    parsed = _parsed(text, valid)
+    parsed, end = _parsed(text, valid)
     staged = messages.select(
         F.col(seq).cast("bigint").alias("seq"),
         text.alias("_text"),
         valid.alias("_valid"),
         parsed.alias("_parsed"),
     )
-    return staged.select("seq", *_fields(F.col("_text"), F.col("_valid"), F.col("_parsed")))
+    return staged.select("seq", *_fields(F.col("_text"), F.col("_valid"), F.col("_parsed"), end))
 
 
 def encode_telemetry_value(df: DataFrame) -> Column:

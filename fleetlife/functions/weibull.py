@@ -104,6 +104,12 @@ def pdf_3p(t, alpha, beta, gamma=0.0) -> Column:
     )
 
 
+def cumulative_hazard(t, alpha, beta, gamma=0.0) -> Column:
+    """((t - gamma)/alpha)^beta, the failures to expect up to t; 0 up to the location."""
+    t, alpha, beta, gamma = as_col(t), as_col(alpha), as_col(beta), as_col(gamma)
+    return F.when(_invalid(t, alpha, beta, gamma), null_double()).when(t <= gamma, F.lit(0.0)).otherwise(F.pow((t - gamma) / alpha, beta))
+
+
 def conditional_failure(t, horizon, alpha, beta, gamma=0.0) -> Column:
     """Probability of failing within ``horizon`` more cycles, given survival to t.
 

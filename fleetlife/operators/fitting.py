@@ -1,8 +1,10 @@
 """Maximum-likelihood Weibull fits computed with Spark aggregations.
 
 The lifetimes never leave the cluster.  They are first reduced to
-``(t, w)``: each distinct positive lifetime with its multiplicity.  A fit
-is then a short sequence of grouped aggregations over that table, each one
+``(t, w)``: each distinct positive lifetime with its multiplicity.  Engines
+still running can take part with the age they have reached: a third column
+``d`` then says how many of the ``w`` engines at ``t`` failed there, and the
+others count as having survived to ``t``.  A fit is then a short sequence of grouped aggregations over that table, each one
 evaluating a bounded grid of candidate parameters:
 
 * **2P** (scale alpha, shape beta).  For a shape beta the likelihood is
@@ -104,6 +106,16 @@ def lifetime_counts(life: DataFrame, column: str = "lifetime") -> DataFrame:
     )
 
 
+def censored_counts(lifetimes: DataFrame) -> DataFrame:
+    """Distinct ages ``t`` with the engines ``w`` that reached them and the failures ``d`` there.
+
+    ``lifetimes`` has an age ``t``, how often it occurs ``n`` and ``failed``:
+    whether it ended in a failure.
+    """
+    usable = lifetimes.select(F.col("t").cast("double").alias("t"), "n", "failed").where(valid_lifetime("t"))
+    return usable.groupBy("t").agg(F.sum("n").alias("w"), F.sum(F.when(F.col("failed"), F.col("n")).otherwise(0)).alias("d"))
+
+
 def spread(counts: DataFrame) -> DataFrame:
     """Spread the (usually small) count table over the available cores.
 
@@ -112,6 +124,8 @@ def spread(counts: DataFrame) -> DataFrame:
     round-robin repartition keeps the passes parallel.
     """
     n = counts.sparkSession.sparkContext.defaultParallelism
+    if "d" not in counts.columns:
+        counts = counts.withColumn("d", F.col("w"))  # every lifetime ended in a failure
     return counts.repartition(max(1, int(n)))
 
 
@@ -122,19 +136,25 @@ class _Stats:
     tmin: float | None
     tmax: float | None
     beta0: float | None  # log-moment estimate of the shape, to seed brackets
-    mean: float | None
+    total: float | None  # sum of all ages, and how many there are
+    at_risk: int
+
+    def mean_beyond(self, gamma: float) -> float:
+        """At most the scale that is optimal for shape 1 at this location."""
+        return (self.total - self.at_risk * gamma) / self.n
 
 
 def _stats(counts: DataFrame) -> _Stats:
     lt = F.log("t")
     row = counts.agg(
-        F.sum("w").alias("n"),
-        F.count(F.lit(1)).alias("nd"),
-        F.min("t").alias("tmin"),
+        F.sum("d").alias("n"),
+        F.count_if(F.col("d") > 0).alias("nd"),
+        F.min(F.when(F.col("d") > 0, F.col("t"))).alias("tmin"),
         F.max("t").alias("tmax"),
         F.sum(F.col("w") * F.col("t")).alias("total"),
-        F.sum(F.col("w") * lt).alias("s1"),
-        F.sum(F.col("w") * lt * lt).alias("s2"),
+        F.sum("w").alias("at_risk"),
+        F.sum(F.col("d") * lt).alias("s1"),
+        F.sum(F.col("d") * lt * lt).alias("s2"),
     ).first()
     n = int(row["n"] or 0)
     beta0 = None
@@ -143,7 +163,7 @@ def _stats(counts: DataFrame) -> _Stats:
         var = max(row["s2"] - n * mean * mean, 0.0) / (n - 1)
         if var > 0:
             beta0 = math.pi / math.sqrt(6.0 * var)
-    return _Stats(n, int(row["nd"] or 0), row["tmin"], row["tmax"], beta0, row["total"] / n if n else None)
+    return _Stats(n, int(row["nd"] or 0), row["tmin"], row["tmax"], beta0, row["total"], int(row["at_risk"] or 0))
 
 
 # ---------------------------------------------------------------------------
@@ -160,7 +180,7 @@ class _Point:
     s0: float
     s1: float
     s2: float
-    l1: float  # sum w ln u, independent of beta
+    l1: float  # sum d ln u, independent of beta
 
     def g(self, n: int) -> float:
         return self.s1 / self.s0 - 1.0 / self.beta - self.l1 / n
@@ -193,11 +213,14 @@ def _grid_sums(
     # per location, then fan out over the candidate shapes.
     per_location = counts.select(
         F.col("w").cast("double").alias("w"),
+        F.col("d").cast("double").alias("d"),
         F.explode(F.sequence(F.lit(0), F.lit(n_g - 1))).alias("j"),
         F.col("t"),
     ).select(
         "w",
+        "d",
         "j",
+        # NULL, and so left out, for engines still running below the location.
         F.log((F.col("t") - gam) / (F.lit(float(tmax)) - gam)).alias("lu"),
         lnlo.alias("lnlo"),
         step.alias("step"),
@@ -206,14 +229,14 @@ def _grid_sums(
     beta = F.exp(F.col("lnlo") + k.cast("double") * F.col("step"))
     e = F.col("w") * F.exp(beta * F.col("lu"))
     return (
-        per_location.select("w", "j", "lu", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("k"), "lnlo", "step")
-        .select("j", "k", "w", "lu", e.alias("e"))
+        per_location.select("w", "d", "j", "lu", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("k"), "lnlo", "step")
+        .select("j", "k", "d", "lu", e.alias("e"))
         .groupBy("j", "k")
         .agg(
             F.sum("e").alias("s0"),
             F.sum(F.col("e") * F.col("lu")).alias("s1"),
             F.sum(F.col("e") * F.col("lu") * F.col("lu")).alias("s2"),
-            F.sum(F.col("w") * F.col("lu")).alias("l1"),
+            F.sum(F.col("d") * F.col("lu")).alias("l1"),
         )
     )
 
@@ -361,7 +384,8 @@ def fit_weibull_models(
     """Fit the 2P and the 3P model of one bag of lifetimes together.
 
     ``life`` holds one row per lifetime in ``column``; NULL, NaN,
-    non-positive and infinite values are left out.  Both fits share their
+    non-positive and infinite values are left out.  ``counts`` can be given
+    instead, with engines still running in it (``censored_counts``).  Both fits share their
     passes (location 0 is the 2P problem).  Returns ``(fit2, fit3)``.
     """
     if counts is None:
@@ -512,7 +536,8 @@ def _fit_both(counts: DataFrame):
         searches, border = [(best, _best)], _border(solved, st)
         if border is not None and border is not best:
             beyond = next(s.gamma for s in solved if s.gamma > border.gamma)
-            if -st.n * (math.log(st.mean - beyond) + 1) > best.loglik_estimate(st.n, st.tmax):
+            scale = st.mean_beyond(beyond)
+            if scale <= 0 or -st.n * (math.log(scale) + 1) > best.loglik_estimate(st.n, st.tmax):
                 searches.append((border, _border))
         beta_2p, found = two.beta, []
         for at, pick in searches:

@@ -24,7 +24,7 @@ def _bucket_of(key: str, cuts: list[float]) -> "F.Column":
 
 def exclusive_scan(
     df: DataFrame,
-    key: str,
+    key: str | tuple[str, ...],
     value: str,
     how: str = "sum",
     out: str = "before",
@@ -33,7 +33,8 @@ def exclusive_scan(
 ) -> DataFrame:
     """Add ``out``: the sum (or max) of ``value`` over all rows with a smaller ``key``.
 
-    Keys must be unique and non-NULL.  ``initial`` seeds the scan (for a
+    Keys must be unique, and a single key non-NULL.  Several columns order the
+    rows one after another; the first one splits the order into buckets.  ``initial`` seeds the scan (for a
     maximum it is a lower bound; for a sum it is added).  ``df`` is evaluated
     once and stored under the checkpoint root; by default there are as many
     buckets as the cluster runs tasks, and at least 8.  Rows are never
@@ -42,6 +43,8 @@ def exclusive_scan(
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
+    keys = [key] if isinstance(key, str) else list(key)
+    key = keys[0]
     spark, schema, path = df.sparkSession, df.schema, new_run_dir(df.sparkSession, "scan")
     df.write.parquet(path)
     df = spark.read.schema(schema).parquet(path)
@@ -63,7 +66,7 @@ def exclusive_scan(
                 running = running + v
             else:
                 running = max(running, v)
-    w = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     within = (F.sum(value) if how == "sum" else F.max(value)).over(w)
     carry_col = F.element_at(F.array(*[F.lit(c) for c in carry]), F.col("_bucket") + 1)
     if how == "sum":

@@ -46,18 +46,19 @@ def snapshot_during_run(spark: SparkSession, data_dir: str, source: str | None =
     Starts the readings stream one file per micro-batch, takes a snapshot
     of the readings table as soon as the first micro-batch is committed
     (per-engine reading counts and last cycle, with the number of batches
-    committed at that moment), then lets the stream finish.
+    in the snapshot), then lets the stream finish.
     """
     root = new_run_dir(spark, "snapshot")
     checkpoint_root(spark)
     messages = read_message_stream(spark, source or topic_source(data_dir), max_files_per_trigger=1)
-    stream = ingest.readings_stream(messages)
+    stream = ingest.with_ingest_time(ingest.readings_stream(messages))
     q = ingest.append_to_table(stream, f"{root}/readings", f"{root}/checkpoint", available_now=False)
     try:
         while not q.recentProgress and q.isActive:
             q.awaitTermination(0.2)
         snap = ingest.snapshot_table(spark, f"{root}/readings", stream.schema)
-        batches = len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0]) or 1
+        # All rows of a micro-batch carry its processing time.
+        batches = snap.agg(F.countDistinct("ingest_time")).first()[0]
         rows = (
             snap.groupBy("id")
             .agg(F.count(F.lit(1)).alias("readings"), F.max("cycle").alias("last_cycle"))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlife.streaming.store import has_no_files
+
 
 def _data(path: str, refresh: int, attempt: str) -> str:
     return f"{path.rstrip('/')}/data/refresh={int(refresh)}/attempt={attempt}"
@@ -45,8 +47,10 @@ def latest_refresh(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """The newest committed (version, attempt) of an output, or None."""
     try:
         commits = spark.read.parquet(_commits(path))
-    except AnalysisException:  # no commit yet
-        return None
+    except AnalysisException as error:
+        if not has_no_files(error):
+            raise
+        return None  # no commit yet
     row = commits.agg(F.max_by(F.struct("refresh", "attempt"), F.struct("refresh", "committed_at")).alias("c")).first()
     if row is None or row["c"] is None:
         return None

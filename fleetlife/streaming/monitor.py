@@ -11,9 +11,9 @@ micro-batch, in ``foreachBatch``:
 4. after a refit scores all streamed readings with the new model, else only
    the batch's own, selects the alerts not raised before, stores and
    publishes them;
-5. after a refit, writes a new version of the merged lifetimes CSV.
 
-The health report CSV is written when a drain ends, or on request.
+The health report CSV and the merged lifetimes CSV are written when a drain
+ends, or on request.
 
 Every stored table is partitioned by ``batch_id`` and a batch reads state
 only from earlier batches, so a retried batch gives the same result and a
@@ -30,13 +30,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.functions.telemetry import decode_telemetry
+from fleetlife.functions.telemetry import with_decoded
 from fleetlife.functions.weibull import WEIBULL
 from fleetlife.operators import alerts as alert_ops
 from fleetlife.operators.failures import failure_lifetimes, is_failure
 from fleetlife.operators.fitting import KEPT_LAST, WeibullFit, fit_weibull_models, lifetime_counts
 from fleetlife.operators.scoring import DEFAULT_THRESHOLD, FleetModel, health_report
-from fleetlife.schema import LIFETIME_SCHEMA, REPORT_CSV_COLUMNS, REPORT_CSV_SCHEMA
+from fleetlife.schema import LIFETIME_SCHEMA, MESSAGE_SCHEMA, REPORT_CSV_COLUMNS, REPORT_CSV_SCHEMA
 from fleetlife.sources.outputs import latest_refresh, read_latest_csv, write_refresh_csv
 from fleetlife.sources.topics import publish_alerts
 from fleetlife.streaming.store import read_partition, read_table, upto, write_batch
@@ -53,7 +53,7 @@ ALERTS_TABLE = (
     "gamma_3p double, message string, batch_id bigint"
 )
 FAILURES_TABLE = "seq bigint, id bigint, lifetime int, batch_id bigint"
-READINGS_TABLE = "seq bigint, id bigint, cycle int, max_cycle int, corrupt_record string, batch_id bigint"
+READINGS_TABLE = "seq bigint, id bigint, cycle int, max_cycle int, corrupt_record string"
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,8 @@ class MonitorConfig:
     threshold: float = DEFAULT_THRESHOLD
     export_report: bool = True
     report_every: int = 0
+    # Arrival order of the readings; alerts.BY_TIME for a topic with several partitions.
+    order: tuple[str, ...] = alert_ops.BY_OFFSET
 
 
 class TelemetryMonitor:
@@ -115,7 +117,13 @@ class TelemetryMonitor:
     # -- tables ------------------------------------------------------------
     def readings(self) -> DataFrame:
         """Every reading stored so far (empty before the first one)."""
-        return read_table(self.spark, self.path("readings"), READINGS_TABLE)
+        order = "".join(f", {c} {MESSAGE_SCHEMA[c].dataType.simpleString()}" for c in self.config.order if c != "seq")
+        return read_table(self.spark, self.path("readings"), f"{READINGS_TABLE}{order}, batch_id bigint")
+
+    @property
+    def reading_columns(self) -> list[str]:
+        """What is stored of every reading, with what orders it."""
+        return list(dict.fromkeys(["seq", "id", "cycle", "max_cycle", "corrupt_record", *self.config.order]))
 
     def failures(self) -> DataFrame:
         """Every streamed failure stored so far (empty when none arrived)."""
@@ -149,7 +157,7 @@ class TelemetryMonitor:
     # -- the micro-batch -----------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        decoded = decode_telemetry(batch).select("seq", "id", "cycle", "max_cycle", "corrupt_record").persist()
+        decoded = with_decoded(batch).withColumnRenamed("msg_offset", "seq").select(*self.reading_columns).persist()
         try:
             # Sorted by cycle, each file's row groups cover narrow cycle
             # ranges, so the alert filter (cycle above a threshold) skips most.
@@ -158,7 +166,6 @@ class TelemetryMonitor:
             write_batch(fails, self.path("failures"), batch_id)
         finally:
             decoded.unpersist()
-        # A batch without failures writes no partition.
         new_failures = read_partition(spark, self.path("failures"), batch_id) is not None
 
         if self._in_force is not None and self._in_force[0] < batch_id:
@@ -180,9 +187,6 @@ class TelemetryMonitor:
         if self.config.export_report and self.config.report_every and batch_id % self.config.report_every == 0:
             self.export(batch_id, model, readings)
             self._exported = batch_id
-        if refit:
-            lifetimes = self.history_lifetime_rows(batch_id)
-            write_refresh_csv(lifetimes, self.path("lifetimes_csv"), batch_id, header=False)
         self._in_force = (batch_id, dict(model_row))
         self._last_batch = batch_id
 
@@ -193,9 +197,9 @@ class TelemetryMonitor:
             last = 0
             if earlier is not None:
                 last = earlier.agg(F.max("id")).first()[0] or 0
-            new = alert_ops.select_alerts(readings, model, cfg.threshold, alert_ops.HIGH_WATER, cfg.formula, last=last)
+            new = alert_ops.select_alerts(readings, model, cfg.threshold, alert_ops.HIGH_WATER, cfg.formula, last, cfg.order)
         else:
-            new = alert_ops.select_alerts(readings, model, cfg.threshold, alert_ops.PER_UNIT, cfg.formula)
+            new = alert_ops.select_alerts(readings, model, cfg.threshold, alert_ops.PER_UNIT, cfg.formula, order=cfg.order)
             if earlier is not None:
                 new = new.join(earlier.select("id"), "id", "left_anti")
         new = new.withColumn("message", alert_ops.alert_message())
@@ -266,9 +270,18 @@ class TelemetryMonitor:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+        self.export_lifetimes()
         if self.config.export_report:
             self.export_final()
 
+    def export_lifetimes(self) -> None:
+        """Write the merged lifetimes CSV unless it already covers the last refit."""
+        m = self.models()
+        last = None if m is None else m.agg(F.max("batch_id")).first()[0]
+        done = latest_refresh(self.spark, self.path("lifetimes_csv"))
+        if last is not None and (done is None or done[0] < last):
+            write_refresh_csv(self.history_lifetime_rows(int(last)), self.path("lifetimes_csv"), int(last), header=False)
+
     def export_final(self) -> None:
         """Export the report unless the latest export already covers the last batch."""
         if self._last_batch is not None and self._exported == self._last_batch:

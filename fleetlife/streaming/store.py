@@ -1,8 +1,8 @@
 """Tables of a streaming job, one partition per micro-batch.
 
-Each micro-batch writes its rows into its own ``batch_id`` partition with
-dynamic partition overwrite, so a retried batch replaces exactly what its
-first attempt wrote and nothing else.  Readers that must not see the
+Each micro-batch overwrites its own ``batch_id`` partition, also when it has no
+rows, so a retried batch replaces exactly what its first attempt wrote and
+nothing else.  Readers that must not see the
 current batch's own earlier attempt filter ``batch_id < n``.
 """
 
@@ -13,20 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _has_no_rows(error: AnalysisException) -> bool:
+def has_no_files(error: AnalysisException) -> bool:
     """Whether a read failed because the folder is missing or holds no files."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def _partition(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as partition ``batch_id`` of the table at ``path``."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(_partition(path, batch_id))
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -39,7 +37,7 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if not _has_no_rows(error):
+        if not has_no_files(error):
             raise
         if schema is None:
             return None
@@ -57,8 +55,9 @@ def upto(df: DataFrame | None, batch_id: int, inclusive: bool = True) -> DataFra
 def read_partition(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The rows one batch wrote, or None when it wrote none."""
     try:
-        return spark.read.parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+        rows = spark.read.parquet(_partition(path, batch_id))
     except AnalysisException as error:
-        if not _has_no_rows(error):
+        if not has_no_files(error):
             raise
         return None
+    return None if rows.isEmpty() else rows

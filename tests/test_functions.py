@@ -174,3 +174,16 @@ def test_only_single_json_objects_are_readings(spark, text):
     # Made-up damaged payloads.
     row = decode_telemetry(spark.createDataFrame([(1, bytearray(text, "utf-8"))], "msg_offset bigint, msg_value binary")).first()
     assert row.id is None and row.cycle is None and row.corrupt_record == text
+
+
+def test_decoder_keeps_every_digit_of_an_id(spark):
+    payloads = ['{"id":9007199254740993,"cycle":2}', '{"id":"9007199254740993","cycle":2}', '{"id":5.0,"cycle":1}', '{"id":99999999999999999999,"cycle":1}']
+    rows = decode_telemetry(spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "msg_offset bigint, msg_value binary")).orderBy("seq").collect()
+    assert [r.id for r in rows] == [9007199254740993, None, 5, None]
+
+
+def test_decoder_takes_no_payload_that_closes_the_array_itself(spark):
+    # Made-up payloads that try to pass for a single JSON object.
+    payloads = ['{"id":1,"cycle":2},{"_end":1}] junk', '{"id":1,"cycle":2},{"end_0":1}]', '{"id":1,"cycle":2}]', '{"id":1,"cycle":2},{"id":3}']
+    rows = decode_telemetry(spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "msg_offset bigint, msg_value binary")).orderBy("seq").collect()
+    assert [(r.id, r.corrupt_record) for r in rows] == [(None, p) for p in payloads]
