@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import byte_bpe, chat_format, decontamination, html_text, interpolated_lm, language_mixture, near_duplicates, quality_votes, token_files, unigram_tokens
+from fleetlife.llm import byte_bpe, chat_format, decontamination, html_text, interpolated_lm, language_mixture, near_duplicates, phrases, quality_votes, token_files, unigram_tokens
 from fleetlife.session import new_run_dir
 from fleetlife.sources.tables import table_path
 
@@ -109,3 +109,9 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token_files")
     token_files.write_token_files(read(spark, data_dir, "documents"), path, tokenizer_file(WORD_TOKENIZER), END_ID)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases that stick together most in each language."""
+    found = phrases.top_phrases(phrases.frequent_phrases(read(spark, data_dir, "documents")))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -89,16 +89,12 @@ def _hash_chunk(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(hashes)
 
 
-def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, and the offset of each text's first word.
+def hash_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of every run of other bytes than white space.
 
-    The text of number i has the words ``hashes[offsets[i]:offsets[i + 1]]``.
-    Equal words have equal hashes in every process.  A null text has no word.
+    Equal runs have equal hashes in every process.
     """
-    raw = [t.encode("utf-8", "replace").lower() if t else b"" for t in texts]
-    bounds = np.concatenate([[0], np.cumsum([len(b) + 1 for b in raw])])
-    data = np.frombuffer(b"\n".join([*raw, b""]), np.uint8)
-    starts, hashes, at = [], [], 0
+    starts, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
     while at < len(data):
         end = min(at + CHUNK, len(data))
         while end < len(data) and not _IS_SPACE[data[end]]:  # never cut a word
@@ -108,9 +104,24 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         starts.append(s + at)
         hashes.append(h)
         at = end
-    if not starts:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds).astype(np.int64)
+    return np.concatenate(starts), np.concatenate(hashes)
+
+
+def joined_bytes(texts: list[str | None]) -> tuple[bytes, np.ndarray]:
+    """All texts in UTF-8 with A-Z in lower case, a line feed after each, and where each begins and the last ends."""
+    raw = [t.encode("utf-8", "replace").lower() if t else b"" for t in texts]
+    return b"\n".join([*raw, b""]), np.concatenate([[0], np.cumsum([len(b) + 1 for b in raw])]).astype(np.int64)
+
+
+def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, and the offset of each text's first word.
+
+    The text of number i has the words ``hashes[offsets[i]:offsets[i + 1]]``.
+    A null text has no word.
+    """
+    data, bounds = joined_bytes(texts)
+    starts, hashes = hash_runs(np.frombuffer(data, np.uint8))
+    return hashes, np.searchsorted(starts, bounds).astype(np.int64)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
