@@ -13,6 +13,7 @@ with a probability of about n**2 / 2**65 for n phrases.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -34,15 +35,17 @@ TOP = 2000
 #: Bits of the filter that stands for all frequent phrases.  It lets some rare ones
 #: pass, which costs time but changes no count, and it never grows.
 FILTER_BITS = 1 << 25
-#: Keys that a task gathers before it counts them.
-GATHERED = 1 << 21
+#: Occurrences of a stored block, which is counted as a whole.
+BLOCK = 1 << 21
 #: Parts that a language's phrases are ranked in first.
 PARTS = 64
 
 _ENDS = np.zeros(256, np.uint8)
 _ENDS[list(b".,;:!?\n\v\f\r")] = 1
 _AS_SPACE = bytes(32 if _ENDS[b] else b for b in range(256))
-_KEYS = "key bigint, n bigint"
+_KEYS = "key bigint, n bigint, block bigint"
+#: Spreads the names of blocks, which have 32 bits, over a key without overflow.
+_SPREAD = 0x5BD1E995
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -70,22 +73,29 @@ def _joined(keys: np.ndarray) -> np.ndarray:
     return np.append(longer, np.uint64(0))
 
 
-def _counts(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Count keys, many blocks at a time."""
+def _whole_blocks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join arrays until they fill a block."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        total += len(part)
+        if total >= BLOCK:
+            yield np.concatenate(held)
+            held, total = [], 0
+    if held:
+        yield np.concatenate(held)
 
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    parts, total = [], 0
+def _counts(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs in a block, and the name of that block."""
     for block in blocks:
-        parts.append(block[block != 0])
-        total += len(parts[-1])
-        if total >= GATHERED:
-            yield counted(parts)
-            parts, total = [], 0
-    if parts:
-        yield counted(parts)
+        keys, n = np.unique(block[block != 0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(np.full(len(keys), _name(block)))], ["key", "n", "block"])
+
+
+def _name(block: np.ndarray) -> int:
+    """A number that tells a block from others."""
+    return zlib.crc32(block.tobytes())
 
 
 def _salts(batch: pa.RecordBatch) -> np.ndarray:
@@ -103,8 +113,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 totals[salt] += n
             yield found
 
-    yield from _counts(keys())
-    yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.int64()), pa.array(totals.values(), pa.int64())], ["key", "n"])
+    yield from _counts(_whole_blocks(keys()))
+    yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.int64()), pa.array(totals.values(), pa.int64()), pa.array([0] * len(totals), pa.int64())], ["key", "n", "block"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -114,13 +124,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _frequent(counts: DataFrame, least: int, name: str) -> DataFrame:
-    return stored(counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least), f"phrases/{name}")
+    return stored(counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("block").alias("block")).where(F.col("n") >= least), f"phrases/{name}")
 
 
-def _filter_of(frequent: DataFrame) -> np.ndarray:
-    """A bit for each frequent key, in a table of fixed size."""
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    """A bit for each ``key``, in a table of fixed size."""
     slot = F.col("key").bitwiseAND(FILTER_BITS - 1)
-    words = frequent.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits")).toPandas()
+    words = keys.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits")).toPandas()
     table = np.zeros(FILTER_BITS >> 6, np.int64)
     table[words["at"].to_numpy(np.int64)] = words["bits"]
     return table.view(np.uint64)
@@ -152,7 +162,7 @@ def _kept_words(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     table = texts.sparkSession.sparkContext.broadcast(_filter_of(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unseen = _Unseen()
+        unseen, parts, total = _Unseen(), [], 0
         for batch in text_slices(batches, "text"):
             salts = _salts(batch)
             keys, data, at, text = _word_keys(batch.column("text").to_pylist(), salts)
@@ -160,7 +170,14 @@ def _kept_words(texts: DataFrame, frequent: DataFrame) -> DataFrame:
             used = np.flatnonzero(keys)
             new = used[unseen.firsts(keys[used])]
             words = [data[i : i + _length(data, i)].decode("utf-8", "replace") for i in at[new].tolist()]
-            yield _block(keys, words, keys[new], salts[text[new]], None)
+            yield _named(words, keys[new], salts[text[new]], None)
+            parts.append(keys)
+            total += len(keys)
+            if total >= BLOCK:
+                yield _stored_block(np.concatenate(parts))
+                parts, total = [], 0
+        if parts:
+            yield _stored_block(np.concatenate(parts))
 
     return stored(texts.mapInArrow(run, _BLOCKS), "phrases/words", "zstd")
 
@@ -179,30 +196,38 @@ def _length(data: bytes, start: int) -> int:
 _WORD_ENDS = frozenset(b".,;:!? \t\n\v\f\r")
 
 
-def _block(keys: np.ndarray, words: list[str] | None, new: np.ndarray, first: np.ndarray | None, last: np.ndarray | None) -> pa.RecordBatch:
-    """One row with the occurrences, then a row for each new key."""
-    n = len(new)
+def _stored_block(keys: np.ndarray) -> pa.RecordBatch:
+    """A row with the occurrences of a block."""
+    none = [pa.array([None], kind) for kind in (pa.string(), pa.int64(), pa.int64(), pa.int64())]
+    return pa.RecordBatch.from_arrays([pa.array([keys.tobytes()], pa.binary()), *none], ["occurrences", "word", "key", "first", "last"])
 
-    def column(values: np.ndarray | None) -> pa.Array:
-        return pa.array([None, *([None] * n if values is None else values.view(np.int64).tolist())], pa.int64())
 
-    return pa.RecordBatch.from_arrays(
-        [pa.array([keys.tobytes(), *[None] * n], pa.binary()), pa.array([None, *(words or [None] * n)], pa.string()), column(new), column(first), column(last)], ["occurrences", "word", "key", "first", "last"]
-    )
+def _named(words: list[str] | None, keys: np.ndarray, first: np.ndarray, last: np.ndarray | None) -> pa.RecordBatch:
+    """A row for each key: its word, or what it consists of."""
+    n = len(keys)
+    word = pa.nulls(n, pa.string()) if words is None else pa.array(words, pa.string())
+    end = pa.nulls(n, pa.int64()) if last is None else pa.array(last.view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.nulls(n, pa.binary()), word, pa.array(keys.view(np.int64)), pa.array(first.view(np.int64)), end], ["occurrences", "word", "key", "first", "last"])
 
 
 def _kept_phrases(shorter: DataFrame, frequent: DataFrame, name: str) -> DataFrame:
-    """Occurrences of frequent phrases one word longer, and what each consists of: all words but the last, and all but the first."""
-    table = shorter.sparkSession.sparkContext.broadcast(_filter_of(frequent))
+    """Occurrences of frequent phrases one word longer, and what each consists of: all words but the last, and all but the first.
+
+    One block tells what a phrase consists of: the one named with its count.
+    """
+    share = shorter.sparkSession.sparkContext.broadcast
+    table, tellers = share(_filter_of(frequent)), share(_filter_of(frequent.select(F.col("key").bitwiseXOR(F.col("block") * _SPREAD).alias("key"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unseen = _Unseen()
         for keys in _blocks(batches):
             longer = _joined(keys)
+            own = np.uint64(_name(longer) * _SPREAD)
             longer[~_passes(table.value, longer)] = 0
             used = np.flatnonzero(longer)
-            new = used[unseen.firsts(longer[used])]
-            yield _block(longer, None, longer[new], keys[new], keys[new + 1])
+            told = used[_passes(tellers.value, longer[used] ^ own)]
+            new = told[np.unique(longer[told], return_index=True)[1]]
+            yield _stored_block(longer)
+            yield _named(None, longer[new], keys[new], keys[new + 1])
 
     return stored(shorter.mapInArrow(run, _BLOCKS), f"phrases/{name}", "zstd")
 
@@ -245,7 +270,7 @@ def frequent_phrases(documents: DataFrame, text_column: str = "text", language_c
     score = "CAST(a AS DECIMAL(20,0)) * 2000000 div (firsts[k - 1] + lasts[size(words) - k - 1])"
     cut = F.expr(f"array_min(transform(sequence(1, size(words) - 1), k -> struct({score} AS score, k, firsts[k - 1] AS l, lasts[size(words) - k - 1] AS r)))")
     languages = texts.select("lang", "salt").distinct().join(words.select(F.col("key").alias("salt"), "n"), "salt")
-    scored = out.withColumn("cut", cut).join(absorbed.withColumn("absorbed", F.lit(True)), "key", "left").join(languages, "salt")
+    scored = out.withColumn("cut", cut).join(absorbed.withColumn("absorbed", F.lit(True)), "key", "left").join(F.broadcast(languages), "salt")  # a row for each language
     return scored.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score", F.coalesce("absorbed", F.lit(False)).alias("absorbed"))
 
 
