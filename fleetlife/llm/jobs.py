@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import byte_bpe, chat_format, decontamination, html_text, interpolated_lm, language_mixture, near_duplicates, phrases, quality_votes, token_files, unigram_tokens
+from fleetlife.llm import byte_bpe, chat_format, decontamination, html_text, interpolated_lm, language_mixture, near_duplicates, phrases, quality_votes, token_files, toxicity, treap_search, unigram_tokens
 from fleetlife.session import new_run_dir
 from fleetlife.sources.tables import table_path
 
@@ -115,3 +115,13 @@ def phrase_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases that stick together most in each language."""
     found = phrases.top_phrases(phrases.frequent_phrases(read(spark, data_dir, "documents")))
     return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return treap_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from labelled documents outside one fold."""
+    return toxicity.score_unseen(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
