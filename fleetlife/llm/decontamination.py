@@ -18,6 +18,8 @@ from fleetlife.llm.texts import stored
 
 #: Words of a window, and the share of an item's windows that makes a leak.
 WINDOW, LEAST_SHARE = 8, 0.34
+#: Words of a window that are no slots: fewer say nothing about where a text is from.
+LEAST_LITERAL = 3
 #: Values of an item that may stand for one value of the text.
 MOST_SHARED = 2
 #: A benchmark with up to this many windows is sent to every task (under 50 MB);
@@ -43,16 +45,27 @@ def template_words(text: Column, keep_values: bool = False, names: str = ANY_CAP
     return F.array_remove(F.split(F.lower(text), r"[\s\p{Punct}]+"), "")
 
 
-def _windows(texts: DataFrame, place: str, names: str = ANY_CAPITALISED) -> DataFrame:
+def _windows(texts: DataFrame, place: str, names: str = ANY_CAPITALISED, shorter: tuple[int, ...] = (), telling: bool = False) -> DataFrame:
     """``texts`` without the text, with a row for each window's place and hash.
 
-    Fewer words than a window has are one window; no words are none.
+    Fewer words than a window has are one window; no words are none.  Texts also get windows of
+    the ``shorter`` lengths.  With ``telling``, windows of hardly anything but slots are left out.
     """
     rest = [c for c in texts.columns if c != "text"]
     words = texts.select(*rest, template_words(F.col("text"), names=names).alias("words")).where(F.size("words") > 0)
-    places = F.sequence(F.lit(0), F.greatest(F.size("words") - WINDOW, F.lit(0)))
-    hashes = F.transform(places, lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WINDOW))))
-    return words.select(*rest, F.posexplode(hashes).alias(place, "window"))
+
+    def hashes(length: int) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0)))
+        return F.transform(places, lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(length))))
+
+    found = words.select("*", F.posexplode(hashes(WINDOW)).alias(place, "window"))
+    if telling:
+        literal = F.filter(F.slice("words", F.col(place) + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT))
+        found = found.where(F.size(literal) >= LEAST_LITERAL)
+    found = found.select(*rest, place, "window")
+    for length in shorter:
+        found = found.union(words.where(F.size("words") > length).select(*rest, F.posexplode(hashes(length)).alias(place, "window")))
+    return found
 
 
 def _fillings(mine: Column, theirs: Column, first: Column) -> Column:
@@ -82,18 +95,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     Columns: the document's and the item's id, ``n_windows`` (different windows
     of the item found), ``share`` of the item's windows, and ``verbatim``
-    (no slot was filled anew).  Null and empty texts leak nothing.  Rows that
+    (no slot was filled anew).  Null and empty texts leak nothing, and neither do items with
+    fewer than ``LEAST_LITERAL`` words besides numbers, names and units.  Rows that
     repeat an id count as one document or item.  Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text")).where("text IS NOT NULL")
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).cast("string").alias("text")).where("text IS NOT NULL")
     # A text may hold the item without capitals where its sentences start.
-    asked = _windows(items, "item_at").union(_windows(items, "item_at", CAPITALISED_INSIDE)).distinct()
+    own_windows = _windows(items, "item_at", telling=True)
+    asked = own_windows.union(_windows(items, "item_at", CAPITALISED_INSIDE, telling=True)).distinct()
+    sizes = items.select(F.size(template_words(F.col("text"))).alias("n")).where((F.col("n") >= LEAST_LITERAL) & (F.col("n") < WINDOW)).distinct().collect()
     if asked.count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
-    hits = _windows(texts, "doc_at").join(asked, "window").select("doc", "item", "doc_at", "item_at")
+    hits = _windows(texts, "doc_at", shorter=tuple(sorted(r["n"] for r in sizes))).join(asked, "window").select("doc", "item", "doc_at", "item_at")
 
-    total = _windows(items, "item_at").groupBy("item").agg(F.countDistinct("item_at").alias("total"))
+    total = own_windows.groupBy("item").agg(F.countDistinct("item_at").alias("total"))
     enough = F.col("n_windows") >= least_share * F.col("total")
     likely = hits.groupBy("doc", "item").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("hits"), F.countDistinct("item_at").alias("n_windows"))
     likely = stored(likely.join(total, "item").where(enough).drop("n_windows"), "decontamination/hits")
@@ -101,10 +117,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     filled = items.select("item", template_words(F.col("text"), True).alias("item_words")).dropDuplicates(["item"])
     own = texts.join(likely.select(F.col("doc").alias("d")).distinct(), F.col("doc").eqNullSafe(F.col("d")), "left_semi").select("doc", template_words(F.col("text"), True).alias("doc_words"), F.xxhash64("text").alias("version"))
     both = likely.join(filled, "item").withColumnRenamed("doc", "d").join(own, F.col("d").eqNullSafe(F.col("doc")))
-    pairs = both.select("doc", "version", "item", "total", "item_words", "doc_words", F.explode("hits").alias("hit"))
-    mine, theirs = (F.slice(f"{side}_words", F.col(f"hit.{side}_at") + 1, WINDOW) for side in ("item", "doc"))
-    # Windows the same distance apart are one passage.
-    windows = pairs.select("doc", "version", "item", "total", "hit.item_at", (F.col("hit.doc_at") - F.col("hit.item_at")).alias("shift"), _fillings(mine, theirs, F.col("hit.item_at")).alias("slots"))
+
+    def compared(hit: Column) -> Column:
+        """The slots of one window; windows the same distance apart are one passage."""
+        mine, theirs = (F.slice(f"{side}_words", hit[f"{side}_at"] + 1, WINDOW) for side in ("item", "doc"))
+        return F.struct(hit["item_at"].alias("item_at"), (hit["doc_at"] - hit["item_at"]).alias("shift"), _fillings(mine, theirs, hit["item_at"]).alias("slots"))
+
+    # Only the windows are multiplied, not the words of the whole text.
+    windows = both.select("doc", "version", "item", "total", F.explode(F.transform("hits", compared)).alias("w")).select("doc", "version", "item", "total", "w.*")
     passages = windows.groupBy("doc", "version", "item", "total", "shift").agg(F.collect_list(F.struct("item_at", "slots")).alias("windows"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
     passages = passages.withColumn("usual", _usual_fillings(F.col("slots")))
     passages = passages.withColumn("usual", F.filter("usual", lambda p: F.size(F.filter("usual", lambda q: q["b"] == p["b"])) <= MOST_SHARED))
@@ -117,6 +137,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaks = find_leaks(documents, benchmark, id_column, text_column).select(F.col(id_column).alias("leak")).distinct()
-    return documents.join(leaks, documents[id_column].eqNullSafe(leaks["leak"]), "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Rows are judged one by one, also where they repeat an id or have none.
+    """
+    row = F.xxhash64(documents[id_column], documents[text_column])
+    leaks = find_leaks(documents.select(row.alias("row"), documents[text_column].alias("text")), benchmark, "row").select("row").distinct()
+    return documents.join(leaks, row == leaks["row"], "left_anti")

@@ -14,12 +14,11 @@ one table lookup for each letter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm.texts import crc_bucket, result_schema, text_slices
@@ -28,11 +27,10 @@ from fleetlife.llm.texts import crc_bucket, result_schema, text_slices
 TRAINING_TEXTS = 2000
 #: Letter sequences are hashed to this many table places.
 PLACES = 1 << 18
-#: Kinds of sequences that a text's profile counts.
-KINDS = 512
-#: Languages of one text at most, and the gain in log-likelihood that another
-#: one has to bring for each unit of log text length.
-MOST_LANGUAGES, PENALTY = 3, 3.0
+#: Kinds of sequences that a text's profile counts, for each language but at least four.
+KINDS = 128
+#: Gain in log-likelihood that another language has to bring for each unit of log text length.
+PENALTY = 3.0
 UNKNOWN = "und"
 
 _SPACE = 32
@@ -69,6 +67,7 @@ class MixtureModel:
     def __init__(self, languages: list[str], counts: np.ndarray):
         """``counts`` has a row for each language and a column for each table place."""
         self.languages = languages
+        kinds = min(KINDS * max(len(languages), 4), np.iinfo(np.int16).max)
         rates = (counts + 0.02) / (counts.sum(axis=1, keepdims=True) + 0.02 * counts.shape[1])
         if not len(languages):
             self.kinds, self.rates = np.zeros(PLACES, np.int16), np.zeros((0, 1))
@@ -81,9 +80,9 @@ class MixtureModel:
         weight = np.bincount(kind.ravel(), rates.sum(axis=0))
         order = np.argsort(-weight, kind="stable")
         name = np.empty(len(order), np.int64)
-        name[order] = np.minimum(np.arange(len(order)), KINDS - 1)
+        name[order] = np.minimum(np.arange(len(order)), kinds - 1)
         self.kinds = name[kind.ravel()].astype(np.int16)
-        self.rates = np.stack([np.bincount(self.kinds, r, KINDS) for r in rates]) + 1e-12
+        self.rates = np.stack([np.bincount(self.kinds, r, kinds) for r in rates]) + 1e-12
 
     def _fit(self, profiles: np.ndarray, chosen: tuple[int, ...], rounds: int = 25) -> tuple[np.ndarray, np.ndarray]:
         """Proportions of the chosen languages in every profile, and the log-likelihood."""
@@ -101,30 +100,45 @@ class MixtureModel:
         if not known or not self.languages:
             return out
         places, owner = _sequences([texts[i] for i in known])
-        profiles = np.bincount(owner * KINDS + self.kinds[places], minlength=len(known) * KINDS).reshape(-1, KINDS).astype(float)
+        kinds = self.rates.shape[1]
+        profiles = np.bincount(owner * kinds + self.kinds[places], minlength=len(known) * kinds).reshape(-1, kinds).astype(float)
         alone = np.stack([self._fit(profiles, (k,))[1] for k in range(len(self.languages))], axis=1)
         best, chosen, parts = alone.max(axis=1), [(int(k),) for k in alone.argmax(axis=1)], [np.ones(1)] * len(known)
         cost = PENALTY * np.log(np.maximum(profiles.sum(axis=1), 2))
         # Grow each text's set by the language that helps it most while it pays.
-        open_ = np.arange(len(known))
-        for _ in range(min(MOST_LANGUAGES, len(self.languages)) - 1):
+        grown: dict[int, tuple] = dict.fromkeys(range(len(known)))
+        while grown:
+            alike: dict[tuple[int, ...], list[int]] = {}
+            for i in grown:
+                alike.setdefault(chosen[i], []).append(i)
             grown = {}
-            for group in combinations(range(len(self.languages)), len(chosen[open_[0]]) + 1) if len(open_) else ():
-                rows = np.array([i for i in open_ if set(chosen[i]) <= set(group)], np.int64)
-                if len(rows):
-                    p, score = self._fit(profiles[rows], group)
-                    for i, q, s in zip(rows.tolist(), p, score, strict=True):
+            for group, rows in alike.items():
+                for more in set(range(len(self.languages))) - set(group):
+                    p, score = self._fit(profiles[rows], (*group, more))
+                    for i, q, s in zip(rows, p, score, strict=True):
                         if s > best[i] + cost[i] and s > grown.get(i, (-np.inf,))[0]:
-                            grown[i] = s, group, q
+                            grown[i] = s, (*group, more), q
             for i, (s, group, q) in grown.items():
                 best[i], chosen[i], parts[i] = s, group, q
-            open_ = np.array(sorted(grown), np.int64)
         for i, group, p in zip(known, chosen, parts, strict=True):
             order = np.argsort(-p)
             out[i] = self.languages[group[order[0]]], float(min(1.0, p[order[0]])), [self.languages[group[k]] for k in order]
         return out
 
 
+def in_known_language(model: MixtureModel, spark: SparkSession) -> Callable[[Column], Column]:
+    """A condition on a text column: whether the model finds any language in it."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def known(texts: pa.Array) -> pa.Array:
+        found = []
+        for part in text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+            found += [lang != UNKNOWN for lang, _, _ in shared.value.predict(part.column("text").to_pylist())]
+        return pa.array(found, pa.bool_())
+
+    return F.arrow_udf(known, "boolean")
+
+
 def fit_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", texts: int = TRAINING_TEXTS) -> MixtureModel:
     """A model from about ``texts`` labelled texts of each language, or all if there are fewer.
 

@@ -29,8 +29,8 @@ BANDS, ROWS = 36, 5
 #: Pairs whose minima agree less often than the threshold by this much are not
 #: confirmed on the sets; at 180 minima that is more than 6 standard deviations.
 SLACK = 0.2
-#: Nodes of one bucket that are compared with each other in one task.
-BLOCK = 4096
+#: Nodes of one bucket, and shingles of them, that one task compares with as many others.
+BLOCK, BLOCK_SHINGLES = 4096, 1 << 20
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -174,7 +174,7 @@ def _mixed(shared: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bucket members with their component, and the buckets that hold several."""
     here = shared.join(labels, "node")
     ends = F.min("component").alias("c1"), F.max("component").alias("c2"), F.min("node").alias("low"), F.max("node").alias("high")
-    return here, here.groupBy("bucket").agg(*ends, F.count("*").alias("members")).where("c1 < c2")
+    return here, here.groupBy("bucket").agg(*ends, F.count("*").alias("members"), F.sum("n").alias("shingles")).where("c1 < c2")
 
 
 def _with_one(shared: DataFrame, labels: DataFrame, end: str) -> DataFrame:
@@ -239,7 +239,7 @@ def _remaining(shared: DataFrame, labels: DataFrame, sets: DataFrame, threshold:
     the links leave them.
     """
     here, mixed = _mixed(shared, labels)
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     placed = here.join(mixed.select("bucket", blocks.alias("blocks")), "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least("block", k).alias("left"), F.greatest("block", k).alias("right")))
     spread = placed.select("bucket", "node", "component", F.explode(pair).alias("p")).select("bucket", "p.*", "node", "component")
@@ -267,7 +267,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     members = stored(linkable.select("doc", *same).join(linkable.groupBy(same).agg(F.min("doc").alias("node")), same), "near_duplicates/members")
     nodes = members.where("doc = node").select("node").distinct()
 
-    buckets = linkable.select(F.col("doc").alias("node"), F.explode("bands").alias("bucket")).join(nodes, "node", "left_semi")
+    buckets = linkable.select(F.col("doc").alias("node"), "n", F.explode("bands").alias("bucket")).join(nodes, "node", "left_semi")
     crowded = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
     shared = stored(buckets.join(crowded, "bucket").distinct(), "near_duplicates/shared")
     wanted = stored(shared.select("node").distinct(), "near_duplicates/wanted")

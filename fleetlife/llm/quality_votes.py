@@ -4,8 +4,7 @@ Each rule looks at one property of a text and votes good, votes bad or
 abstains.  Nobody labels texts: expectation-maximisation over the observed
 combinations of votes estimates how often each rule votes for good and for bad
 texts, and gives every text the probability that it is good.  Texts below an
-even chance are dropped, as are texts that fail a hard limit.  One is abuse: the
-other rules look at a text's form and can't tell whether that vote is right.
+even chance are dropped, as are texts that fail a hard limit.
 
 Only the table of vote combinations reaches the driver; it has at most
 ``3 ** len(RULES)`` rows, however large the corpus.
@@ -29,6 +28,12 @@ from fleetlife.llm.texts import hash_words, mix, result_schema, stored, text_sli
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_flagged"]
+#: Labelled texts that words of abuse are learnt from, about.
+LABELLED = 20_000
+#: How often good texts may get a bad vote of each rule at most.  The others look at a
+#: text's form and can't tell whether a vote on abuse is right, so few of those may be wrong.
+MOST_WRONG = {"abuse": 0.005}
+USUALLY_WRONG = 0.05
 #: Insults that mark a text as abusive where no labelled texts show which words do.
 ABUSIVE_WORDS = ("idiot", "moron", "stupid", "clown", "worthless", "pathetic", "loser", "trash", "garbage", "disgusting", "dumb", "scum", "fool")
 #: A beginning of words marks abuse if at least so many toxic texts and this share
@@ -93,12 +98,14 @@ def _count_beginnings(texts: DataFrame, wanted: dict[str, set[str]] | None = Non
 def learn_abusive_words(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> dict[str, tuple[str, ...]]:
     """For each language, what words begin with that occur far more often in toxic texts.
 
-    ``labels`` has the id and ``toxic``, 1 or 0.  Beginnings also cover endings
-    that no labelled text shows.  Only those in a fixed share of the toxic
-    texts of a language reach the driver.
+    ``labels`` has the id and ``toxic``, 1 or 0; about ``LABELLED`` of them, chosen by a hash
+    of the id, are used.  Beginnings also cover endings that no labelled text shows.  Only
+    those in a fixed share of the toxic texts of a language reach the driver.
     """
     marks = labels.where("toxic IS NOT NULL").groupBy(F.col(id_column).alias("labelled")).agg(F.max("toxic").alias("toxic"))
+    marks = F.broadcast(marks.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < 1_000_000 * LABELLED / max(marks.count(), 1)))
     texts = documents.select(F.col(id_column).alias("labelled"), F.col(text_column).cast("string").alias("text"), _language(documents, language_column)).where("text != ''").join(marks, "labelled")
+    texts = stored(texts, "quality_votes/labelled")
     sizes = {(r["lang"], r["bad"]): (r["n"], r["chars"]) for r in texts.groupBy("lang", (F.col("toxic") > 0).alias("bad")).agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
     least = {lang: max(LEAST_TOXIC, LEAST_TOXIC_SHARE * n) for (lang, bad), (n, _) in sizes.items() if bad}
     if not least:
@@ -179,7 +186,7 @@ def vote(name: str) -> Column:
     return F.when(value() >= bad, -1).when(value() <= good, 1).otherwise(0)
 
 
-def fit_votes(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.ndarray:
+def fit_votes(votes: np.ndarray, n: np.ndarray, rounds: int = 100, most_wrong: np.ndarray | float = USUALLY_WRONG) -> np.ndarray:
     """Probability that a text is good for each combination of votes.
 
     ``votes`` has a row of -1, 0 and 1 for each combination seen and ``n``
@@ -187,7 +194,7 @@ def fit_votes(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.ndarray
     rules looks for.  Expectation-maximisation estimates how common each of
     these classes is and how each rule votes on it.  A rule has to be right
     more often than wrong about its own class, and good texts seldom get a bad
-    vote; every rate has one pseudo-count.
+    vote (``most_wrong``, for each rule); every rate has one pseudo-count.
     """
     rules = votes.shape[1]
     said = np.stack([votes == v for v in (-1, 1)], axis=2).astype(float)  # combination, rule, vote
@@ -205,7 +212,7 @@ def fit_votes(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.ndarray
         own = rates[np.arange(1, rules + 1), np.arange(rules)]
         right = np.maximum(own[:, 0], 0.6)
         rates[np.arange(1, rules + 1), np.arange(rules)] = np.stack([right, 1 - right], axis=1)
-        wrong = np.minimum(rates[0, :, 0], 0.05)
+        wrong = np.minimum(rates[0, :, 0], most_wrong)
         rates[0] = np.stack([wrong, 1 - wrong], axis=1)
     return belongs[:, 0]
 
@@ -228,9 +235,10 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     seen = measured.where("n_words > 0").groupBy("votes").count().toPandas()  # at most 3 ** rules rows
     codes = seen["votes"].to_numpy(np.int64)
-    good = fit_votes(codes[:, None] // 3 ** np.arange(len(RULES)) % 3 - 1, seen["count"].to_numpy(np.float64)) if len(seen) else []
+    wrong = np.array([MOST_WRONG.get(name, USUALLY_WRONG) for name in RULES])
+    good = fit_votes(codes[:, None] // 3 ** np.arange(len(RULES)) % 3 - 1, seen["count"].to_numpy(np.float64), most_wrong=wrong) if len(seen) else []
     verdicts = documents.sparkSession.createDataFrame([(int(c), float(g)) for c, g in zip(codes, good, strict=True)], "votes int, p_good double")
 
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     judged = measured.join(F.broadcast(verdicts), "votes", "left").withColumn("p_good", F.when(F.col("n_words") > 0, F.col("p_good")).otherwise(0.0))
-    return judged.select(F.col("doc").alias(id_column), *MEASURES, failed.alias("base_failed"), "p_good", (~failed & (vote("abuse") >= 0) & (F.col("p_good") >= 0.5)).alias("kept"))
+    return judged.select(F.col("doc").alias(id_column), *MEASURES, failed.alias("base_failed"), "p_good", (~failed & (F.col("p_good") >= 0.5)).alias("kept"))

@@ -95,6 +95,18 @@ def test_languages_and_mixtures(spark):
     assert language_mixture.predict_unseen(docs.where("false")).count() == 0
 
 
+def test_a_text_in_four_languages(spark):
+    rng = random.Random(9)
+    sounds = {"a": "ka lo mi ne ru", "b": "schtz brpf grunk straumpf", "c": "quoi veux ceau fiou", "d": "xha tzi pwe dji"}
+
+    def words(lang, n):
+        return " ".join("".join(rng.choice(sounds[lang].split()) for _ in range(rng.randint(1, 4))) for _ in range(n))
+
+    model = language_mixture.fit_languages(table(spark, [(i, words("abcd"[i % 4], 60), "abcd"[i % 4]) for i in range(240)]))
+    (_, share, found), (_, _, one) = model.predict([" ".join(words(g, 80) for g in "abcd"), words("c", 80)])
+    assert set(found) == set("abcd") and share < 0.5 and one == ["c"]
+
+
 def test_quality_measures_and_verdicts(spark):
     rng = random.Random(5)
     good = [(i, ". ".join(sentences(rng, words=12).capitalize() for _ in range(9)), "a") for i in range(80)]
@@ -138,7 +150,7 @@ def test_leaks_need_consistent_slots(spark):
     found = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == {(1, 1): True, (2, 1): False}
     kept = decontamination.without_leaks(docs, benchmark)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6]  # the clean row with a repeated id stays
 
 
 def test_one_deviating_slot_costs_only_its_windows(spark):
@@ -158,6 +170,30 @@ def test_names_that_open_sentences_are_slots(spark):
     assert found == {(1, 1): (1.0, False), (2, 2): (1.0, True)}
 
 
+def test_numbers_alone_leak_nothing_and_short_items_are_found(spark):
+    sort = "Sort the numbers 5 3 8 1 9 2 7 4 6 0 15 13 18 11 19 12 17 14 16 10 25 23 28 21 29 22 27 24 26 20"
+    benchmark = spark.createDataFrame([(1, sort), (2, "why do apples fall from tall trees"), (3, "12 kg 5")], "item_id bigint, text string")
+    rain = "Rainfall in millimetres per day " + " ".join(str(i * 7 % 90) for i in range(20_000))
+    docs = table(spark, [(1, rain, "a"), (2, "He asked: why do apples fall from tall trees? Nobody knew what to say about that.", "a"), (3, "It weighs 12 kg 5 times out of ten, as far as we can tell from here.", "a")])
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(2, 2)}
+
+
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    rng = random.Random(12)
+    texts = [". ".join(sentences(rng, words=12).capitalize() for _ in range(9)) + "." for _ in range(40)]
+    rows = [(i, t, "a", i) for i, t in enumerate(texts)]
+    rows += [(50, texts[0], "a", 1), (None, texts[1], None, 2), (None, None, "a", 3), (3, texts[3], "a", 4), (4, texts[5], "a", 5), (60, "", "a", 6), (61, "12 !", "a", 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, ids int").selectExpr("*", "'x' AS kept", "'y' AS row", "1 AS data", "true AS exact")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "why do apples fall from tall trees")], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert all(r.exact and r.ids and (r.kept, r.row, r.data) == ("x", "y", 1) for r in out)
+    kept = sorted(r.doc_id for r in out if r.doc_id is not None)
+    assert set(kept) >= set(range(40)) - {4, 5} and not {50, 60, 61} & set(kept)
+    assert sum(r.doc_id is None for r in out) == 1
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = jobs.read(spark, folder, "documents").limit(60)
