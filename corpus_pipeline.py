@@ -16,31 +16,34 @@ from fleetlife.llm import byte_bpe, decontamination, jobs, language_mixture, nea
 from fleetlife.llm.texts import stored
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Each row as the id of its text, so that results need no join and ids may repeat."""
-    return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"].alias("text"), docs["lang"].alias("lang"))
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and those with no language for half of the text."""
-    model = language_mixture.fit_languages(docs)
-    found = language_mixture.identify_languages(_whole_rows(docs), model, id_column="row")
-    return found.where((F.col("lang_pred") != language_mixture.UNKNOWN) & (F.col("score") >= 0.5)).select("row.*")
+    """Drop texts in which no language is found."""
+    known = language_mixture.in_known_language(language_mixture.fit_languages(docs), spark)
+    return docs.where(known(docs["text"].cast("string")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that the quality rules judge bad."""
+    """Drop texts that the quality rules judge bad.
+
+    A verdict depends on text and language alone, so it is found again by a hash of both.
+    """
     words = jobs.abusive_words(spark, docs, data_dir)
-    return quality_votes.judge_quality(_whole_rows(docs), id_column="row", abusive_words=words).where("kept").select("row.*")
+    judged = F.struct(F.xxhash64(docs["text"], docs["lang"]).alias("a"), F.xxhash64(F.lit(1), docs["text"], docs["lang"]).alias("b"))
+    texts = docs.select(judged.alias("judged"), docs["text"].alias("text"), docs["lang"].alias("lang"))
+    kept = quality_votes.judge_quality(texts, id_column="judged", abusive_words=words).where("kept").select("judged").distinct()
+    return docs.join(kept, judged == kept["judged"], "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near-duplicates.
 
-    A repeated id is kept once.  Rows without an id are all kept.
+    Rows that repeat an id are one document: those with different texts stay or go together, and
+    repeated texts stay once.  Rows without an id are all kept.
     """
-    kept = near_duplicates.near_duplicates(docs, words=5, threshold=0.8).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    found = near_duplicates.near_duplicates(docs, words=5, threshold=0.8).where("doc_id IS NOT NULL")
+    ids = stored(found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("kept"), "corpus_pipeline/groups")
+    single = docs.join(ids.where("n = 1"), "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    return single.unionByName(docs.join(ids.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,11 +52,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids in place of the text, and whether they decode to exactly that text."""
+    """Token ids in place of the text, and whether they decode to exactly that text.
+
+    Columns that are already called ``ids`` or ``exact`` are replaced.
+    """
+    kept = [c for c in docs.columns if c not in ("text", "ids", "exact")]
     ranks = jobs.tokenizer_file(jobs.BYTE_RANKS)
-    encoded = byte_bpe.encode_bytes(docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)), ranks)
+    others = F.struct(*(docs[c] for c in kept), F.sha2(F.coalesce(docs["text"], F.lit("")), 256).alias("text_sha256"))
+    encoded = byte_bpe.encode_bytes(docs.select(others.alias("doc"), docs["text"].alias("text")), ranks)
     decoded = byte_bpe.decode_bytes(encoded, ranks)
-    return decoded.withColumn("exact", F.sha2("data", 256) == F.col("text_sha256")).drop("data", "text_sha256")
+    return decoded.select(*(F.col("doc")[c].alias(c) for c in kept), "ids", (F.sha2("data", 256) == F.col("doc.text_sha256")).alias("exact"))
 
 
 STAGES = [
