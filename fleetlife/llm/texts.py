@@ -6,6 +6,7 @@ form feed and carriage return; only A-Z are lower-cased.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ _random = np.random.default_rng(20240229)
 _BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Gives freed memory back to the system; only some C libraries have it.
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -127,8 +130,8 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about ``most`` bytes of text each.
 
-    Rows stay whole: one longer text is a slice of its own.  What Arrow no longer
-    needs after a batch goes back to the system, as workers live on between tasks.
+    Rows stay whole: one longer text is a slice of its own.  What Arrow and numpy no longer
+    need after a batch goes back to the system, as workers live on between tasks.
     """
     for batch in batches:
         lengths = np.diff(_string_offsets(batch.column(column)))
@@ -141,6 +144,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 <<
         if at < batch.num_rows:
             yield batch.slice(at)
         pa.default_memory_pool().release_unused()
+        if _trim_heap:
+            _trim_heap(0)
 
 
 def _string_offsets(array: pa.Array) -> np.ndarray:
