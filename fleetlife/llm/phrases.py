@@ -36,7 +36,7 @@ TOP = 2000
 #: pass, which costs time but changes no count, and it never grows.
 FILTER_BITS = 1 << 25
 #: Occurrences of a stored block, which is counted as a whole.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 #: Parts that a language's phrases are ranked in first.
 PARTS = 64
 
