@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.llm.texts import hash_runs, joined_bytes, mix, stored, text_slices
+from fleetlife.llm.texts import hash_runs, joined_bytes, mix, release_memory, stored, text_slices
 
 #: Words of a phrase at most, and how often it has to occur.
 LONGEST, LEAST = 4, 30
@@ -36,7 +36,7 @@ TOP = 2000
 #: pass, which costs time but changes no count, and it never grows.
 FILTER_BITS = 1 << 25
 #: Occurrences of a stored block, which is counted as a whole.
-BLOCK = 1 << 19
+BLOCK = 1 << 18
 #: Parts that a language's phrases are ranked in first.
 PARTS = 64
 
@@ -121,6 +121,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for block in batch.column("occurrences"):
             yield np.frombuffer(block.as_buffer(), np.uint64)
+            release_memory()
 
 
 def _frequent(counts: DataFrame, least: int, name: str) -> DataFrame:

@@ -143,9 +143,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 <<
             total += n
         if at < batch.num_rows:
             yield batch.slice(at)
-        pa.default_memory_pool().release_unused()
-        if _trim_heap:
-            _trim_heap(0)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(0)
 
 
 def _string_offsets(array: pa.Array) -> np.ndarray:
