@@ -141,6 +141,30 @@ def mttf_truncated(alpha, beta, gamma=0.0) -> Column:
     return trunc_int(mttf_exact(alpha, beta, gamma))
 
 
+#: Points and weights for the mean of a function of an exponential variable; they
+#: crowd towards 0, where powers below 1 are steep.
+_EXPONENTIAL = [(v, 0.1 * v * (1 + math.exp(-s)) * math.exp(-v)) for s in (k / 10 for k in range(-35, 51)) for v in (math.exp(s - math.exp(-s)),)]
+
+
+def mean_remaining_life(t, alpha, beta, gamma=0.0) -> Column:
+    """Cycles that an engine still running at ``t`` has left on average.
+
+    The integral of the survival function from ``t`` on, over its value at
+    ``t``.  The hazard that an engine adds until it fails is an exponential
+    variable, so the mean is taken over that.
+    """
+    t, alpha, beta, gamma = as_col(t), as_col(alpha), as_col(beta), as_col(gamma)
+    age = t - gamma
+    so_far = F.pow(F.greatest(age, F.lit(0.0)) / alpha, beta)
+    points = F.array(*(F.struct(F.lit(v).alias("v"), F.lit(w).alias("w")) for v, w in _EXPONENTIAL))
+
+    def left(v: Column) -> Column:
+        return F.when(so_far > 1e-200, age * F.expm1(F.log1p(v / so_far) / beta)).otherwise(alpha * F.pow(v, 1 / beta) - age)
+
+    mean = F.aggregate(points, F.lit(0.0), lambda total, p: total + p["w"] * left(p["v"]))
+    return F.when(_invalid(t, alpha, beta, gamma), null_double()).otherwise(mean)
+
+
 def trunc_int(x: Column) -> Column:
     """Truncate a double toward zero to INT; NULL for NaN, infinity or overflow."""
     # try_cast keeps overflow and infinity NULL under ANSI mode.

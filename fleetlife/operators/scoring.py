@@ -20,6 +20,7 @@ from fleetlife.functions.weibull import (
     as_col,
     cdf_2p,
     cdf_3p,
+    mean_remaining_life,
     mttf_exact,
     mttf_truncated,
     pdf_3p,
@@ -243,3 +244,24 @@ __all__ = [
     "with_relative_error",
     "with_status",
 ]
+
+
+def judge_remaining_life(readings: DataFrame, model: FleetModel) -> dict[str, tuple]:
+    """How far estimates of remaining life are off for engines whose lifetime is known.
+
+    Each engine is judged at its highest cycle, if it had cycles left there.
+    ``mttf_*`` are the estimates of the health report, ``residual_*`` take into
+    account that the engine has survived so far.  Each has the number of engines, the
+    mean error and absolute error, and a mean penalty that grows exponentially and
+    faster for estimates that promise too much.
+    """
+    engines = readings.where("id IS NOT NULL").groupBy("id").agg(F.max("cycle").alias("cycle"), F.max("max_cycle").alias("end")).where("cycle >= 1 AND end > cycle")
+    residual = {"residual_2p": (model.alpha_2p, model.beta_2p, 0.0), "residual_3p": (model.alpha_3p, model.beta_3p, model.gamma_3p)}
+    rated = estimate_rul(engines, model).select(
+        (F.col("end") - F.col("cycle")).alias("left"), F.col("rul_est_2p").alias("mttf_2p"), F.col("rul_est_3p").alias("mttf_3p"), *(mean_remaining_life(F.col("cycle"), *p).alias(name) for name, p in residual.items())
+    )
+    names = ["mttf_2p", "mttf_3p", *residual]
+    off = rated.select(*((F.col(name).cast("double") - F.col("left")).alias(name) for name in names))
+    penalty = {name: F.expm1(F.when(F.col(name) >= 0, F.col(name) / 10).otherwise(-F.col(name) / 13)) for name in names}
+    row = off.agg(F.count("*"), *(x for name in names for x in (F.avg(name), F.avg(F.abs(name)), F.avg(penalty[name])))).first()
+    return {name: (row[0], *row[3 * k + 1 : 3 * k + 4]) for k, name in enumerate(names)}

@@ -10,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.operators import alerts, fleet, regimes, sensors
+from fleetlife.operators import alerts, fleet, regimes, sensors, training_history
 from fleetlife.operators.fitting import censored_counts, fit_weibull_models
-from fleetlife.operators.scoring import FleetModel
+from fleetlife.operators.scoring import FleetModel, judge_remaining_life
 from fleetlife.plans.history import fit_history
 from fleetlife.plans.messages import decoded_messages, final_models
 from fleetlife.plans.streams import run_monitor, topic_source
 from fleetlife.session import new_run_dir
-from fleetlife.sources.tables import read_history
+from fleetlife.schema import TELEMETRY_COLUMNS
+from fleetlife.sources.outputs import latest_folder, latest_refresh, write_refresh_csv
+from fleetlife.sources.tables import read_history, scan_telemetry_csv
 from fleetlife.sources.topics import read_message_stream
 from fleetlife.streaming.cycle_ledger import read_ledger, run_ledger
 from fleetlife.streaming.monitor import MonitorConfig
+from fleetlife.streaming.wear_watch import run_wear_watch, wear_warnings
 
 HORIZONS = (10, 25, 50, 100, 200)
 THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9)
@@ -140,3 +143,42 @@ def partitioned_topic_alerts(spark: SparkSession, data_dir: str, source: str | N
     return firsts.join(high, "id", "left").select(
         "id", F.col("msg_partition").alias("partition"), F.col("seq").alias("offset"), "cycle", "p_failure_3p", F.coalesce("high_water", F.lit(False)).alias("high_water"), "alpha_3p", "beta_3p", "gamma_3p"
     )
+
+
+def next_training_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The history for the next batch training: without copies, and with engines that failed since.
+
+    It is stored as a new version of ``output``, in headerless CSV files with the 27
+    telemetry columns; readers see the whole version or the one before.
+    """
+    store = new_run_dir(spark, "training_history")
+    training_history.latest_by_cycle(decoded_messages(spark, data_dir)).write.parquet(f"{store}/latest")
+    rows = training_history.next_history(read_history(spark, data_dir), spark.read.parquet(f"{store}/latest"))
+    output = output or f"{store}/history"
+    before = latest_refresh(spark, output)
+    write_refresh_csv(rows, output, before[0] + 1 if before else 0, header=False, folders_by=("source",))
+    stored = scan_telemetry_csv(spark, latest_folder(spark, output))
+    source = F.col("source") if "source" in stored.columns else F.lit(None).cast("string").alias("source")  # no folders without rows
+    return stored.select(source, *TELEMETRY_COLUMNS)
+
+
+def sensor_wear_onset(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The cycle at which each streamed engine's sensors left the range of young engines for good.
+
+    ``store`` keeps what was read; a later run on it goes on from there.
+    """
+    store = store or new_run_dir(spark, "wear_watch")
+    run_wear_watch(read_message_stream(spark, topic_source(data_dir)), read_history(spark, data_dir), store)
+    return wear_warnings(spark, store)
+
+
+def remaining_life_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the reported remaining life, and of one that counts survival so far, on streamed engines.
+
+    The models know the history only, so these engines are new to them.
+    """
+    fit2, fit3 = fit_history(spark, data_dir)
+    found = judge_remaining_life(decoded_messages(spark, data_dir), FleetModel.from_fits(fit2, fit3))
+    used = {"2p": (fit2.alpha, fit2.beta, None if fit2.alpha is None else 0.0), "3p": (fit3.alpha, fit3.beta, fit3.gamma)}
+    rows = [(name, *errors, *used[name[-2:]]) for name, errors in found.items()]
+    return spark.createDataFrame(rows, "estimate string, engines bigint, mean_error double, mean_abs_error double, mean_penalty double, alpha double, beta double, gamma double")

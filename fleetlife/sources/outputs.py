@@ -28,13 +28,14 @@ def _commits(path: str) -> str:
     return f"{path.rstrip('/')}/commits"
 
 
-def write_refresh_csv(df: DataFrame, path: str, refresh: int, header: bool = True) -> None:
+def write_refresh_csv(df: DataFrame, path: str, refresh: int, header: bool = True, folders_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as comma-separated text for version ``refresh`` and commit it.
 
-    NULL is written as an empty field.
+    NULL is written as an empty field.  Columns in ``folders_by`` name folders
+    instead of standing in the files.
     """
     attempt = uuid.uuid4().hex
-    df.write.mode("errorifexists").option("header", str(header).lower()).option("nullValue", "").option(
+    df.write.partitionBy(*folders_by).mode("errorifexists").option("header", str(header).lower()).option("nullValue", "").option(
         "emptyValue", ""
     ).csv(_data(path, refresh, attempt))
     spark = df.sparkSession
@@ -57,6 +58,12 @@ def latest_refresh(spark: SparkSession, path: str) -> tuple[int, str] | None:
     return int(row["c"]["refresh"]), row["c"]["attempt"]
 
 
+def latest_folder(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest committed version, or None."""
+    latest = latest_refresh(spark, path)
+    return latest and _data(path, *latest)
+
+
 def read_latest_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """The latest committed version of a CSV output, read with ``schema``."""
     latest = latest_refresh(spark, path)
