@@ -51,6 +51,19 @@ def _is_text(part: Column) -> Column:
     return F.coalesce(part["kind"], F.lit("text")) == "text"
 
 
+def _joined_texts(parts: Column) -> Column:
+    """``parts`` with neighbouring texts as one, so that no control string can arise between them."""
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        text = F.concat(*(F.coalesce(p["text"], F.lit("")) for p in (last, part)))
+        both = F.struct(F.lit("text").alias("kind"), text.alias("text"), part["reference"].alias("reference"), part["units"].alias("units"))
+        follows = (F.size(done) > 0) & _is_text(last) & _is_text(part)
+        return F.when(follows, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(both))).otherwise(F.concat(done, F.array(part))).cast(PARTS)
+
+    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(parts, F.array().cast(PARTS), add))
+
+
 def _tokens(part: Column) -> Column:
     known = F.create_map(*(F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair))
     return F.coalesce(F.try_element_at(known, part["kind"]), F.lit(1)) * F.coalesce(part["units"], F.lit(1))
@@ -73,7 +86,7 @@ def format_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: str
     """
     role = F.coalesce(F.col("role"), F.lit(""))
     content = F.transform(
-        F.coalesce("parts", F.array().cast(PARTS)),
+        _joined_texts(F.coalesce("parts", F.array().cast(PARTS))),
         lambda p: F.struct(
             F.when(_is_text(p), escaped(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<|attached:"), escaped(p["kind"]), F.lit("|>"))).alias("text"),
             (_is_text(p) & (role == LEARNT_ROLE)).alias("loss"),

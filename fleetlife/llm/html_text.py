@@ -33,7 +33,7 @@ from fleetlife.llm.texts import hash_words, text_slices
 TRAINING_PAGES, TRAINING_PAGE_CHARS = 300, 200_000
 #: Places of the hashed path names and words, and sizes of their vectors.
 PATH_PLACES, PATH_SIZE, WORD_PLACES, WORD_SIZE, HIDDEN = 4096, 16, 4096, 6, 16
-#: Elements whose names describe a block; those further out are left out.
+#: Innermost names that describe a block; of those further out only telling ones do.
 DEPTH = 16
 
 _BLOCKS = set("address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html iframe legend li main menu nav ol optgroup option p pre section select summary table tbody td textarea tfoot th thead title tr ul".split())
@@ -49,6 +49,9 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 #: Names of elements, classes and ids that mark what is not the article, and what is.
 ASIDE_NAMES = "nav menu navbar navigation header masthead footer aside sidebar ad ads advert advertisement banner sponsor sponsored promo cookie consent notice alert form search login signup newsletter subscribe comment comments reply respond share social related recommended breadcrumb breadcrumbs pagination widget toolbar button select textarea dialog popup modal head title copyright legal".split()
 MAIN_NAMES = "article main content post entry story".split()
+#: Inside an article these hold its headline, not what stands around it.
+HEADLINE_NAMES = "header title".split()
+_TELLING = {*ASIDE_NAMES, *MAIN_NAMES}
 
 
 @dataclass
@@ -60,6 +63,14 @@ class Block:
     linked: int
 
 
+def known_path(names: tuple[str, ...]) -> tuple[str, ...]:
+    """``names`` from the outside in, without those far out that tell nothing or come again further in."""
+    if len(names) <= DEPTH:
+        return names
+    outer, inner = names[:-DEPTH], names[-DEPTH:]
+    return (*(name for k, name in enumerate(outer) if name in _TELLING and name not in outer[k + 1 :]), *inner)
+
+
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page that have text; scripts, styles, comments and markup are gone."""
     found: list[Block] = []
@@ -103,7 +114,7 @@ def page_blocks(page: str) -> list[Block]:
             names = [w for found_ in _NAMES.findall(match[4]) for w in re.split(r"[^a-z]+", "".join(found_).lower()) if w] if match[4] else []
             outer = stack[-1][1] if stack else ()
             own = () if name in ("html", "body") or not block and name != "a" else (name,)
-            stack.append((name, (*outer, *own, *names)[-DEPTH:]))
+            stack.append((name, known_path((*outer, *own, *names))))
     texts.append(page[at:])
     close()
     return found
@@ -111,8 +122,11 @@ def page_blocks(page: str) -> list[Block]:
 
 def named_label(block: Block) -> bool:
     """Whether the names around a block say that it belongs to the article."""
-    inside = [k for k, name in enumerate(block.path) if name in MAIN_NAMES]
-    return bool(inside) and not any(name in ASIDE_NAMES for name in block.path)
+    start = next((k for k, name in enumerate(block.path) if name in MAIN_NAMES), None)
+    if start is None:
+        return False
+    inside = (name for name in block.path[start:] if name not in HEADLINE_NAMES)
+    return not any(name in ASIDE_NAMES for name in (*block.path[:start], *inside))
 
 
 _place = {}
@@ -263,6 +277,7 @@ class BlockLabeller:
 
 #: Ways to write an article and what surrounds it, for composed training pages.
 _ARTICLES = ("article", "main", "main article", "div content", "div main", "div post", "div entry content", "section story", "div article", "div", "section", "div div", "td")
+_HEADLINES = ("header h1", "header h1 entry title", "h1 title", "h1 post title", "header div h1", "header p")
 _ARTICLE_PARTS = ("p", "p", "p", "p", "h1", "h2", "h3", "blockquote p", "ul li", "ol li", "table tr td", "pre", "div", "div p", "section p")
 _LINKS = ("nav ul li a", "div menu a", "ul li a", "div navbar ul li a", "header nav a", "footer ul li a", "aside ul li a", "div breadcrumb a", "div related ul li a", "div share a", "div a")
 _ASIDES = (
@@ -282,12 +297,13 @@ def composed_page(rng: np.random.Generator, texts: list[str]) -> tuple[list[Bloc
 
     def put(path: str, words: str, main: bool, outer: tuple[str, ...] = around) -> None:
         names = tuple(path.split())
-        blocks.append(Block(words, (*outer, *names)[-DEPTH:], len(words) if names[-1] == "a" else 0))
+        blocks.append(Block(words, known_path((*outer, *names)), len(words) if names[-1] == "a" else 0))
         labels.append(main)
 
     def surroundings(outer: tuple[str, ...] = around) -> None:
+        kinds = [k for k in _ASIDES if outer == around or not any(name in HEADLINE_NAMES for name in k.split())]
         for _ in range(rng.integers(0, 4)):
-            kind = _ASIDES[rng.integers(len(_ASIDES))]
+            kind = kinds[rng.integers(len(kinds))]
             for _ in range(rng.integers(1, 4)):
                 put(kind, text(400), False, outer)
             if rng.random() < 0.5:
@@ -297,9 +313,11 @@ def composed_page(rng: np.random.Generator, texts: list[str]) -> tuple[list[Bloc
 
     surroundings()
     article = _ARTICLES[rng.integers(len(_ARTICLES))]
+    named = any(name in MAIN_NAMES for name in article.split())
+    if named and rng.random() < 0.5:
+        put(f"{article} {_HEADLINES[rng.integers(len(_HEADLINES))]}", text(90), True)
     for _ in range(rng.integers(1, 14)):
         part = _ARTICLE_PARTS[rng.integers(len(_ARTICLE_PARTS))]
-        named = any(name in MAIN_NAMES for name in article.split())
         put(f"{article} {part}", text(60 if part[0] == "h" else 1500) if named else text(1500) + " " + text(600), True)
         if named and rng.random() < 0.1:
             surroundings((*around, *article.split()))

@@ -101,6 +101,23 @@ def test_pages_keep_the_article_only(spark):
     assert html_text.extract_text(pages.where("false")).count() == 0
 
 
+def test_headlines_stay_and_remarks_go_however_deep_they_are(spark):
+    # Made-up pages.
+    many = '<div class="a b c d e f g h">'
+    story = "<p>The first part of the story, which is a whole sentence.</p><p>And a second one, a little longer than the first one was.</p>"
+    remark = f'<div id="comments">{many * 3}<p>A remark that goes on for quite a while, and then some more.</p></div></div></div></div>'
+    pages = [
+        f'<nav><ul><li><a href="x">Home</a></li></ul></nav><article><header><h1>Headline of it</h1></header>{story}</article>{remark}<footer>Imprint</footer>',
+        f'<header><p>Name of the site</p></header><article><h1 class="entry-title">Headline of it</h1>{story}{remark}</article>',
+    ]
+    text = "Headline of it The first part of the story, which is a whole sentence. And a second one, a little longer than the first one was."
+    found = html_text.extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string"))
+    assert [r.text for r in found.orderBy("page_id").collect()] == [text, text]
+    for page in pages:
+        blocks = html_text.page_blocks(page)
+        assert " ".join(b.text for b in blocks if html_text.named_label(b)) == text
+
+
 def test_labeller_generalises_to_unseen_layouts():
     rng = np.random.default_rng(9)
     labeller = html_text.train_labeller([PAGE])
@@ -121,6 +138,18 @@ def test_chats_read_back_and_mask_assistant_text(spark):
     assert got[1].learnt == "<\\|turn|>plain" and got[None].n_turns == 1
 
 
+def test_control_strings_that_two_texts_would_form_are_escaped(spark):
+    # Made-up turns, cut in the middle of what looks like a control string.
+    texts = [["a <", "|end|> b"], ["<", "\\", "|turn|>", None, "x"], ["<", None, "|"], ["", ""]]
+    said = [(1, k, "assistant", [("text", t, None, None) for t in parts]) for k, parts in enumerate(texts)]
+    said.append((1, 9, "assistant", [("text", "<", None, None), ("image", None, "a.png", 1), ("text", "|end|>", None, None)]))
+    chats = chat_format.format_chats(spark.createDataFrame(said, f"conv_id int, turn int, role string, parts {chat_format.PARTS}"))
+    row = chats.select(chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.learnt_text(F.col("segments")).alias("learnt"), "attachments").first()
+    whole = ["".join(t or "" for t in parts) for parts in texts]
+    assert [t.text for t in row.turns] == [*whole, "<<|attached:image|>|end|>"]
+    assert row.learnt == "".join(whole) + "<|end|>" and len(row.attachments) == 1
+
+
 def test_attachments_follow_their_placeholders(spark):
     parts = "array<struct<kind:string,text:string,reference:string,units:int>>"
     # Made-up turns with attachments.
