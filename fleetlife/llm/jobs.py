@@ -48,7 +48,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pieces a unigram tokenizer makes of every document."""
-    vocabulary = unigram_tokens.read_vocabulary(tokenizer_file(PIECE_MODEL))
+    vocabulary = unigram_tokens.scores_from_ranks(unigram_tokens.read_vocabulary(tokenizer_file(PIECE_MODEL)))
     return unigram_tokens.count_tokens(read(spark, data_dir, "documents"), vocabulary)
 
 

@@ -12,6 +12,7 @@ falls into words that can be counted by themselves, and most words repeat.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,6 +40,19 @@ def read_vocabulary(model_path: str) -> Vocabulary:
     return tuple((model.id_to_piece(i), model.get_score(i)) for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
 
 
+def scores_from_ranks(vocabulary: Vocabulary) -> Vocabulary:
+    """Log-probabilities for a vocabulary whose scores only say in which order its pieces were merged.
+
+    Pieces were merged from the most frequent on, and frequencies fall about as
+    one over the rank, so the piece of rank r gets a share of 1/r.  Taken as
+    they are, ranks would favour any number of early pieces over one late piece.
+    """
+    order = sorted(range(len(vocabulary)), key=lambda i: -vocabulary[i][1])  # equal scores keep their order
+    total = sum(1 / r for r in range(1, len(order) + 1))
+    scores = {i: -math.log(r * total) for r, i in enumerate(order, start=1)}
+    return tuple((piece, scores[i]) for i, (piece, _) in enumerate(vocabulary))
+
+
 class UnigramCounter:
     """Counts the pieces of the best segmentation.
 

@@ -1,5 +1,7 @@
 import base64
 import hashlib
+import itertools
+import math
 import os
 import random
 
@@ -7,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from fleetlife.llm import byte_bpe, chat_format, html_text, token_files, unigram_tokens
@@ -87,6 +90,28 @@ def test_unigram_counts_equal_the_tokenizer(spark):
     assert [r.n_tokens for r in unigram_tokens.count_tokens(texts, vocabulary).collect()] == want
 
 
+def test_scores_from_merge_ranks_give_usual_counts():
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    vocabulary = unigram_tokens.scores_from_ranks(unigram_tokens.read_vocabulary(path))
+    assert sum(math.exp(score) for _, score in vocabulary) == pytest.approx(1)
+    texts = ["The quick brown fox jumps over the lazy dog, and everyone in the village was surprised to see it.", "Die Maschine wurde am Montag gewartet und läuft seitdem ohne Störung."]
+    usual = [len(ids) for ids in SentencePieceProcessor(model_file=path).encode(texts, num_threads=1)]
+    assert unigram_tokens.UnigramCounter(vocabulary)(texts).tolist() == pytest.approx(usual, rel=0.1)
+
+
+def test_the_count_is_that_of_the_best_segmentation():
+    vocabulary = unigram_tokens.scores_from_ranks(tuple((p, -k) for k, p in enumerate(["a", "b", "ab", "ba", "aba", "bb", "abab"])))
+    scores, counter = dict(vocabulary), unigram_tokens.UnigramCounter(vocabulary)
+
+    def ways(text):
+        return [(0.0, 0)] if not text else [(s + scores[text[:k]], n + 1) for k in range(1, len(text) + 1) if text[:k] in scores for s, n in ways(text[k:])]
+
+    for word in ("".join(w) for size in range(1, 9) for w in itertools.product("ab", repeat=size)):
+        found = ways(word)
+        best = max(s for s, _ in found)
+        assert counter.count(word) in {n for s, n in found if s > best - 1e-9}
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><a href=x>Home</a></nav>
 <div class="content"><h1>A &amp; B</h1><p>First  part,<br>with a <b>bold</b> word.<p>Second part, open paragraph.</div>
 <div id="comments"><p>A reader's remark that goes on for quite a while.</p></div><footer>Imprint</footer>"""
