@@ -116,3 +116,12 @@ def test_backtest_without_engines_or_model(spark, sf001):
     nothing = scoring.judge_remaining_life(stream, scoring.FleetModel(None, None, None, None, None))
     assert all(n > 0 and errors == [None] * 3 for n, *errors in nothing.values())
     assert set(scoring.judge_remaining_life(stream.where("false"), scoring.FleetModel(200.0, 4.0, 80.0, 1.5, 150.0)).values()) == {(0, None, None, None)}
+
+
+def test_empty_tables(spark, sf0001, tmp_path):
+    folder = str(tmp_path)
+    for name, rows in (("engine_cycles", read_history(spark, sf0001)), ("sensor_messages", read_messages(spark, sf0001))):
+        rows.where("false").write.parquet(f"{folder}/{name}.parquet")
+    assert engines.next_training_history(spark, folder).columns == ["source", *TELEMETRY_COLUMNS]
+    assert engines.sensor_wear_onset(spark, folder).isEmpty()
+    assert {tuple(r)[1:] for r in engines.remaining_life_backtest(spark, folder).collect()} == {(0, *[None] * 6)}
