@@ -149,7 +149,7 @@ def _measured(abusive: dict[str, tuple[str, ...]]):
         for batch in text_slices(batches, "text"):
             texts = batch.column("text").to_pylist()
             flagged = [patterns.get(lang, every) for lang in batch.column("lang").to_pylist()]
-            words, offsets = hash_words(texts)
+            words, offsets = hash_words(texts, fold_case=False)
             rows = np.array([_measures(t or "", words[a:b], f) for t, a, b, f in zip(texts, offsets[:-1], offsets[1:], flagged, strict=True)], np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array(x) for x in rows.reshape(-1, len(MEASURES)).T)], ["doc", *MEASURES])
 

@@ -1,7 +1,7 @@
 """Helpers shared by the text operators: word hashes, Arrow batches, stored steps.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return; only A-Z are lower-cased.
+form feed and carriage return; only A-Z are lower-cased, if anything is.
 """
 
 from __future__ import annotations
@@ -110,19 +110,25 @@ def hash_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(starts), np.concatenate(hashes)
 
 
-def joined_bytes(texts: list[str | None]) -> tuple[bytes, np.ndarray]:
-    """All texts in UTF-8 with A-Z in lower case, a line feed after each, and where each begins and the last ends."""
-    raw = [t.encode("utf-8", "replace").lower() if t else b"" for t in texts]
+def joined_bytes(texts: list[str | None], fold_case: bool = True) -> tuple[bytes, np.ndarray]:
+    """All texts in UTF-8, a line feed after each, and where each begins and the last ends.
+
+    With ``fold_case`` A-Z are in lower case.
+    """
+    raw = [t.encode("utf-8", "replace") if t else b"" for t in texts]
+    if fold_case:
+        raw = [b.lower() for b in raw]
     return b"\n".join([*raw, b""]), np.concatenate([[0], np.cumsum([len(b) + 1 for b in raw])]).astype(np.int64)
 
 
-def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: list[str | None], fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and the offset of each text's first word.
 
     The text of number i has the words ``hashes[offsets[i]:offsets[i + 1]]``.
-    A null text has no word.
+    A null text has no word.  Unless ``fold_case`` is off, words that differ
+    in the case of A-Z alone are equal.
     """
-    data, bounds = joined_bytes(texts)
+    data, bounds = joined_bytes(texts, fold_case)
     starts, hashes = hash_runs(np.frombuffer(data, np.uint8))
     return hashes, np.searchsorted(starts, bounds).astype(np.int64)
 

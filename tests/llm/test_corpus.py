@@ -107,6 +107,11 @@ def test_a_text_in_four_languages(spark):
     assert set(found) == set("abcd") and share < 0.5 and one == ["c"]
 
 
+def test_windows_that_differ_in_case_are_no_repeats(spark):
+    texts = [(0, "The cat sat, the cat sat,", "a"), (1, "the cat sat, the cat sat,", "a")]
+    assert {r.doc_id: r.n_repeat_words for r in quality_votes.judge_quality(table(spark, texts)).collect()} == {0: 0, 1: 6}
+
+
 def test_quality_measures_and_verdicts(spark):
     rng = random.Random(5)
     good = [(i, ". ".join(sentences(rng, words=12).capitalize() for _ in range(9)), "a") for i in range(80)]
