@@ -7,20 +7,24 @@ the usual level is therefore bounded, and missing ones just don't count.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators.regimes import REGIMES, regime
-from fleetlife.schema import SENSOR_COLUMNS
+from fleetlife.schema import SENSOR_COLUMNS, SETTING_COLUMNS
 
 #: Departures are averaged over the reading and this many earlier blocks of cycles of its engine.
 BLOCK, BLOCKS = 10, 3
 #: A departure counts at most this many times the usual spread.
 MOST = 3.0
+#: How much large weights count against a fit.
+RIDGE = 0.1
 
 
 def _finite(x: Column) -> Column:
@@ -58,17 +62,31 @@ class UsualLevels:
     middle: list[list[float | None]]
     spread: list[list[float | None]]
 
-    def departures(self) -> list[Column]:
-        """How far each sensor is from its usual level in ``_regime``, in spreads; NULL if that can't be told."""
+    def departures(self) -> Column:
+        """How far each sensor is from its usual level in ``_regime``, in spreads; NULL if that can't be told.
 
-        def of(table: list[list[float | None]], i: int) -> Column:
-            return F.element_at(F.array(*(F.lit(row[i]).cast("double") for row in table)), F.col("_regime") + 1)
+        An array in the order of ``SENSOR_COLUMNS``.
+        """
+        middle, spread = np.array(self.middle, np.float64), np.array(self.spread, np.float64)
 
-        found = []
-        for i, c in enumerate(SENSOR_COLUMNS):
-            x = (_finite(F.col(c)) - of(self.middle, i)) / of(self.spread, i)
-            found.append(F.when(x.isNotNull(), F.greatest(F.lit(-MOST), F.least(F.lit(MOST), x))).alias(c))
-        return found
+        def away(regimes: pa.Array, *sensors: pa.Array) -> pa.Array:
+            of = regimes.to_numpy(zero_copy_only=False)
+            x = np.stack([s.to_numpy(zero_copy_only=False).astype(np.float64) for s in sensors], axis=1)
+            x[~np.isfinite(x)] = np.nan
+            return _lists(np.clip((x - middle[of]) / spread[of], -MOST, MOST))
+
+        return F.arrow_udf(away, "array<double>")("_regime", *SENSOR_COLUMNS)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """One list for each row, with NULL for NaN."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel(), from_pandas=True))
+
+
+def _rows(lists: pa.Array) -> np.ndarray:
+    """The lists of all sensors as rows, with NaN for NULL."""
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, len(SENSOR_COLUMNS))
 
 
 def usual_levels(readings: DataFrame) -> UsualLevels:
@@ -84,26 +102,24 @@ def usual_levels(readings: DataFrame) -> UsualLevels:
     return UsualLevels(middle, spread)
 
 
-def with_wear(readings: DataFrame, levels: UsualLevels) -> DataFrame:
-    """``readings`` with the average departure of each sensor in ``wear_s1``, ``wear_s2`` and so on.
+def with_departures(readings: DataFrame, levels: UsualLevels) -> DataFrame:
+    """``readings`` with what the wear of each is averaged from.
 
-    The average takes in the reading itself and its engine's readings in the
-    ``BLOCKS`` blocks of ``BLOCK`` cycles before its own.  Blocks are joined instead of
-    sliding a window over each engine, so an engine that never stops stays no burden.
+    Adds the departures ``_now`` of the reading itself, and their sums ``_sums`` and
+    numbers ``_counts`` over its engine's readings in the ``BLOCKS`` blocks of ``BLOCK``
+    cycles before its own.  Blocks are joined instead of sliding a window over
+    each engine, so an engine that never stops stays no burden.
     """
-    here = readings.withColumn("_regime", regime()).select("*", F.floor(F.col("cycle") / BLOCK).alias("_block"), F.struct(*levels.departures()).alias("_now"))
-    sums = [x for c in SENSOR_COLUMNS for x in (F.sum(f"_now.{c}").alias(f"sum_{c}"), F.count(f"_now.{c}").alias(f"n_{c}"))]
+    sensors = range(len(SENSOR_COLUMNS))
+    here = readings.withColumn("_regime", regime()).select(*readings.columns, F.floor(F.col("cycle") / BLOCK).alias("_block"), levels.departures().alias("_now"))
+    sums = [x for i in sensors for x in (F.sum(F.col("_now")[i]).alias(f"sum_{i}"), F.count(F.col("_now")[i]).alias(f"n_{i}"))]
     blocks = here.where("id IS NOT NULL AND cycle IS NOT NULL").groupBy("id", "_block").agg(*sums)
     later = blocks.withColumn("_block", F.explode(F.array(*(F.col("_block") + k for k in range(1, BLOCKS + 1)))))
     before = later.groupBy("id", "_block").agg(*(F.sum(c).alias(c) for c in blocks.columns[2:]))
-
-    def average(c: str) -> Column:
-        now = F.col(f"_now.{c}")
-        total = F.coalesce(f"sum_{c}", F.lit(0.0)) + F.coalesce(now, F.lit(0.0))
-        n = F.coalesce(f"n_{c}", F.lit(0)) + F.when(now.isNull(), 0).otherwise(1)
-        return (total / F.greatest(n, F.lit(1))).alias(f"wear_{c}")
-
-    return here.join(before, ["id", "_block"], "left").select(*readings.columns, *map(average, SENSOR_COLUMNS))
+    before = before.select("id", "_block", F.array(*(f"sum_{i}" for i in sensors)).alias("_sums"), F.array(*(f"n_{i}" for i in sensors)).alias("_counts"))
+    none = F.array_repeat(F.lit(0), len(SENSOR_COLUMNS))
+    found = here.join(before, ["id", "_block"], "left")
+    return found.select(*readings.columns, "_now", F.coalesce("_sums", none.cast("array<double>")).alias("_sums"), F.coalesce("_counts", none.cast("array<bigint>")).alias("_counts"))
 
 
 @dataclass(frozen=True)
@@ -115,35 +131,67 @@ class RemainingLifeModel:
     weights: list[float]
 
 
-def _terms() -> list[Column]:
-    """Age and wear of a reading, their squares, and how wear counts more with age."""
-    age = F.col("cycle") / 100.0
-    wear = [F.col(f"wear_{c}") for c in SENSOR_COLUMNS]
-    return [age, age * age, *wear, *(w * w for w in wear), *(w * age for w in wear)]
+def _terms(cycle: pa.Array, now: pa.Array, sums: pa.Array, counts: pa.Array) -> np.ndarray:
+    """Age and wear of each reading, their squares, and how wear counts more with age."""
+    here = _rows(now)
+    wear = (np.nan_to_num(_rows(sums)) + np.nan_to_num(here)) / np.maximum(_rows(counts) + ~np.isnan(here), 1)
+    age = cycle.to_numpy(zero_copy_only=False).astype(np.float64)[:, None] / 100
+    return np.concatenate([age, age * age, wear, wear * wear, wear * age], axis=1)
+
+
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the products of any two of 1, the terms and the cycles left, numbered row by row."""
+    total = 0.0
+    for batch in batches:
+        left = batch.column("left").to_numpy(zero_copy_only=False)[:, None]
+        table = np.concatenate([np.ones_like(left), _terms(*(batch.column(c) for c in ("cycle", "_now", "_sums", "_counts"))), left], axis=1)
+        total = total + table.T @ table
+    sums = np.ravel(total) if np.ndim(total) else np.empty(0)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["i", "s"])
+
+
+def fit_ridge(products: np.ndarray, penalty: float = RIDGE) -> tuple[float, list[float]]:
+    """Start and weights of the least-squares line through all rows, from the sums of ``_products``.
+
+    Terms and target are scaled to a spread of 1; ``penalty``, over the target's own
+    spread, then counts for each squared weight.  A term that never changes weighs nothing.
+    """
+    means = products[0] / products[0, 0]
+    shared = products / products[0, 0] - np.outer(means, means)
+    spread = np.sqrt(np.maximum(np.diag(shared), 0))
+    weights = np.zeros(len(means) - 2)
+    use = np.flatnonzero(spread[1:-1] > 0)
+    if spread[-1] > 0 and len(use):
+        scaled = shared[np.ix_(use + 1, use + 1)] / np.outer(spread[use + 1], spread[use + 1])
+        target = shared[use + 1, -1] / spread[use + 1]
+        weights[use] = np.linalg.solve(scaled + np.eye(len(use)) * penalty / spread[-1], target) / spread[use + 1]
+    return float(means[-1] - means[1:-1] @ weights), weights.tolist()
 
 
 def learn_remaining_life(history: DataFrame) -> RemainingLifeModel:
     """Fit the cycles left of engines with a known lifetime to their age and sensors.
 
     Only readings up to that lifetime count.  Without any, the model says 0.
+    The readings are passed once; only the sums of products reach the driver.
     """
     levels = usual_levels(history)
-    known = history.where("cycle > 0 AND cycle <= max_cycle")
-    if known.isEmpty():
-        return RemainingLifeModel(levels, 0.0, [])
     # Neighbours of the known readings count too, so wear is averaged over all rows first.
-    rows = with_wear(history, levels).where("cycle > 0 AND cycle <= max_cycle")
-    names = [f"x{i}" for i in range(len(_terms()))]
-    table = rows.select((F.col("max_cycle") - F.col("cycle")).cast("double").alias("left"), *(t.alias(n) for t, n in zip(_terms(), names, strict=True)))
-    vectors = VectorAssembler(inputCols=names, outputCol="x").transform(table).select("left", "x")
-    fitted = LinearRegression(featuresCol="x", labelCol="left", solver="normal", regParam=0.1).fit(vectors)
-    return RemainingLifeModel(levels, float(fitted.intercept), fitted.coefficients.toArray().tolist())
+    rows = with_departures(history.select("id", "cycle", "max_cycle", *SETTING_COLUMNS, *SENSOR_COLUMNS), levels).where("cycle > 0 AND cycle <= max_cycle")
+    table = rows.select((F.col("max_cycle") - F.col("cycle")).cast("double").alias("left"), "cycle", "_now", "_sums", "_counts")
+    sums = table.mapInArrow(_products, "i bigint, s double").groupBy("i").agg(F.sum("s").alias("s")).toPandas().sort_values("i")
+    if sums.empty:
+        return RemainingLifeModel(levels, 0.0, [])
+    size = math.isqrt(len(sums))
+    return RemainingLifeModel(levels, *fit_ridge(sums["s"].to_numpy(np.float64).reshape(size, size)))
 
 
 def estimate_remaining_life(readings: DataFrame, model: RemainingLifeModel, out: str = "rul_sensor") -> DataFrame:
     """Add the cycles that each reading's engine has left; NULL only without a cycle."""
-    left = F.lit(model.start)
-    for weight, term in zip(model.weights, _terms(), strict=False):
-        left = left + F.lit(weight) * term
-    kept = [F.col(c) for c in readings.columns]
-    return with_wear(readings, model.levels).select(*kept, F.when(F.col("cycle").isNotNull(), F.greatest(left, F.lit(0.0))).alias(out))
+    weights = np.array(model.weights)
+
+    def left(*columns: pa.Array) -> pa.Array:
+        found = _terms(*columns) @ weights if len(weights) else np.zeros(len(columns[0]))
+        return pa.array(np.maximum(model.start + found, 0.0), from_pandas=True)
+
+    estimate = F.arrow_udf(left, "double")("cycle", "_now", "_sums", "_counts")
+    return with_departures(readings, model.levels).select(*readings.columns, F.when(F.col("cycle").isNotNull(), estimate).alias(out))

@@ -6,6 +6,8 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from fleetlife.functions.telemetry import decode_telemetry
@@ -186,6 +188,17 @@ def test_estimates_without_a_history_or_sensors(spark, sf0001):
     assert learnt.where("rul_sensor IS NULL OR isnan(rul_sensor)").isEmpty()
 
 
+def test_remaining_life_weights_equal_a_ridge_regression(spark):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.normal(5, 2, 200), rng.normal(0, 30, 200), np.ones(200)])
+    left = 3 * x[:, 0] - x[:, 1] + rng.normal(0, 9, 200)
+    table = np.column_stack([np.ones(200), x, left])
+    start, weights = sensors.fit_ridge(table.T @ table)
+    rows = spark.createDataFrame([(Vectors.dense(r[:-1]), float(r[-1])) for r in table[:, 1:]], ["x", "left"])
+    fitted = LinearRegression(featuresCol="x", labelCol="left", solver="normal", regParam=sensors.RIDGE).fit(rows)
+    assert [start, *weights] == pytest.approx([fitted.intercept, *fitted.coefficients], abs=1e-8)
+
+
 def test_threshold_backtest(spark, sf001, stream):
     rows = engines.alert_threshold_backtest(spark, sf001).collect()
     assert [r.threshold for r in rows] == [0.5, 0.6, 0.7, 0.8, 0.9]
