@@ -40,17 +40,17 @@ def materialize_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return ingest.snapshot_table(spark, f"{root}/readings", stream.schema)
 
 
-def snapshot_during_run(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def snapshot_during_run(spark: SparkSession, data_dir: str, source: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Query the readings a running stream has committed so far.
 
-    Starts the readings stream one file per micro-batch, takes a snapshot
+    Starts the readings stream ``files_per_batch`` files per micro-batch, takes a snapshot
     of the readings table as soon as the first micro-batch is committed
     (per-engine reading counts and last cycle, with the number of batches
     in the snapshot), then lets the stream finish.
     """
     root = new_run_dir(spark, "snapshot")
     checkpoint_root(spark)
-    messages = read_message_stream(spark, source or topic_source(data_dir), max_files_per_trigger=1)
+    messages = read_message_stream(spark, source or topic_source(data_dir), max_files_per_trigger=files_per_batch)
     stream = ingest.with_ingest_time(ingest.readings_stream(messages))
     q = ingest.append_to_table(stream, f"{root}/readings", f"{root}/checkpoint", available_now=False)
     try:
@@ -156,23 +156,23 @@ def stream_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_monitor(spark, data_dir, NO_EXPORT).final_model()
 
 
-def model_version_history(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def model_version_history(spark: SparkSession, data_dir: str, source: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Every stored model version with the micro-batch that produced it.
 
-    ``source`` is the topic to read, one file per micro-batch; by default
-    the stored topic of ``data_dir``.
+    ``source`` is the topic to read, ``files_per_batch`` files per micro-batch;
+    by default the stored topic of ``data_dir``.
     """
-    m = run_monitor(spark, data_dir, NO_EXPORT, source, max_files_per_trigger=1).models()
+    m = run_monitor(spark, data_dir, NO_EXPORT, source, max_files_per_trigger=files_per_batch).models()
     return m.orderBy("batch_id")
 
 
-def stream_alerts_with_refit(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def stream_alerts_with_refit(spark: SparkSession, data_dir: str, source: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Alerts raised while the model is refitted after each micro-batch.
 
     Each alert carries the micro-batch that raised it and the parameters in
     force then; a later model can make an earlier reading alert.
     """
-    alerts = run_monitor(spark, data_dir, NO_EXPORT, source, max_files_per_trigger=1).alerts()
+    alerts = run_monitor(spark, data_dir, NO_EXPORT, source, max_files_per_trigger=files_per_batch).alerts()
     return alerts.orderBy("batch_id", "seq")
 
 
