@@ -29,6 +29,8 @@ TRAINING_TEXTS = 2000
 PLACES = 1 << 18
 #: Kinds of sequences that a text's profile counts, for each language but at least four.
 KINDS = 128
+#: Texts whose profiles are held at once; short ones would otherwise come by the ten thousand.
+PROFILES = 1024
 #: Gain in log-likelihood that another language has to bring for each unit of log text length.
 PENALTY = 3.0
 UNKNOWN = "und"
@@ -95,6 +97,9 @@ class MixtureModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float, list[str]]]:
         """Main language, its proportion and all languages of every text."""
+        return [found for k in range(0, len(texts), PROFILES) for found in self._predict(texts[k : k + PROFILES])]
+
+    def _predict(self, texts: list[str | None]) -> list[tuple[str, float, list[str]]]:
         known = [i for i, t in enumerate(texts) if has_letter(t)]
         out: list[tuple[str, float, list[str]]] = [(UNKNOWN, 0.0, [])] * len(texts)
         if not known or not self.languages:

@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -107,6 +108,16 @@ def test_a_text_in_four_languages(spark):
     assert set(found) == set("abcd") and share < 0.5 and one == ["c"]
 
 
+def test_many_short_texts_need_little_memory_at_once():
+    counts = np.random.default_rng(1).integers(0, 50, (4, language_mixture.PLACES)).astype(float)
+    model = language_mixture.MixtureModel(list("abcd"), counts)
+    tracemalloc.start()
+    found = model.predict([f"short text number {i}" for i in range(12_000)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 12_000 and peak < 60 << 20
+
+
 def test_windows_that_differ_in_case_are_no_repeats(spark):
     texts = [(0, "The cat sat, the cat sat,", "a"), (1, "the cat sat, the cat sat,", "a")]
     assert {r.doc_id: r.n_repeat_words for r in quality_votes.judge_quality(table(spark, texts)).collect()} == {0: 0, 1: 6}
