@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlife.llm.texts import crc_bucket, hash_words, mix, result_schema, stored
+from fleetlife.llm.texts import crc_bucket, hash_words, mix, release_memory, result_schema, stored
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 8 << 20
@@ -69,6 +69,7 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 
 def _questions(parts: int):
     def run(table: pa.Table) -> pa.Table:
+        release_memory()  # what the block before took
         single, _, pairs, _ = _tokens(table.column("text").to_pylist())
         keys, counts = np.unique(np.concatenate([single, pairs]), return_counts=True)
         at, counts = _cuts(keys, parts), counts.astype(np.uint32)
@@ -88,11 +89,14 @@ def _questions(parts: int):
 
 def _answers(table: pa.Table) -> pa.Table:
     """Corpus counts for every question of one hash range, and the range's totals as block -1."""
+    release_memory()  # what the range before took
     kinds = table.column("kind").to_pylist()
-    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in table.column("keys").to_pylist()]
-    counts = [_unpacked(x, np.uint32) for x in table.column("counts").to_pylist()]
-    known, places = np.unique(np.concatenate(keys), return_inverse=True)
+    keys = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("keys")]
     ends = np.cumsum([0, *map(len, keys)])
+    keys = np.concatenate(keys)  # the single ones are no longer held
+    known, places = np.unique(keys, return_inverse=True)
+    del keys
+    counts = [_unpacked(x.as_py(), np.uint32) for x in table.column("counts")]
     total, deleted = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
     for kind, n, a, b in zip(kinds, counts, ends[:-1], ends[1:], strict=True):
         if kind != HELD_OUT:
@@ -115,6 +119,7 @@ def _answers(table: pa.Table) -> pa.Table:
 
 def _counted(texts: pa.Table, answers: pa.Table, column: str) -> tuple[list[np.ndarray], np.ndarray]:
     """Corpus counts of each token, of the token before and of both; the texts' offsets."""
+    release_memory()  # what the block before took
     single, before, pairs, offsets = _tokens(texts.column("text").to_pylist())
     order = np.argsort(answers.column("part").to_numpy())
     found = answers.column(column).to_pylist()
