@@ -4,7 +4,8 @@ The occurrences of all words are kept in the order of their texts.  Phrases of
 the next length are occurrences joined with those one place further on in the same
 piece of text; they are counted, and only occurrences of frequent ones are kept for the
 next join.  As the order never changes, the join is a merge inside each stored
-block and only counts are shuffled.
+row and only counts are shuffled.  Rows are short, as Spark reads thousands at once,
+and end where no phrase goes on, so each can be read by itself.
 
 An occurrence is a 64-bit key that stands for a language and a phrase; 0 marks the
 end of a piece and phrases that are too rare.  Keys of different phrases meet
@@ -13,7 +14,6 @@ with a probability of about n**2 / 2**65 for n phrases.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.llm.texts import hash_runs, joined_bytes, mix, release_memory, stored, text_slices
+from fleetlife.llm.texts import hash_runs, joined_bytes, mix, release_memory, stored, string_offsets, text_slices
 
 #: Words of a phrase at most, and how often it has to occur.
 LONGEST, LEAST = 4, 30
@@ -35,16 +35,18 @@ TOP = 2000
 #: Bits of the filter that stands for all frequent phrases.  It lets some rare ones
 #: pass, which costs time but changes no count, and it never grows.
 FILTER_BITS = 1 << 25
-#: Occurrences of a stored block, which is counted as a whole.
-BLOCK = 1 << 18
+#: Occurrences counted at once, and those of a stored row, about.
+BLOCK, ROW = 1 << 19, 1 << 9
+#: Marks of rows.
+MARKS = 256
 #: Parts that a language's phrases are ranked in first.
 PARTS = 64
 
 _ENDS = np.zeros(256, np.uint8)
 _ENDS[list(b".,;:!?\n\v\f\r")] = 1
 _AS_SPACE = bytes(32 if _ENDS[b] else b for b in range(256))
-_KEYS = "key bigint, n bigint, block bigint"
-#: Spreads the names of blocks, which have 32 bits, over a key without overflow.
+_KEYS = "key bigint, n bigint, mark bigint"
+#: Spreads a row's mark over a key without overflow.
 _SPREAD = 0x5BD1E995
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -86,16 +88,23 @@ def _whole_blocks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _counts(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """How often each key occurs in a block, and the name of that block."""
-    for block in blocks:
-        keys, n = np.unique(block[block != 0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(np.full(len(keys), _name(block)))], ["key", "n", "block"])
+def _counted(keys: np.ndarray, n: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(marks)], ["key", "n", "mark"])
 
 
-def _name(block: np.ndarray) -> int:
-    """A number that tells a block from others."""
-    return zlib.crc32(block.tobytes())
+def _count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each phrase one word longer occurs in a block, and the mark of a row that holds it."""
+    for keys, starts in _blocks(batches):
+        longer = _joined(keys)
+        used = np.flatnonzero(longer)
+        found, at, n = np.unique(longer[used], return_index=True, return_counts=True)
+        yield _counted(found, n, _marks(keys, starts, used[at]))
+
+
+def _marks(keys: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Marks of the rows that these places are in.  A row keeps its mark, whatever it is read with."""
+    marks = (mix(np.add.reduceat(keys, starts)) % np.uint64(MARKS)).astype(np.int64)
+    return marks[np.searchsorted(starts, places, "right") - 1]
 
 
 def _salts(batch: pa.RecordBatch) -> np.ndarray:
@@ -113,19 +122,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 totals[salt] += n
             yield found
 
-    yield from _counts(_whole_blocks(keys()))
-    yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.int64()), pa.array(totals.values(), pa.int64()), pa.array([0] * len(totals), pa.int64())], ["key", "n", "block"])
+    for block in _whole_blocks(keys()):
+        found, n = np.unique(block[block != 0], return_counts=True)
+        yield _counted(found, n, np.zeros(len(n), np.int64))
+    yield _counted(np.array(list(totals), np.int64), np.array(list(totals.values()), np.int64), np.zeros(len(totals), np.int64))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stored rows put together to blocks, and where each row starts in its block."""
     for batch in batches:
-        for block in batch.column("occurrences"):
-            yield np.frombuffer(block.as_buffer(), np.uint64)
-            release_memory()
+        rows = batch.column("occurrences")
+        bounds = string_offsets(rows).astype(np.int64) // 8
+        at = 0
+        while at < len(rows):
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + BLOCK, "right")) - 1)
+            yield np.frombuffer(rows.buffers()[2], np.uint64, bounds[end] - bounds[at], 8 * bounds[at]), bounds[at:end] - bounds[at]
+            at = end
+        release_memory()
 
 
 def _frequent(counts: DataFrame, least: int, name: str) -> DataFrame:
-    return stored(counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("block").alias("block")).where(F.col("n") >= least), f"phrases/{name}")
+    return stored(counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).where(F.col("n") >= least), f"phrases/{name}")
 
 
 def _filter_of(keys: DataFrame) -> np.ndarray:
@@ -159,7 +176,7 @@ class _Unseen:
 
 
 def _kept_words(texts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Occurrences of frequent words in blocks, and the text and language (``first``) of each such word."""
+    """Occurrences of frequent words in rows, and the text and language (``first``) of each such word."""
     table = texts.sparkSession.sparkContext.broadcast(_filter_of(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,15 +192,15 @@ def _kept_words(texts: DataFrame, frequent: DataFrame) -> DataFrame:
             parts.append(keys)
             total += len(keys)
             if total >= BLOCK:
-                yield _stored_block(np.concatenate(parts))
+                yield from _stored_rows(np.concatenate(parts))
                 parts, total = [], 0
         if parts:
-            yield _stored_block(np.concatenate(parts))
+            yield from _stored_rows(np.concatenate(parts))
 
-    return stored(texts.mapInArrow(run, _BLOCKS), "phrases/words", "zstd")
+    return stored(texts.mapInArrow(run, _ROWS), "phrases/words", "zstd")
 
 
-_BLOCKS = "occurrences binary, word string, key bigint, first bigint, last bigint"
+_ROWS = "occurrences binary, word string, key bigint, first bigint, last bigint"
 
 
 def _length(data: bytes, start: int) -> int:
@@ -197,10 +214,20 @@ def _length(data: bytes, start: int) -> int:
 _WORD_ENDS = frozenset(b".,;:!? \t\n\v\f\r")
 
 
-def _stored_block(keys: np.ndarray) -> pa.RecordBatch:
-    """A row with the occurrences of a block."""
-    none = [pa.array([None], kind) for kind in (pa.string(), pa.int64(), pa.int64(), pa.int64())]
-    return pa.RecordBatch.from_arrays([pa.array([keys.tobytes()], pa.binary()), *none], ["occurrences", "word", "key", "first", "last"])
+def _stored_rows(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows with the occurrences that have another one beside them, each row ending with a 0."""
+    pairs = np.zeros(len(keys) + 2, bool)
+    pairs[2:-1] = (keys[:-1] != 0) & (keys[1:] != 0)
+    keys = keys[pairs[2:] | pairs[1:-1] | pairs[:-2]]  # both of a pair, and the 0 after them
+    ends = np.flatnonzero(keys == 0) + 1
+    if not len(ends):
+        return
+    wanted = np.searchsorted(ends, np.arange(ROW, len(keys) + ROW, ROW))
+    ends = ends[np.unique(np.minimum(wanted, len(ends) - 1))]
+    none = [pa.nulls(len(ends), kind) for kind in (pa.string(), pa.int64(), pa.int64(), pa.int64())]
+    bounds = np.concatenate([[0], ends * 8])
+    rows = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(keys)])
+    yield pa.RecordBatch.from_arrays([rows.cast(pa.binary()), *none], ["occurrences", "word", "key", "first", "last"])
 
 
 def _named(words: list[str] | None, keys: np.ndarray, first: np.ndarray, last: np.ndarray | None) -> pa.RecordBatch:
@@ -214,23 +241,23 @@ def _named(words: list[str] | None, keys: np.ndarray, first: np.ndarray, last: n
 def _kept_phrases(shorter: DataFrame, frequent: DataFrame, name: str) -> DataFrame:
     """Occurrences of frequent phrases one word longer, and what each consists of: all words but the last, and all but the first.
 
-    One block tells what a phrase consists of: the one named with its count.
+    Rows with the mark that came with its count tell what a phrase consists of.
     """
     share = shorter.sparkSession.sparkContext.broadcast
-    table, tellers = share(_filter_of(frequent)), share(_filter_of(frequent.select(F.col("key").bitwiseXOR(F.col("block") * _SPREAD).alias("key"))))
+    table, tellers = share(_filter_of(frequent)), share(_filter_of(frequent.select(F.col("key").bitwiseXOR(F.col("mark") * _SPREAD).alias("key"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys in _blocks(batches):
+        for keys, starts in _blocks(batches):
             longer = _joined(keys)
-            own = np.uint64(_name(longer) * _SPREAD)
             longer[~_passes(table.value, longer)] = 0
             used = np.flatnonzero(longer)
-            told = used[_passes(tellers.value, longer[used] ^ own)]
+            marks = _marks(keys, starts, used) * _SPREAD
+            told = used[_passes(tellers.value, longer[used] ^ marks.view(np.uint64))]
             new = told[np.unique(longer[told], return_index=True)[1]]
-            yield _stored_block(longer)
+            yield from _stored_rows(longer)
             yield _named(None, longer[new], keys[new], keys[new + 1])
 
-    return stored(shorter.mapInArrow(run, _BLOCKS), f"phrases/{name}", "zstd")
+    return stored(shorter.mapInArrow(run, _ROWS), f"phrases/{name}", "zstd")
 
 
 def frequent_phrases(documents: DataFrame, text_column: str = "text", language_column: str = "lang", longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -253,9 +280,9 @@ def frequent_phrases(documents: DataFrame, text_column: str = "text", language_c
     known = words.join(named, "key").select("key", "salt", F.array("word").alias("words"), F.array("n").alias("firsts"), F.array("n").alias("lasts"), F.col("n").alias("a"))
     sizes = []
     for size in range(2, longest + 1):
-        blocks = kept.where("occurrences IS NOT NULL").select("occurrences")
-        counts = _frequent(blocks.mapInArrow(lambda batches: _counts(map(_joined, _blocks(batches))), _KEYS), least, f"counts_{size}")
-        kept = _kept_phrases(blocks, counts, f"phrases_{size}")
+        rows = kept.where("occurrences IS NOT NULL").select("occurrences")
+        counts = _frequent(rows.mapInArrow(_count_phrases, _KEYS), least, f"counts_{size}")
+        kept = _kept_phrases(rows, counts, f"phrases_{size}")
         parts = kept.where("first IS NOT NULL").select("key", "first", "last").dropDuplicates(["key"])
         before = known.select(F.col("key").alias("first"), "salt", F.col("words").alias("start"), "firsts", F.col("a").alias("a_first"))
         after = known.select(F.col("key").alias("last"), F.col("words").alias("end"), "lasts", F.col("a").alias("a_last"))

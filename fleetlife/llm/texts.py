@@ -140,7 +140,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 <<
     need after a batch goes back to the system, as workers live on between tasks.
     """
     for batch in batches:
-        lengths = np.diff(_string_offsets(batch.column(column)))
+        lengths = np.diff(string_offsets(batch.column(column)))
         at, total = 0, 0
         for i, n in enumerate(lengths):
             if total and total + n > most:
@@ -159,7 +159,8 @@ def release_memory() -> None:
         _trim_heap(0)
 
 
-def _string_offsets(array: pa.Array) -> np.ndarray:
+def string_offsets(array: pa.Array) -> np.ndarray:
+    """Where each string or binary value starts in the array's data, and where the last one ends."""
     wide = pa.types.is_large_string(array.type) or pa.types.is_large_binary(array.type)
     kind, width = (np.int64, 8) if wide else (np.int32, 4)
     return np.frombuffer(array.buffers()[1], kind, len(array) + 1, array.offset * width) if len(array) else np.zeros(1, kind)

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from fleetlife.llm import phrases
+from fleetlife.llm import phrases, texts
 
 PIECES, WORDS = r"[.,;:!?\x0A-\x0D]", r"[^\x20\x09]+"
 
@@ -52,3 +52,18 @@ def test_a_very_long_text_and_an_empty_table(spark):
     rows = [("ab cd ef. " * 300_000, "en")]
     assert found(spark, rows) == [("en", 1, "ab cd ef", 300_000, 300_000, 300_000, 900_000, 1_000_000)]
     assert found(spark, []) == [] and found(spark, [(None, None)]) == []
+
+
+def test_occurrences_are_stored_in_short_rows(spark, monkeypatch):
+    """A reader holds thousands of rows at once, so their size must not grow with the table."""
+    steps = {}
+
+    def stored(df, job, *rest):
+        steps[job] = texts.stored(df, job, *rest)
+        return steps[job]
+
+    monkeypatch.setattr(phrases, "stored", stored)
+    rows = [("ab cd ef gh. " * 20_000, "en")] * 20
+    assert found(spark, rows) == [("en", 1, "ab cd ef gh", 400_000, 400_000, 400_000, 1_600_000, 1_000_000)]
+    sizes = [r[0] for job in ("phrases/words", "phrases/phrases_2") for r in steps[job].selectExpr("length(occurrences) AS size").where("size > 0").collect()]
+    assert len(sizes) > 1000 and max(sizes) < 10_000
