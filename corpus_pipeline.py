@@ -54,12 +54,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids in place of the text, and whether they decode to exactly that text.
 
-    Columns that are already called ``ids`` or ``exact`` are replaced.
+    Columns that are already called ``ids`` or ``exact`` are replaced.  The ids are stored before
+    they are decoded: in one pass, every task would hold an encoding and a decoding worker at once.
     """
     kept = [c for c in docs.columns if c not in ("text", "ids", "exact")]
     ranks = jobs.tokenizer_file(jobs.BYTE_RANKS)
     others = F.struct(*(docs[c] for c in kept), F.sha2(F.coalesce(docs["text"], F.lit("")), 256).alias("text_sha256"))
-    encoded = byte_bpe.encode_bytes(docs.select(others.alias("doc"), docs["text"].alias("text")), ranks)
+    encoded = stored(byte_bpe.encode_bytes(docs.select(others.alias("doc"), docs["text"].alias("text")), ranks), "corpus_pipeline/encoded")
     decoded = byte_bpe.decode_bytes(encoded, ranks)
     return decoded.select(*(F.col("doc")[c].alias(c) for c in kept), "ids", (F.sha2("data", 256) == F.col("doc.text_sha256")).alias("exact"))
 

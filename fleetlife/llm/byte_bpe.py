@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from fleetlife.llm.pieces import PieceMemory, gathered
-from fleetlife.llm.texts import text_slices
+from fleetlife.llm.texts import release_memory, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Matrix widths; a piece goes to the first that holds its bytes.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 #: Rows of one matrix.
 ROWS = 16384
+#: Ids decoded at once, about; they stand for some 2 MB of text.
+IDS = 1 << 19
 _NONE = np.int32(2**31 - 1)
 
 
@@ -201,6 +203,7 @@ def encode_bytes(documents: DataFrame, ranks_path: str, text_column: str = "text
             ids, offsets = coder.encode(batch.column(text_column).to_pylist())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], [*rest, ids_column])
         coder.memory.clear()  # the worker lives on, for other tasks too
+        release_memory()
 
     schema = documents.select(*rest).schema.add(ids_column, ArrayType(IntegerType()))
     return documents.select(*rest, documents[text_column].cast("string").alias(text_column)).mapInArrow(run, schema)
@@ -216,13 +219,12 @@ def decode_bytes(encoded: DataFrame, ranks_path: str, ids_column: str = "ids", d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks, SPLIT_PATTERN)
-        for whole in batches:
-            for batch in (whole.slice(k, 512) for k in range(0, whole.num_rows, 512)):
-                lists = batch.column(ids_column)
-                sizes = np.array([len(x) if x is not None else 0 for x in lists], np.int64)
-                ids = lists.flatten().to_numpy(zero_copy_only=False)
-                data, offsets = coder.decode(ids, np.concatenate([[0], np.cumsum(sizes)]))
-                cells = pa.array([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), cells], [*rest, data_column])
+        for batch in text_slices(batches, ids_column, IDS):
+            lists = batch.column(ids_column)
+            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = lists.flatten().to_numpy(zero_copy_only=False)
+            data, offsets = coder.decode(ids, np.concatenate([[0], np.cumsum(sizes)]))
+            cells = pa.array([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), cells], [*rest, data_column])
 
     return encoded.select(*rest).mapInArrow(run, encoded.select(*rest).schema.add(data_column, BinaryType()))

@@ -134,7 +134,7 @@ def hash_words(texts: list[str | None], fold_case: bool = True) -> tuple[np.ndar
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of about ``most`` bytes of text each.
+    """The batches cut into slices of about ``most`` bytes of text each, or elements if the column has lists.
 
     Rows stay whole: one longer text is a slice of its own.  What Arrow and numpy no longer
     need after a batch goes back to the system, as workers live on between tasks.
@@ -160,7 +160,7 @@ def release_memory() -> None:
 
 
 def string_offsets(array: pa.Array) -> np.ndarray:
-    """Where each string or binary value starts in the array's data, and where the last one ends."""
+    """Where each string, binary value or list starts in the array's data, and where the last one ends."""
     wide = pa.types.is_large_string(array.type) or pa.types.is_large_binary(array.type)
     kind, width = (np.int64, 8) if wide else (np.int32, 4)
     return np.frombuffer(array.buffers()[1], kind, len(array) + 1, array.offset * width) if len(array) else np.zeros(1, kind)

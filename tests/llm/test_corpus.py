@@ -218,3 +218,10 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
         assert stage(spark, docs.where("false"), folder).count() == 0
     encoded = corpus_pipeline.encode_tokens(spark, docs, folder)
     assert encoded.where("NOT exact").count() == 0 and encoded.count() == 60
+
+
+def test_a_task_encodes_or_decodes_but_not_both(spark, tmp_path):
+    docs = table(spark, [(1, "one two three", "a"), (2, None, None), (3, "", "b")])
+    encoded = corpus_pipeline.encode_tokens(spark, docs, str(tmp_path))
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1  # workers of one kind in memory
+    assert sorted((r.doc_id, len(r.ids) > 0, r.exact) for r in encoded.collect()) == [(1, True, True), (2, False, True), (3, False, True)]
